@@ -114,3 +114,57 @@ def approx_ad_unique_users(spark: SparkSession, data_dir: str, rsd: float = 0.01
     """Estimated distinct users per ad (HyperLogLog++ with relative standard deviation ``rsd``)."""
     clicks = click_fields(load(spark, data_dir, "ad_clicks"), "line")
     return clicks.groupBy("ad_id").agg(F.approx_count_distinct("user", rsd).cast("double").alias("approx_users"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+
+_CLICK_FIELDS_SQL = """
+WITH s AS (SELECT regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f FROM ad_clicks),
+v AS (SELECT f[1] AS time, f[2] AS province, f[3] AS city, f[4] AS "user", f[5] AS ad_id FROM s WHERE len(f) >= 5)
+"""
+
+TOP_ADS_BY_PROVINCE_SQL = _CLICK_FIELDS_SQL + """,
+c AS (SELECT province, ad_id, count(*) AS n FROM v GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY province ORDER BY n DESC, ad_id) AS rk FROM c)
+SELECT province, string_agg(ad_id, ':' ORDER BY rk) AS top_ads FROM r WHERE rk <= 3 GROUP BY province
+"""
+
+TOP_ADS_BY_PROVINCE_HOUR_SQL = _CLICK_FIELDS_SQL + """,
+h AS (SELECT CAST(hour(epoch_ms(TRY_CAST(time AS BIGINT))) AS INTEGER) AS hour, province, ad_id FROM v
+      WHERE regexp_full_match(time, '[+-]?[0-9]+') AND TRY_CAST(time AS BIGINT) IS NOT NULL),
+c AS (SELECT hour, province, ad_id, count(*) AS n FROM h GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour, province ORDER BY n DESC, ad_id) AS rk FROM c)
+SELECT hour, province, string_agg(ad_id, ':' ORDER BY rk) AS top_ads FROM r WHERE rk <= 3 GROUP BY hour, province
+"""
+
+AD_CLICKS_PARSE_SQL = """
+WITH s AS (SELECT regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f FROM ad_clicks)
+SELECT make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) AS ts, f[2] AS province, f[3] AS city, f[4] AS user_id,
+       TRY_CAST(f[5] AS BIGINT) AS ad_id
+FROM s
+WHERE len(f) >= 5 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
+"""
+
+_AD_REQUESTS_SQL = """
+WITH p AS (
+  SELECT level, day, time, uri,
+         CASE WHEN starts_with(uri, 'requestURI:/') THEN regexp_extract(uri, '^requestURI:/([^?]*)', 1) END AS resource,
+         list_filter(string_split(CASE WHEN strpos(uri, '?') > 0 THEN substr(uri, strpos(uri, '?') + 1) END, '&'),
+                     lambda x: starts_with(x, 'adid='))[2] AS adid_param
+  FROM ad_requests),
+q AS (SELECT *, CASE WHEN regexp_full_match(substr(adid_param, 6), '[+-]?[0-9]+') THEN TRY_CAST(substr(adid_param, 6) AS BIGINT) END AS ad_id FROM p)
+"""
+
+AD_REQUESTS_PARSE_SQL = _AD_REQUESTS_SQL + """
+SELECT level,
+       CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(time, '[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}')
+            THEN try_strptime(day || ' ' || time, '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+       resource, ad_id
+FROM q
+"""
+
+AD_IMPRESSIONS_CLICKS_SQL = _AD_REQUESTS_SQL + """
+SELECT ad_id, count(*) FILTER (WHERE resource = 'imp') AS imp, count(*) FILTER (WHERE resource = 'click') AS click
+FROM q WHERE ad_id IS NOT NULL AND resource IN ('imp', 'click') GROUP BY ad_id
+"""

@@ -103,3 +103,29 @@ def approx_video_unique_ips(spark: SparkSession, data_dir: str, rsd: float = 0.0
     return video_requests(access_lines(spark, data_dir)).groupBy("video").agg(
         F.approx_count_distinct("ip", rsd).cast("double").alias("approx_count")
     )
+
+
+# Reference SQL (DuckDB dialect).  Fields are runs of non-space characters or
+# double-quoted strings; this agrees with the positional parser on every
+# line whose quotes are balanced.
+_CDN_FIELDS_SQL = """
+WITH s AS (SELECT file, line_no, line,
+                  list_transform(regexp_extract_all(line, '"[^"]*"|[^ "]+'), lambda x: trim(x, '"')) AS f
+           FROM access_log)
+"""
+
+CDN_UNIQUE_IPS_SQL = _CDN_FIELDS_SQL + """
+SELECT count(DISTINCT coalesce(f[1], '')) AS count FROM s WHERE line <> ''
+"""
+
+VIDEO_UNIQUE_IPS_SQL = _CDN_FIELDS_SQL + """
+SELECT f[6] AS video, count(DISTINCT f[1]) AS count FROM s
+WHERE len(f) >= 6 AND contains(f[6], '.mp4 ') GROUP BY 1
+"""
+
+CDN_HOURLY_REQUESTS_SQL = _CDN_FIELDS_SQL + """,
+t AS (SELECT try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S') AS ts FROM s
+      WHERE regexp_full_match(regexp_replace(f[4], '^\\[', ''), '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT strftime(ts, '%Y-%m-%d %H') AS time, count(*) AS count FROM t
+WHERE ts IS NOT NULL AND year(ts) BETWEEN 2000 AND 2030 GROUP BY 1
+"""

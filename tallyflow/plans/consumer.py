@@ -127,3 +127,13 @@ def topic_resume(spark: SparkSession, data_dir: str, group: str = "g1", topic: s
     consume(spark, source, topic, group, store, process, initial, max_offsets, max_batches=1)
     final = consume(spark, source, topic, group, store, process, initial, max_offsets)
     return final.select("group", "topic", "partition", "next_offset")
+
+
+# Reference SQL (DuckDB dialect): the offsets table after reading the topic to its end.
+TOPIC_RESUME_SQL = """
+WITH s(partition, start) AS (VALUES (0, 0), (1, 100), (2, 200)),
+p AS (SELECT partition, max("offset") + 1 AS top FROM topic_messages WHERE topic = 'bus_telemetry' GROUP BY partition),
+a AS (SELECT coalesce(p.partition, s.partition) AS partition, greatest(coalesce(s.start, 0), coalesce(p.top, 0)) AS next_offset
+      FROM p FULL OUTER JOIN s ON p.partition = s.partition)
+SELECT 'g1' AS "group", 'bus_telemetry' AS topic, CAST(partition AS INTEGER) AS partition, CAST(next_offset AS BIGINT) AS next_offset FROM a
+"""

@@ -76,3 +76,44 @@ def flower_kmeans(spark: SparkSession, data_dir: str, k: int = 2, tol: float = 0
 
 def flower_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
     return read_flower_csv(spark, csv_path)
+
+
+# Reference SQL (DuckDB dialect).
+
+_COMPLETE_FLOWERS_SQL = """
+WITH f AS (SELECT * FROM flowers WHERE SepalLengthCm IS NOT NULL AND SepalWidthCm IS NOT NULL
+                                     AND PetalLengthCm IS NOT NULL AND PetalWidthCm IS NOT NULL)
+"""
+
+FLOWER_CENTROIDS_SQL = _COMPLETE_FLOWERS_SQL + """
+SELECT Species AS species, count(*) AS n,
+       [avg(SepalLengthCm), avg(SepalWidthCm), avg(PetalLengthCm), avg(PetalWidthCm)] AS centroid
+FROM f WHERE Species IS NOT NULL GROUP BY Species
+"""
+
+FLOWER_DISTANCES_SQL = _COMPLETE_FLOWERS_SQL + """
+SELECT Id, Species, sqrt(pow(SepalLengthCm - 6.6, 2) + pow(SepalWidthCm - 3.0, 2) + pow(PetalLengthCm - 4.4, 2)
+                         + pow(PetalWidthCm - 5.0, 2)) AS distance FROM f
+"""
+
+FLOWER_SAMPLE_SQL = """
+SELECT * FROM flowers WHERE CAST(('0x' || substr(md5(CAST(Id AS VARCHAR)), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 < 0.1
+"""
+
+_FLOWER_PAIRS_SQL = _COMPLETE_FLOWERS_SQL + """,
+t AS (SELECT DISTINCT Id, SepalLengthCm AS a, SepalWidthCm AS b, PetalLengthCm AS c, PetalWidthCm AS d, Species FROM f WHERE Species IS NOT NULL),
+p AS (SELECT DISTINCT Id, SepalLengthCm AS a, SepalWidthCm AS b, PetalLengthCm AS c, PetalWidthCm AS d FROM f WHERE Species IS NULL),
+dd AS (SELECT p.Id AS probe_id, t.Id AS train_id, t.Species AS label,
+              sqrt(pow(p.a - t.a, 2) + pow(p.b - t.b, 2) + pow(p.c - t.c, 2) + pow(p.d - t.d, 2)) AS distance
+       FROM p, t),
+rk AS (SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY round(distance, 9), train_id) AS r FROM dd)
+"""
+
+FLOWER_KNN_CLASSIFY_SQL = _FLOWER_PAIRS_SQL + "SELECT probe_id, label, distance FROM rk WHERE r = 1"
+
+FLOWER_KNN_VOTE_SQL = _FLOWER_PAIRS_SQL + """,
+v AS (SELECT probe_id, label, CAST(count(*) AS INTEGER) AS votes FROM rk WHERE r <= 5 GROUP BY 1, 2)
+SELECT probe_id, label, votes FROM (SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY votes DESC, label) AS q FROM v) WHERE q = 1
+"""
+
+FLOWER_CSV_LOAD_SQL = "SELECT Id, SepalLengthCm, SepalWidthCm, PetalLengthCm, PetalWidthCm, Species FROM flowers"

@@ -147,3 +147,114 @@ def people_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyflow.operators.relational import global_positions
     people = load(spark, data_dir, "people")
     return global_positions(people, [F.col("age").desc_nulls_last(), F.col("id").asc()], "pos").select("id", "name", "age", "pos")
+
+
+# Reference SQL (DuckDB dialect).
+
+GRAPH_BUILD_SQL = """
+WITH ids AS (SELECT id FROM people UNION SELECT src FROM follows UNION SELECT dst FROM follows)
+SELECT ids.id, p.name, p.age FROM ids LEFT JOIN people p ON ids.id = p.id
+"""
+
+GRAPH_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM (SELECT id FROM people UNION SELECT src FROM follows UNION SELECT dst FROM follows)) AS vertices,
+       (SELECT count(*) FROM follows) AS edges
+"""
+
+GRAPH_VERTEX_FILTER_SQL = "SELECT id, name, age FROM people WHERE age > 30"
+
+GRAPH_SUBGRAPH_SQL = """
+SELECT f.src, f.dst, f.weight FROM follows f
+WHERE f.src IN (SELECT id FROM people WHERE age > 30) AND f.dst IN (SELECT id FROM people WHERE age > 30)
+"""
+
+GRAPH_HEAVY_EDGES_SQL = "SELECT src, dst, weight FROM follows WHERE weight > 5 ORDER BY weight DESC, src, dst"
+
+GRAPH_TRIPLETS_SQL = """
+SELECT f.src, s.name AS src_name, s.age AS src_age, f.weight, f.dst, d.name AS dst_name, d.age AS dst_age
+FROM follows f LEFT JOIN people s ON f.src = s.id LEFT JOIN people d ON f.dst = d.id
+"""
+
+_DEGREES_SQL = """
+WITH d AS (
+  SELECT id, CAST(sum(is_in) AS BIGINT) AS in_degree, CAST(sum(1 - is_in) AS BIGINT) AS out_degree
+  FROM (SELECT src AS id, 0 AS is_in FROM follows UNION ALL SELECT dst, 1 FROM follows) GROUP BY id)
+"""
+
+GRAPH_DEGREES_SQL = _DEGREES_SQL + "SELECT id, in_degree, out_degree, in_degree + out_degree AS degree FROM d"
+
+GRAPH_MAX_DEGREES_SQL = _DEGREES_SQL + """
+SELECT 'in' AS direction, (SELECT id FROM d ORDER BY in_degree DESC, id LIMIT 1) AS id, (SELECT max(in_degree) FROM d) AS degree
+UNION ALL SELECT 'out', (SELECT id FROM d ORDER BY out_degree DESC, id LIMIT 1), (SELECT max(out_degree) FROM d)
+UNION ALL SELECT 'total', (SELECT id FROM d ORDER BY in_degree + out_degree DESC, id LIMIT 1), (SELECT max(in_degree + out_degree) FROM d)
+"""
+
+GRAPH_BALANCED_VERTICES_SQL = _DEGREES_SQL + """,
+ids AS (SELECT id FROM people UNION SELECT src FROM follows UNION SELECT dst FROM follows)
+SELECT ids.id, coalesce(d.in_degree, 0) AS in_degree, coalesce(d.out_degree, 0) AS out_degree
+FROM ids LEFT JOIN d ON ids.id = d.id WHERE coalesce(d.in_degree, 0) = coalesce(d.out_degree, 0)
+"""
+
+GRAPH_VERTEX_AGE_SHIFT_SQL = "SELECT id, name, CAST(age + 100 AS INTEGER) AS age FROM people"
+
+GRAPH_EDGE_WEIGHT_DOUBLE_SQL = "SELECT src, dst, CAST(weight * 2 AS INTEGER) AS weight FROM follows"
+
+GRAPH_SHORTEST_PATHS_SQL = """
+WITH RECURSIVE e AS (SELECT src, dst, min(weight) AS w FROM follows WHERE weight IS NOT NULL GROUP BY 1, 2),
+paths(id, d) USING KEY (id) AS (
+  SELECT 1::BIGINT, 0::BIGINT
+  UNION
+  SELECT e.dst, min(p.d + e.w) FROM paths p JOIN e ON p.id = e.src
+  LEFT JOIN recurring.paths q ON q.id = e.dst
+  GROUP BY e.dst HAVING min(p.d + e.w) < coalesce(min(q.d), 9223372036854775807)),
+ids AS (SELECT id FROM people UNION SELECT src FROM follows UNION SELECT dst FROM follows)
+SELECT ids.id, paths.d AS distance FROM ids LEFT JOIN paths ON ids.id = paths.id
+"""
+
+GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM follows UNION SELECT dst, src FROM follows),
+lab(id, c) USING KEY (id) AS (
+  SELECT a, min(least(a, b)) FROM e GROUP BY a
+  UNION
+  SELECT e.a, min(l.c) FROM e JOIN lab l ON e.b = l.id LEFT JOIN recurring.lab r ON r.id = e.a
+  GROUP BY e.a HAVING min(l.c) < min(r.c))
+SELECT id, c AS component FROM lab
+"""
+
+COGROUP_PEOPLE_FOLLOWS_SQL = """
+WITH ids AS (SELECT id FROM people UNION SELECT src FROM follows),
+n AS (SELECT id, list_sort(list(name) FILTER (WHERE name IS NOT NULL)) AS names FROM people GROUP BY id),
+t AS (SELECT src AS id, list_sort(list(dst)) AS targets FROM follows GROUP BY src)
+SELECT ids.id, coalesce(n.names, []::VARCHAR[]) AS names, coalesce(t.targets, []::BIGINT[]) AS targets
+FROM ids LEFT JOIN n ON ids.id = n.id LEFT JOIN t ON ids.id = t.id
+"""
+
+COPARTITIONED_JOIN_SQL = "SELECT f.src, f.dst, f.weight, p.name, p.age FROM follows f JOIN people p ON f.src = p.id"
+
+PEOPLE_WITHOUT_FOLLOWS_SQL = "SELECT id, name, age FROM people WHERE id NOT IN (SELECT src FROM follows)"
+
+OLDEST_PEOPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY age DESC, id) AS INTEGER) AS rank, id, name, age
+FROM people WHERE age IS NOT NULL ORDER BY age DESC, id LIMIT 10
+"""
+
+PEOPLE_SORTED_SQL = "SELECT id, name, age, row_number() OVER (ORDER BY age DESC NULLS LAST, id) AS pos FROM people"
+
+GRAPH_FROM_NESTED_SQL = "SELECT src, dst, weight FROM follows WHERE src IN (SELECT id FROM people)"
+
+IDENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE r AS (SELECT row_number() OVER () AS rid, ids, tags FROM identity_records WHERE len(ids) > 0),
+links AS (SELECT DISTINCT unnest(ids) AS id, list_min(ids) AS m FROM r),
+e AS (SELECT id AS a, m AS b FROM links UNION SELECT m, id FROM links),
+lab(id, c) USING KEY (id) AS (
+  SELECT a, min(least(a, b)) FROM e GROUP BY a
+  UNION
+  SELECT e.a, min(l.c) FROM e JOIN lab l ON e.b = l.id LEFT JOIN recurring.lab q ON q.id = e.a
+  GROUP BY e.a HAVING min(l.c) < min(q.c)),
+rc AS (SELECT r.rid, r.ids, r.tags, lab.c FROM r JOIN lab ON list_min(r.ids) = lab.id),
+i AS (SELECT c, list_sort(list(DISTINCT x)) AS ids FROM (SELECT c, unnest(ids) AS x FROM rc) WHERE x IS NOT NULL GROUP BY c),
+t AS (SELECT c, tg.tag AS tag, sum(tg.weight) AS w FROM (SELECT c, unnest(tags) AS tg FROM rc)
+      WHERE tg.tag IS NOT NULL AND tg.weight IS NOT NULL GROUP BY 1, 2)
+SELECT i.c AS entity_id, i.ids, coalesce(map_from_entries(list(struct_pack(k := t.tag, v := t.w)) FILTER (WHERE t.tag IS NOT NULL)), MAP {}) AS tags
+FROM i LEFT JOIN t ON i.c = t.c GROUP BY i.c, i.ids
+"""

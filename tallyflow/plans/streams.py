@@ -495,3 +495,76 @@ def requests_by_city_stream(spark: SparkSession, log_dir: str, ranges: DataFrame
     counts = joined.groupBy("city").agg(F.count(F.lit(1)).alias("count"))
     schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("count", T.LongType())])
     return run_update_aggregation(spark, counts, ["city"], run, schema)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the stream jobs.
+
+TOPIC_DECODE_SQL = """
+SELECT topic, partition, "offset", "timestamp", decode(key) AS key, decode(value) AS value FROM topic_messages
+"""
+
+TOPIC_FROM_OFFSETS_SQL = """
+SELECT partition, "offset", decode(value) AS value FROM topic_messages
+WHERE topic = 'bus_telemetry' AND "offset" >= CASE partition WHEN 0 THEN 1000 WHEN 1 THEN 0 WHEN 2 THEN 200 ELSE 0 END
+"""
+
+TELEMETRY_INGEST_SQL = """
+WITH s AS (SELECT partition, "offset", string_split(decode(value), ',') AS f FROM topic_messages WHERE topic = 'bus_telemetry')
+SELECT partition, "offset", f[1] AS deployNum, f[2] AS simNum, f[3] AS transpotNum, f[4] AS plateNum, f[5] AS lglat,
+       f[6] AS speed, f[7] AS direction, f[8] AS mileage, f[9] AS timeStr, f[10] AS oilRemain, f[11] AS weight,
+       f[12] AS acc, f[13] AS locate, f[14] AS oilWay, f[15] AS electric FROM s
+"""
+
+MARKED_LOG_REFORMAT_SQL = """
+SELECT array_to_string(list_transform(string_split(regexp_replace(decode(value), ',+$', ''), ','),
+                                      lambda x: replace(x, '<<<!>>>', '')), '|') AS value
+FROM topic_messages WHERE topic = 'marked_log'
+"""
+
+ACCESS_LOG_PUBLISH_SQL = """
+SELECT unhex(lpad(hex(line_no - 1), 16, '0')) AS key, line AS value
+FROM (SELECT DISTINCT file, line_no, line FROM access_log)
+"""
+
+_NUMBERS_SQL = """
+WITH n AS (SELECT "timestamp" AS ts, partition, "offset", decode(value) AS value,
+                  CASE WHEN regexp_full_match(decode(value), '-?[0-9]+') THEN TRY_CAST(decode(value) AS BIGINT) END AS num
+           FROM topic_messages WHERE topic = 'numbers'),
+w AS (SELECT *, unnest([0, 1]) AS k FROM n),
+x AS (SELECT *, make_timestamp((epoch_us(ts) // 10000000 - k) * 10000000) AS window_start,
+                make_timestamp((epoch_us(ts) // 10000000 - k) * 10000000 + 20000000) AS window_end FROM w)
+"""
+
+NUMBER_WINDOW_SUM_SQL = _NUMBERS_SQL + """
+SELECT window_start, window_end, CAST(sum(num) AS BIGINT) AS total FROM x WHERE num IS NOT NULL GROUP BY 1, 2
+"""
+
+NUMBER_WINDOW_ROWS_SQL = _NUMBERS_SQL + "SELECT window_start, window_end, partition, \"offset\", value FROM x"
+
+NUMBER_WINDOW_CONCAT_SQL = _NUMBERS_SQL + """
+SELECT window_start, window_end, string_agg(value, ' ' ORDER BY ts, partition, "offset") AS joined FROM x GROUP BY 1, 2
+"""
+
+_WORD_LINES_SQL = """
+WITH m AS (SELECT "timestamp" AS ts, decode(value) AS value FROM topic_messages WHERE topic = 'word_lines'),
+t AS (SELECT ts, unnest(regexp_split_to_array(value, '\\s+')) AS word FROM m WHERE value IS NOT NULL),
+tw AS (SELECT * FROM t WHERE word <> '')
+"""
+
+HOT_WORDS_SLIDING_SQL = _WORD_LINES_SQL + """,
+w AS (SELECT *, unnest([0, 1]) AS k FROM tw)
+SELECT make_timestamp((epoch_us(ts) // 10000000 - k) * 10000000) AS window_start,
+       make_timestamp((epoch_us(ts) // 10000000 - k) * 10000000 + 20000000) AS window_end, word, count(*) AS count
+FROM w GROUP BY 1, 2, 3
+"""
+
+RUNNING_WORD_TOTALS_SQL = _WORD_LINES_SQL + "SELECT word, count(*) AS count FROM tw GROUP BY word"
+
+RUNNING_WORD_COUNT_PER_RECORD_SQL = _WORD_LINES_SQL + """
+SELECT word, unnest(range(1, count(*) + 1)) AS count FROM tw GROUP BY word
+"""
+
+AD_CLICKS_BLOCKLIST_STREAM_SQL = """
+WITH s AS (SELECT line, regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f FROM ad_clicks)
+SELECT line FROM s WHERE len(f) >= 5 AND f[4] NOT IN ('u0', 'u2', 'u10000000')
+"""

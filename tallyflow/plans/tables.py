@@ -100,3 +100,40 @@ def catalog_append(spark: SparkSession, data_dir: str, database: str = "graph",
 
 def read_stored(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     return read_parquet(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path)
+
+
+# Reference SQL (DuckDB dialect).
+
+SALARY_RANGE_BY_JOB_SQL = """
+SELECT CAST(c_nationkey AS INTEGER) AS job, min(c_acctbal) AS min_sal, max(c_acctbal) AS max_sal
+FROM customer WHERE c_acctbal IS NOT NULL GROUP BY c_nationkey HAVING min(c_acctbal) > -900
+"""
+
+YOY_SALES_GROWTH_SQL = """
+WITH s AS (SELECT coalesce(sum(CAST(o_totalprice AS DECIMAL(38, 6))) FILTER (WHERE year(o_orderdate) = 1999), 0) AS b,
+                  coalesce(sum(CAST(o_totalprice AS DECIMAL(38, 6))) FILTER (WHERE year(o_orderdate) = 2000), 0) AS t
+           FROM orders WHERE o_totalprice IS NOT NULL AND o_orderdate IS NOT NULL)
+SELECT CASE WHEN abs(CAST(b AS DOUBLE)) < 1e-7 THEN 0.0 ELSE (CAST(t AS DOUBLE) - CAST(b AS DOUBLE)) / CAST(b AS DOUBLE) END AS rate FROM s
+"""
+
+DATE_SEGMENTS_SQL = """
+WITH e AS (SELECT trim(startdate) AS d FROM date_spans UNION ALL SELECT trim(enddate) FROM date_spans),
+v AS (SELECT DISTINCT try_strptime(d, '%Y-%m-%d')::DATE AS d FROM e WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+w AS (SELECT d FROM v WHERE d IS NOT NULL)
+SELECT d AS startdate, coalesce(lead(d) OVER (ORDER BY d), d) AS enddate FROM w
+"""
+
+FILE_FORMAT_EXPORT_SQL = "SELECT id, startdate, enddate FROM date_spans"
+
+FILE_VIEW_SQL_SQL = """
+SELECT province, count(*) AS ranges, CAST(sum(range2 - range1 + 1) AS BIGINT) AS addresses FROM ip_ranges GROUP BY province
+"""
+
+CSV_INFER_LOAD_SQL = """
+SELECT ip1, ip2, range1, range2, continent, country_cn, province, city, region, unit, country_en, country_code,
+       CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude FROM ip_ranges
+"""
+
+CATALOG_APPEND_SQL = "SELECT id, name, age FROM people"
+
+JDBC_ROUND_TRIP_SQL = "SELECT id, startdate, enddate FROM date_spans WHERE enddate IS NOT NULL"

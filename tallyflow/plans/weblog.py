@@ -87,3 +87,38 @@ def domain_top_urls(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
     counted = log.groupBy("domain", "url").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_n_per_group(counted, "domain", [F.col("count").desc(), F.col("url").asc()], n)
     return ranked.select("domain", F.col("rank").cast("int").alias("rank"), "url", "count")
+
+
+# Reference SQL (DuckDB dialect).
+
+_VALID_IP_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}')
+                  AND list_max(list_transform(string_split(ip, '.'), lambda x: TRY_CAST(x AS BIGINT))) <= 255
+             THEN TRY_CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + TRY_CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+                + TRY_CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + TRY_CAST(string_split(ip, '.')[4] AS BIGINT) END AS ip_num,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
+             THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%g') END AS ts
+  FROM web_requests)
+"""
+
+REQUESTS_BY_CITY_SQL = _VALID_IP_SQL + """
+SELECT g.city, count(*) AS count FROM r JOIN ip_ranges g ON r.ip_num BETWEEN g.range1 AND g.range2
+WHERE r.ip_num IS NOT NULL AND g.city IS NOT NULL GROUP BY g.city
+"""
+
+CITY_HOURLY_REQUESTS_SQL = _VALID_IP_SQL + """
+SELECT g.city, strftime(r.ts, '%Y-%m-%d %H') AS hour, count(*) AS count
+FROM r JOIN ip_ranges g ON r.ip_num BETWEEN g.range1 AND g.range2
+WHERE r.ip_num IS NOT NULL AND r.ts IS NOT NULL AND g.city IS NOT NULL GROUP BY 1, 2
+"""
+
+HTTP_LOG_VALIDATE_SQL = _VALID_IP_SQL + """
+SELECT ts, ip, domain, url, agent, file, ip_num FROM r WHERE ts IS NOT NULL AND ip_num IS NOT NULL
+"""
+
+DOMAIN_TOP_URLS_SQL = """
+WITH c AS (SELECT domain, url, count(*) AS count FROM web_requests WHERE domain IS NOT NULL AND url IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY domain ORDER BY count DESC, url) AS INTEGER) AS rank FROM c)
+SELECT domain, rank, url, count FROM r WHERE rank <= 3
+"""
