@@ -28,12 +28,16 @@ def split_fields(df: DataFrame, col: str, pattern: str, names: Mapping[str, int]
     return df.select(*[F.get(parts, i).alias(n) for n, i in names.items()])
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind columns by name and cast them to ``schema``; a missing column is an error."""
+def conform(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:
+    """Bind columns by name and cast them to ``schema``; a missing column is an error.
+
+    ``lenient`` turns values that do not convert into NULL instead of failing.
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cast = (lambda c, t: c.try_cast(t)) if lenient else (lambda c, t: c.cast(t))
+    return df.select(*[cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:

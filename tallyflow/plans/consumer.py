@@ -63,8 +63,11 @@ def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: s
         stored = commit_offsets(spark, store, spark.createDataFrame(rows, OFFSETS), spark.createDataFrame([], OFFSETS))
     if "kafka.bootstrap.servers" in source:
         return _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint)
-    log = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", source.get("pathGlobFilter", "*")).parquet(
-        source["path"]).where(F.col("topic") == topic)
+    reader = spark.read.schema(TOPIC_SCHEMA)
+    for k, v in source.items():
+        if k != "path":
+            reader = reader.option(k, v)
+    log = reader.parquet(source["path"]).where(F.col("topic") == topic)
     done = 0
     batch_id = len(versions(spark, store))
     while max_batches is None or done < max_batches:

@@ -24,8 +24,15 @@ PROBE_POINT = (6.6, 3.0, 4.4, 5.0)
 
 
 def read_flower_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV files with the declared flower schema, columns bound by header name."""
-    return conform(read_csv(spark, path, schema=FLOWER_SCHEMA, header=True, nullValue=""), FLOWER_SCHEMA)
+    """Header CSV files with the declared flower schema, columns bound by header name.
+
+    The files are read as text columns named by their header and then cast
+    to the declared types by name, so column order in the files does not
+    matter, a missing column fails, and an unreadable number becomes NULL.
+    """
+    text = read_csv(spark, path, header=True, nullValue="", ignoreLeadingWhiteSpace="false",
+                    ignoreTrailingWhiteSpace="false")
+    return conform(text, FLOWER_SCHEMA, lenient=True)
 
 
 def flowers(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:

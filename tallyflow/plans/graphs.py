@@ -112,8 +112,10 @@ def copartitioned_join(spark: SparkSession, data_dir: str, buckets: int = 8, war
     from tallyflow.session import work_dir
     from tallyflow.operators.relational import bucket_table
 
+    import uuid
+
     base = warehouse or work_dir(spark, "bucketed")
-    suffix = base.rstrip("/").rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     people = bucket_table(load(spark, data_dir, "people").withColumnRenamed("id", "src"), f"people_by_id_{suffix}", "src",
                           buckets, f"{base}/people")
     follows = bucket_table(load(spark, data_dir, "follows"), f"follows_by_src_{suffix}", "src", buckets, f"{base}/follows")
