@@ -14,7 +14,8 @@ DOTTED_QUAD = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 def ipv4_number(col: str | Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d as a long, or NULL unless ``col`` is a valid dotted quad."""
     c = as_column(col)
-    parts = [F.regexp_extract(c, DOTTED_QUAD, i).try_cast("long") for i in range(1, 5)]
+    pieces = F.split(c, r"\.")
+    parts = [F.get(pieces, i).try_cast("long") for i in range(4)]
     valid = c.rlike(DOTTED_QUAD)
     for p in parts:
         valid = valid & (p <= 255)

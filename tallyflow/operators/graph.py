@@ -151,35 +151,29 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     """(id, distance): least total weight of a directed path from ``source``; NULL if unreachable.
 
     Bellman-Ford over a changing frontier: each round joins only the vertices
-    whose distance improved to their out-edges, keeps the best candidate per
-    target and merges it into the distance table.  Parallel edges are first
-    reduced to their cheapest.  Negative weights are rejected.
+    whose distance improved in the previous round to their out-edges, keeps
+    the best candidate per target and merges it into the distance table,
+    flagging the rows that improved.  One checkpoint per round cuts the
+    lineage.  Parallel edges are first reduced to their cheapest, and the
+    edge table is stored partitioned by source so each round shuffles only
+    the frontier.  Negative weights are rejected.
     """
     e = edges.where(F.col(weight).isNotNull()).groupBy("src", "dst").agg(F.min(weight).cast("long").alias("w"))
     if e.where(F.col("w") < 0).limit(1).count() > 0:
         raise ValueError("negative edge weight")
     e = _cut(e.repartition("src"))
     spark = edges.sparkSession
-    dist = _cut(spark.createDataFrame([(int(source), 0)], "id long, d long"))
-    frontier = dist
+    dist = _cut(spark.createDataFrame([(int(source), 0, True)], "id long, d long, changed boolean"))
     rounds = 0
-    while True:
+    while dist.where("changed").limit(1).count() > 0:
         rounds += 1
         if rounds > max_rounds:
             raise NotConverged(f"shortest paths did not settle in {max_rounds} rounds")
-        cand = frontier.withColumnRenamed("id", "src").join(e, "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min(F.col("d") + F.col("w")).alias("nd")
-        )
-        improved = cand.join(dist, "id", "left").where(F.col("d").isNull() | (F.col("nd") < F.col("d"))).select(
-            "id", F.col("nd").alias("d")
-        )
-        improved = _cut(improved)
-        if improved.limit(1).count() == 0:
-            break
-        dist = _cut(dist.join(improved.withColumnRenamed("d", "nd"), "id", "full_outer").select(
-            "id", F.coalesce("nd", "d").alias("d")
-        ))
-        frontier = improved
+        frontier = dist.where("changed").select(F.col("id").alias("src"), "d")
+        cand = frontier.join(e, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
+        merged = dist.select("id", "d").join(cand, "id", "full_outer")
+        better = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
+        dist = _cut(merged.select("id", F.when(better, F.col("nd")).otherwise(F.col("d")).alias("d"), better.alias("changed")))
     all_ids = vertices.select("id").union(edges.select(F.col("src").alias("id"))).union(
         edges.select(F.col("dst").alias("id"))
     ).distinct()

@@ -129,7 +129,7 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
         "_bin", F.explode(F.sequence(F.floor(F.col(lo) / w).cast("long"), F.floor(F.col(hi) / w).cast("long")))
     )
     exploded = broadcast_if_small(exploded, broadcast_max_rows)
-    binned = points.where(F.col(value).isNotNull()).withColumn("_bin", F.floor(F.col(value) / w).cast("long"))
+    binned = points.withColumn("_bin", F.floor(F.col(value) / w).cast("long"))
     joined = binned.join(exploded, on="_bin", how="inner").where(F.col(value).between(F.col(lo), F.col(hi)))
     return joined.drop("_bin")
 

@@ -56,9 +56,8 @@ def city_ranges(ranges: DataFrame) -> DataFrame:
 
 def requests_per_city(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """(city, count) of (request, matching range) pairs."""
-    per_ip = log.select(ipv4_number("ip").alias("ip_num")).where(F.col("ip_num").isNotNull()).groupBy("ip_num").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Invalid addresses form one NULL group, which the equi-join on bins drops.
+    per_ip = log.select(ipv4_number("ip").alias("ip_num")).groupBy("ip_num").agg(F.count(F.lit(1)).alias("n"))
     joined = range_join(per_ip, city_ranges(ranges), "ip_num", "range1", "range2")
     return joined.groupBy("city").agg(F.sum("n").cast("long").alias("count"))
 
@@ -74,9 +73,9 @@ def city_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """(city, hour, count) for valid requests, hour as 'yyyy-MM-dd HH'."""
     log = load(spark, data_dir, "web_requests")
     ts = http_time("timestamp")
-    per_ip = log.select(ipv4_number("ip").alias("ip_num"), F.date_format(ts, "yyyy-MM-dd HH").alias("hour")).where(
-        F.col("ip_num").isNotNull() & F.col("hour").isNotNull()
-    ).groupBy("ip_num", "hour").agg(F.count(F.lit(1)).alias("n"))
+    per_ip = log.select(ipv4_number("ip").alias("ip_num"), F.date_format(ts, "yyyy-MM-dd HH").alias("hour")).groupBy(
+        "ip_num", "hour").agg(F.count(F.lit(1)).alias("n"))
+    per_ip = per_ip.where(F.col("hour").isNotNull())
     joined = range_join(per_ip, city_ranges(load(spark, data_dir, "ip_ranges")), "ip_num", "range1", "range2")
     return joined.groupBy("city", "hour").agg(F.sum("n").cast("long").alias("count"))
 
