@@ -87,6 +87,19 @@ def hourly_requests(df: DataFrame, first_year: int = 2000, last_year: int = 2030
     return s.groupBy(F.date_format("ts", "yyyy-MM-dd HH").alias("time")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def status_hourly(df: DataFrame, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
+    """(time, status, count): requests per calendar hour and HTTP status code."""
+    s = split_lines(df, "line").select(cdn_time(F.col("f._c3")).alias("ts"), F.col("f._c6").alias("st"))
+    s = s.where(F.col("ts").isNotNull() & F.year("ts").between(first_year, last_year) & F.col("st").rlike(DIGITS))
+    return s.groupBy(F.date_format("ts", "yyyy-MM-dd HH").alias("time"), F.col("st").try_cast("int").alias("status")).agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def cdn_status_hourly(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
+    """Requests per hour and status code, for spotting error bursts at the edge nodes."""
+    return status_hourly(access_lines(spark, data_dir), first_year, last_year)
+
+
 def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
     return hourly_requests(access_lines(spark, data_dir), first_year, last_year)
 
@@ -129,3 +142,10 @@ t AS (SELECT try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S')
 SELECT strftime(ts, '%Y-%m-%d %H') AS time, count(*) AS count FROM t
 WHERE ts IS NOT NULL AND year(ts) BETWEEN 2000 AND 2030 GROUP BY 1
 """
+
+CDN_STATUS_HOURLY_SQL = _CDN_FIELDS_SQL + """,
+t AS (SELECT try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S') AS ts, f[7] AS st FROM s
+      WHERE regexp_full_match(regexp_replace(f[4], '^\\[', ''), '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT strftime(ts, '%Y-%m-%d %H') AS time, TRY_CAST(st AS INTEGER) AS status, count(*) AS count FROM t
+WHERE ts IS NOT NULL AND year(ts) BETWEEN 2000 AND 2030 AND regexp_full_match(st, '[0-9]+') GROUP BY 1, 2
+"""

@@ -83,6 +83,19 @@ def graph_from_nested(nested: DataFrame) -> DataFrame:
     return G.edges_from_nested(nested, "edges").select("src", "dst", "weight")
 
 
+def reciprocal_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(a, b, weight_ab, weight_ba): pairs a < b that follow each other, with each direction's lightest weight.
+
+    Parallel edges are reduced per direction first, so the self-join sees one
+    row per ordered pair; self-loops are not pairs.
+    """
+    e = load(spark, data_dir, "follows").where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+        F.min("weight").alias("w"))
+    fwd = e.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("weight_ab"))
+    back = e.where(F.col("src") > F.col("dst")).select(F.col("dst").alias("a"), F.col("src").alias("b"), F.col("w").alias("weight_ba"))
+    return fwd.join(back, ["a", "b"])
+
+
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity_id, ids, tags): records linked through shared ids merged into one profile.
 
@@ -260,3 +273,9 @@ t AS (SELECT c, tg.tag AS tag, sum(tg.weight) AS w FROM (SELECT c, unnest(tags)
 SELECT i.c AS entity_id, i.ids, coalesce(map_from_entries(list(struct_pack(k := t.tag, v := t.w)) FILTER (WHERE t.tag IS NOT NULL)), MAP {}) AS tags
 FROM i LEFT JOIN t ON i.c = t.c GROUP BY i.c, i.ids
 """
+
+RECIPROCAL_FOLLOWS_SQL = """
+WITH e AS (SELECT src, dst, min(weight) AS w FROM follows WHERE src <> dst GROUP BY 1, 2)
+SELECT x.src AS a, x.dst AS b, x.w AS weight_ab, y.w AS weight_ba FROM e x JOIN e y ON x.src = y.dst AND x.dst = y.src
+WHERE x.src < x.dst
+"""

@@ -80,6 +80,23 @@ def city_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("city", "hour").agg(F.sum("n").cast("long").alias("count"))
 
 
+def top_client_ips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` valid client addresses with the most requests (ties by address), with rank and count.
+
+    Counting is partial per partition, so the one address that sends a tenth
+    of all traffic costs one row per partition; the top-k step is a bounded
+    ``TakeOrderedAndProject``.
+    """
+    from pyspark.sql import Window
+
+    log = load(spark, data_dir, "web_requests")
+    counted = log.select("ip", ipv4_number("ip").alias("ip_num")).where(F.col("ip_num").isNotNull()).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("count"))
+    top = counted.orderBy(F.col("count").desc(), F.col("ip").asc()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("ip").asc())).cast("int").alias("rank"),
+                      "ip", "count")
+
+
 def domain_top_urls(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most requested URLs of every domain, with rank and count."""
     log = load(spark, data_dir, "web_requests").where(F.col("domain").isNotNull() & F.col("url").isNotNull())
@@ -121,3 +138,8 @@ WITH c AS (SELECT domain, url, count(*) AS count FROM web_requests WHERE domain
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY domain ORDER BY count DESC, url) AS INTEGER) AS rank FROM c)
 SELECT domain, rank, url, count FROM r WHERE rank <= 3
 """
+
+TOP_CLIENT_IPS_SQL = _VALID_IP_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ip) AS INTEGER) AS rank, ip, count(*) AS count
+FROM r WHERE ip_num IS NOT NULL GROUP BY ip ORDER BY count(*) DESC, ip LIMIT 10
+"""
