@@ -131,9 +131,10 @@ def max_degrees(edges: DataFrame) -> DataFrame:
 def with_degrees(g: Graph) -> DataFrame:
     """Every vertex (ids of vertices or edge endpoints) with in- and out-degree, 0 when none."""
     ids = build_graph(g.vertices.select("id"), g.edges.select("src", "dst")).vertices
+    from tallyflow.operators.relational import left_join
+
     d = degrees(g.edges).select("id", "in_degree", "out_degree")
-    out = ids.join(d, "id", "left")
-    return out.select("id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"), F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
+    return left_join(ids.select("id"), d, "id", {"in_degree": 0, "out_degree": 0})
 
 
 def balanced_vertices(g: Graph) -> DataFrame:

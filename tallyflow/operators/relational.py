@@ -256,10 +256,8 @@ def date_segments(df: DataFrame, start: str, end: str, fmt: str = "yyyy-MM-dd")
         return F.when(shaped, F.try_to_date(text, fmt))
 
     points = df.select(F.explode(F.array(as_date(start), as_date(end))).alias("d")).where(F.col("d").isNotNull()).distinct()
-    w = Window.orderBy("d")
-    return points.select(
-        F.col("d").alias("startdate"), F.coalesce(F.lead("d", 1).over(w), F.col("d")).alias("enddate")
-    )
+    paired = with_next(points, "d", "d", name="next")
+    return paired.select(F.col("d").alias("startdate"), F.coalesce("next", "d").alias("enddate"))
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:

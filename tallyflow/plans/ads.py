@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.parsing import (
     ad_request_time, decimal_long, request_resource, second_param, whitespace_fields,
 )
-from tallyflow.operators.relational import count_by, top_n_per_group
+from tallyflow.operators.relational import concat_by, count_by, top_n_per_group
 from tallyflow.plans.common import load, output_dir, write_with_quarantine
 from tallyflow.sources.files import read_lines
 
@@ -30,11 +30,13 @@ def click_fields(lines: DataFrame, col: str = "line") -> DataFrame:
 
 def top_ads(clicks: DataFrame, by: list[str], n: int = 3) -> DataFrame:
     """The ``n`` most-clicked ad ids per group, joined with ':' best first (count desc, then id as text)."""
-    counted = count_by(clicks, *by, "ad_id")
+    return rank_ads(count_by(clicks, *by, "ad_id"), by, n)
+
+
+def rank_ads(counted: DataFrame, by: list[str], n: int = 3) -> DataFrame:
+    """``top_ads`` from per-(group, ad_id) click counts in a ``count`` column."""
     ranked = top_n_per_group(counted, by, [F.col("count").desc(), F.col("ad_id").asc()], n)
-    return ranked.groupBy(*by).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "ad_id"))), lambda s: s["ad_id"]), ":").alias("top_ads")
-    )
+    return concat_by(ranked, by, "ad_id", sep=":", order="rank", name="top_ads")
 
 
 def top_ads_by_province(spark: SparkSession, data_dir: str, n: int = 3, lines: DataFrame | None = None) -> DataFrame:

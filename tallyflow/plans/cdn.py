@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.parsing import CDN_CSV_OPTIONS, CDN_FIELDS, DIGITS, cdn_fields, cdn_time
+from tallyflow.operators.relational import distinct_count
 from tallyflow.plans.common import load
 
 VIDEO_MARK = ".mp4 "
@@ -58,7 +59,7 @@ def clients(df: DataFrame) -> DataFrame:
 
 def cdn_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client values over the whole log (one row)."""
-    return clients(access_lines(spark, data_dir)).distinct().agg(F.count(F.lit(1)).alias("count"))
+    return distinct_count(clients(access_lines(spark, data_dir)), "ip", "count")
 
 
 def video_requests(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators import ml
-from tallyflow.operators.relational import conform, sample_by_key
+from tallyflow.operators.relational import centroids, conform, sample_by_key
 from tallyflow.plans.common import load
 from tallyflow.sources.files import read_csv
 
@@ -41,9 +41,7 @@ def flowers(spark: SparkSession, data_dir: str, csv_path: str | None = None) ->
 
 def flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     df = ml.complete_rows(load(spark, data_dir, "flowers"), FEATURES).where(F.col("Species").isNotNull())
-    return df.groupBy(F.col("Species").alias("species")).agg(
-        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(f) for f in FEATURES]).alias("centroid")
-    )
+    return centroids(df.withColumnRenamed("Species", "species"), "species", FEATURES)
 
 
 def flower_distances(spark: SparkSession, data_dir: str, point=PROBE_POINT) -> DataFrame:

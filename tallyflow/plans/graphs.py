@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import graph as G
-from tallyflow.operators.relational import cogroup, top_k
+from tallyflow.operators.relational import anti_join, cogroup, top_k
 from tallyflow.plans.common import load
 from tallyflow.sources.files import read_lines
 
@@ -143,7 +143,7 @@ def cogroup_people_follows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_without_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     people = load(spark, data_dir, "people")
-    return people.join(load(spark, data_dir, "follows").select(F.col("src").alias("id")), "id", "left_anti").select("id", "name", "age")
+    return anti_join(people, load(spark, data_dir, "follows").select(F.col("src").alias("id")), "id").select("id", "name", "age")
 
 
 def oldest_people(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyflow.functions.parsing import TELEMETRY_FIELDS, comma_fields, reformat
 from tallyflow.functions.text import tokens
 from tallyflow.operators.relational import broadcast_if_small, range_join
 from tallyflow.operators.text import word_count
-from tallyflow.plans.ads import click_fields
+from tallyflow.plans.ads import click_fields, rank_ads
 from tallyflow.plans.weblog import HTTP_LOG_SCHEMA, city_ranges
 from tallyflow.session import work_dir
 from tallyflow.sources import jdbc
@@ -466,17 +466,7 @@ def ad_top_ads_by_province_stream(spark: SparkSession, data_dir: str, n: int = 3
     schema = T.StructType([T.StructField("province", T.StringType()), T.StructField("ad_id", T.StringType()),
                            T.StructField("n", T.LongType())])
     final = run_update_aggregation(spark, counts, ["province", "ad_id"], run, schema)
-    return top_ads_from_counts(final, n)
-
-
-def top_ads_from_counts(counts: DataFrame, n: int) -> DataFrame:
-    from tallyflow.operators.relational import top_n_per_group
-
-    ranked = top_n_per_group(counts.withColumnRenamed("n", "count"), ["province"],
-                             [F.col("count").desc(), F.col("ad_id").asc()], n)
-    return ranked.groupBy("province").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "ad_id"))), lambda s: s["ad_id"]), ":").alias("top_ads")
-    )
+    return rank_ads(final.withColumnRenamed("n", "count"), ["province"], n).select("province", "top_ads")
 
 
 def requests_by_city_stream(spark: SparkSession, log_dir: str, ranges: DataFrame, base: str | None = None,

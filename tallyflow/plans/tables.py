@@ -98,6 +98,55 @@ def catalog_append(spark: SparkSession, data_dir: str, database: str = "graph",
     return catalog.read_table(spark, f"{database}.{table}")
 
 
+def click_fields_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log's first five whitespace-separated fields by name (NULL where a line is short)."""
+    from tallyflow.operators.relational import split_fields
+
+    lines = load(spark, data_dir, "ad_clicks").select(F.regexp_replace("line", r"\A[ \t]+|[ \t]+\z", "").alias("line"))
+    return split_fields(lines, "line", "[ \t]+", {"time": 0, "province": 1, "city": 2, "user": 3, "ad_id": 4}, trim=False)
+
+
+def events_without_types(spark: SparkSession, data_dir: str, types=("error", "click")) -> DataFrame:
+    """Events whose type is not in a short list (events without a type are dropped too)."""
+    from tallyflow.operators.relational import exclude_values
+
+    return exclude_values(load(spark, data_dir, "events"), "event_type", types).select("event_id", "user_id", "event_type")
+
+
+ORDERS_BY_SEGMENT_SQL = """
+SELECT c.c_mktsegment AS segment, o.status, count(*) AS orders
+FROM (SELECT o_custkey, o_orderstatus AS status FROM orders) o
+JOIN (SELECT c_custkey, c_mktsegment FROM customer) c ON o.o_custkey = c.c_custkey
+GROUP BY c.c_mktsegment, o.status
+"""
+
+
+def orders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per market segment and status, in SQL over named frames with subqueries in FROM."""
+    from tallyflow.operators.relational import run_sql
+
+    return run_sql(spark, ORDERS_BY_SEGMENT_SQL, orders=load(spark, data_dir, "orders"), customer=load(spark, data_dir, "customer"))
+
+
+def lineitem_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, price and discount totals per return flag and status in one aggregation, summed as decimals."""
+    from tallyflow.operators.relational import sum_by
+
+    li = load(spark, data_dir, "lineitem").select(
+        "l_returnflag", "l_linestatus", F.col("l_quantity").cast("decimal(18,2)").alias("l_quantity"),
+        F.col("l_extendedprice").cast("decimal(18,2)").alias("l_extendedprice"),
+        F.col("l_discount").cast("decimal(18,2)").alias("l_discount"))
+    return sum_by(li, ["l_returnflag", "l_linestatus"], "l_quantity", "l_extendedprice", "l_discount")
+
+
+def span_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct endpoint texts of all intervals: the start column unioned with the end column."""
+    from tallyflow.operators.relational import union
+
+    spans = load(spark, data_dir, "date_spans")
+    return union(spans.select(F.col("startdate").alias("endpoint")), spans.select(F.col("enddate").alias("endpoint")))
+
+
 def read_stored(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     return read_parquet(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path)
 
@@ -137,3 +186,18 @@ SELECT ip1, ip2, range1, range2, continent, country_cn, province, city, region,
 CATALOG_APPEND_SQL = "SELECT id, name, age FROM people"
 
 JDBC_ROUND_TRIP_SQL = "SELECT id, startdate, enddate FROM date_spans WHERE enddate IS NOT NULL"
+
+CLICK_FIELDS_TABLE_SQL = """
+WITH s AS (SELECT regexp_split_to_array(regexp_replace(line, '^[ 	]+|[ 	]+$', '', 'g'), '[ 	]+') AS f FROM ad_clicks)
+SELECT f[1] AS time, f[2] AS province, f[3] AS city, f[4] AS "user", f[5] AS ad_id FROM s
+"""
+
+EVENTS_WITHOUT_TYPES_SQL = "SELECT event_id, user_id, event_type FROM events WHERE event_type NOT IN ('error', 'click')"
+
+LINEITEM_SUMS_SQL = """
+SELECT l_returnflag, l_linestatus, sum(CAST(l_quantity AS DECIMAL(18, 2))) AS l_quantity,
+       sum(CAST(l_extendedprice AS DECIMAL(18, 2))) AS l_extendedprice, sum(CAST(l_discount AS DECIMAL(18, 2))) AS l_discount
+FROM lineitem GROUP BY 1, 2
+"""
+
+SPAN_ENDPOINTS_SQL = "SELECT startdate AS endpoint FROM date_spans UNION SELECT enddate FROM date_spans"
