@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.parsing import CDN_CSV_OPTIONS, CDN_FIELDS, DIGITS, cdn_fields, cdn_time
+from tallyflow.functions.parsing import DIGITS, cdn_fields, cdn_time
 from tallyflow.operators.relational import distinct_count
 from tallyflow.plans.common import load
 
@@ -22,16 +22,12 @@ def split_lines(lines: DataFrame, col: str = "line", keep: tuple[str, ...] = ())
     return lines.select(*keep, F.col(col).alias("line"), cdn_fields(col).alias("f"))
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Positional fields of space-separated log files read directly by the CSV reader."""
-    schema = ", ".join(f"_c{i} string" for i in range(CDN_FIELDS))
-    reader = spark.read.schema(schema)
-    for k, v in CDN_CSV_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.csv(path).select(F.struct("*").alias("f"))
-
-
-def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_lines(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Log lines: raw log files at ``log_path`` (no file or line number), else the stored access_log table."""
+    if log_path:
+        lines = spark.read.text(log_path)
+        return lines.select(F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("line_no"),
+                            F.col("value").alias("line"))
     return load(spark, data_dir, "access_log")
 
 
@@ -48,8 +44,8 @@ def parse_cdn_log(df: DataFrame) -> DataFrame:
     )
 
 
-def cdn_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_cdn_log(access_lines(spark, data_dir))
+def cdn_log_parse(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    return parse_cdn_log(access_lines(spark, data_dir, log_path))
 
 
 def clients(df: DataFrame) -> DataFrame:
@@ -57,9 +53,9 @@ def clients(df: DataFrame) -> DataFrame:
     return split_lines(df.where(F.col("line") != ""), "line").select(F.col("f._c0").alias("ip"))
 
 
-def cdn_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_unique_ips(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Distinct client values over the whole log (one row)."""
-    return distinct_count(clients(access_lines(spark, data_dir)), "ip", "count")
+    return distinct_count(clients(access_lines(spark, data_dir, log_path)), "ip", "count")
 
 
 def video_requests(df: DataFrame) -> DataFrame:
@@ -70,13 +66,13 @@ def video_requests(df: DataFrame) -> DataFrame:
     )
 
 
-def video_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_unique_ips(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Distinct clients per video request line.
 
     Deduplicating (video, ip) first makes the hot video's work a set of
     partial distinct rows rather than one large group.
     """
-    pairs = video_requests(access_lines(spark, data_dir)).distinct()
+    pairs = video_requests(access_lines(spark, data_dir, log_path)).distinct()
     return pairs.groupBy("video").agg(F.count("ip").alias("count"))
 
 
@@ -101,8 +97,9 @@ def cdn_status_hourly(spark: SparkSession, data_dir: str, first_year: int = 2000
     return status_hourly(access_lines(spark, data_dir), first_year, last_year)
 
 
-def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
-    return hourly_requests(access_lines(spark, data_dir), first_year, last_year)
+def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030,
+                        log_path: str | None = None) -> DataFrame:
+    return hourly_requests(access_lines(spark, data_dir, log_path), first_year, last_year)
 
 
 def approx_cdn_unique_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

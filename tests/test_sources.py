@@ -80,3 +80,12 @@ def test_jdbc_parallel_read_equals_query(spark, tables):
     folder = tables(people=spark.createDataFrame([(i, f"n{i}", 20 + i) for i in range(1, 40)], "id long, name string, age int"))
     got = databases.jdbc_query_read(spark, folder, partitions=3)
     assert sorted(r.id for r in got.collect()) == list(range(11, 40))
+
+
+def test_cdn_reports_read_raw_log_files_like_the_table(spark, small_dir, tmp_path):
+    from tallyflow.plans import cdn
+
+    logs = str(tmp_path / "logs")
+    spark.read.parquet(f"{small_dir}/access_log.parquet").select("line").write.text(logs)
+    for job in (cdn.cdn_unique_ips, cdn.video_unique_ips, cdn.cdn_hourly_requests):
+        assert rows(job(spark, small_dir, log_path=logs)) == rows(job(spark, small_dir)), job.__name__
