@@ -59,10 +59,16 @@ def edges_from_nested(df: DataFrame, col: str = "edges") -> DataFrame:
 
 
 def counts(g: Graph) -> DataFrame:
-    """One row: number of distinct vertex ids and number of edge rows."""
-    v = build_graph(g.vertices.select("id"), g.edges.select("src", "dst")).vertices.agg(F.count(F.lit(1)).alias("vertices"))
-    e = g.edges.agg(F.count(F.lit(1)).alias("edges"))
-    return v.crossJoin(e)
+    """One row: number of distinct vertex ids and number of edge rows, in one aggregation.
+
+    Every edge contributes its source flagged as an edge row and its target
+    unflagged; vertex rows are unflagged.  The distinct count runs as a
+    two-phase aggregation, so no single task sees all ids.
+    """
+    sides = g.vertices.select("id", F.lit(0).alias("e")).unionByName(
+        g.edges.select(F.col("src").alias("id"), F.lit(1).alias("e"))).unionByName(
+        g.edges.select(F.col("dst").alias("id"), F.lit(0).alias("e")))
+    return sides.agg(F.count_distinct("id").alias("vertices"), F.sum("e").cast("long").alias("edges"))
 
 
 def find_vertices(g: Graph, predicate: Column) -> DataFrame:

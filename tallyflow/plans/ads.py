@@ -50,7 +50,8 @@ def top_ads_by_province_hour(spark: SparkSession, data_dir: str, n: int = 3, lin
     lines = lines if lines is not None else read_lines(spark, f"{data_dir}/ad_clicks.parquet", fmt="parquet", column="line")
     clicks = click_fields(lines, "value")
     ms = decimal_long("time")
-    clicks = clicks.where(ms.isNotNull()).withColumn("hour", F.hour(F.timestamp_millis(ms)).cast("int"))
+    # Hour of day in UTC straight from the epoch milliseconds, independent of the session time zone.
+    clicks = clicks.where(ms.isNotNull()).withColumn("hour", F.pmod(F.floor(ms / 3600000), F.lit(24)).cast("int"))
     return top_ads(clicks, ["hour", "province"], n).select("hour", "province", "top_ads")
 
 

@@ -58,11 +58,12 @@ def test_per_batch_counts_add_up_to_totals(spark, tmp_path):
     folder = str(tmp_path / "log")
     add_file(spark, folder, WORDS_1, "f1")
     add_file(spark, folder, WORDS_2, "f2")
+    add_file(spark, folder, [("word_lines", 2, 0, 30, "Z z")], "f3")
     stream = streams.decode(streams.read_topic(spark, ["word_lines"], log_source(folder), max_per_trigger=1)).select("value")
     out = streams.stream_word_count_per_batch(spark, "unused", base=str(tmp_path / "job"), lines=stream)
-    assert out.select("batch_id").distinct().count() == 2
+    assert out.select("batch_id").distinct().count() == 3
     totals = {r.word: r.total for r in out.groupBy("word").agg(F.sum("count").alias("total")).collect()}
-    assert totals == {"a": 3, "b": 1, "A": 1, "b\u00a0c": 1}
+    assert totals == {"a": 3, "b": 1, "A": 1, "b\u00a0c": 1, "Z": 1, "z": 1}
 
 
 def test_late_message_still_counts_in_its_window(spark, tmp_path):
