@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.text import as_column
 
 # Row estimate under which a join side is broadcast after its size has been counted.
 BROADCAST_MAX_ROWS = 2_000_000

@@ -1,7 +1,7 @@
 """Small hand-built inputs with answers worked out by hand."""
 
 import pytest
-from pyspark.sql import Row
+
 from pyspark.sql import functions as F
 
 from tallyflow.operators import graph as G
