@@ -110,27 +110,48 @@ def bucket_table(df: DataFrame, name: str, key: str, buckets: int, path: str | N
 
 
 def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,
-               bin_width: int | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               bin_width: int | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+               max_bins: int = 1024) -> DataFrame:
     """Pairs of point and range rows with ``lo <= value <= hi``, as an equi-join on value bins.
 
-    Each range is exploded into the bins of width ``bin_width`` it covers and
-    each point falls in exactly one bin, so every matching pair appears once
-    and overlapping ranges each give a row.  Without ``bin_width`` the mean
-    range width is used, which keeps the exploded side near its own size.
-    The exploded ranges are broadcast only when their counted size allows.
+    Each range is exploded into the bins it covers and each point falls in
+    one bin per level, so every matching pair appears exactly once and
+    overlapping ranges each give a row.  Without ``bin_width`` the mean range
+    width is used.  A range that would cover more than ``max_bins`` bins
+    uses a coarser level (``max_bins`` times wider, as often as needed), so
+    one very wide range cannot explode the table; points carry one bin per
+    level in use, which is a single bin when every range is narrow.  The
+    exploded ranges are broadcast only when their counted size allows.
     """
     ranges = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
+    stats = ranges.agg(F.avg(F.col(hi) - F.col(lo) + 1).alias("w"), F.max(F.col(hi) - F.col(lo) + 1).alias("m")).first()
     if bin_width is None:
-        stats = ranges.agg(F.avg(F.col(hi) - F.col(lo) + 1).alias("w")).first()
         bin_width = max(1, int(stats["w"] or 1))
-    w = F.lit(int(bin_width))
-    exploded = ranges.withColumn(
-        "_bin", F.explode(F.sequence(F.floor(F.col(lo) / w).cast("long"), F.floor(F.col(hi) / w).cast("long")))
-    )
+    widest = int(stats["m"] or 1)
+    widths = [int(bin_width)]
+    while widest // widths[-1] + 1 > max_bins:
+        widths.append(widths[-1] * max_bins)
+
+    def bin_of(c: Column, width: int) -> Column:
+        return F.floor(c / F.lit(width)).cast("long")
+
+    level = F.lit(len(widths) - 1)
+    for i in reversed(range(len(widths) - 1)):
+        fits = bin_of(F.col(hi), widths[i]) - bin_of(F.col(lo), widths[i]) < max_bins
+        level = F.when(fits, F.lit(i)).otherwise(level)
+    width_of = F.element_at(F.array(*[F.lit(w) for w in widths]), level + 1)
+    leveled = ranges.withColumn("_lvl", level.cast("int")).withColumn("_w", width_of)
+    exploded = leveled.withColumn(
+        "_bin", F.explode(F.sequence(F.floor(F.col(lo) / F.col("_w")).cast("long"), F.floor(F.col(hi) / F.col("_w")).cast("long")))
+    ).drop("_w")
     exploded = broadcast_if_small(exploded, broadcast_max_rows)
-    binned = points.withColumn("_bin", F.floor(F.col(value) / w).cast("long"))
-    joined = binned.join(exploded, on="_bin", how="inner").where(F.col(value).between(F.col(lo), F.col(hi)))
-    return joined.drop("_bin")
+    if len(widths) == 1:
+        binned = points.withColumn("_lvl", F.lit(0)).withColumn("_bin", bin_of(F.col(value), widths[0]))
+    else:
+        per_level = F.array(*[F.struct(F.lit(i).alias("_lvl"), bin_of(F.col(value), w).alias("_bin")) for i, w in enumerate(widths)])
+        binned = points.withColumn("_pb", F.explode(per_level)).select("*", "_pb._lvl", "_pb._bin").drop("_pb")
+    joined = binned.join(exploded, on=["_lvl", "_bin"], how="inner").where(F.col(value).between(F.col(lo), F.col(hi)))
+    return joined.drop("_lvl", "_bin")
 
 
 # --- aggregates ------------------------------------------------------------------------

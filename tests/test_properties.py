@@ -113,3 +113,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r[:2]) + (tuple(r[2]),) for r in shared_groups(df.repartition(1), "g", "m", block_size=4).collect())
     b = sorted(tuple(r[:2]) + (tuple(r[2]),) for r in shared_groups(df.repartition(7), "g", "m", block_size=4).collect())
     assert a == b
+
+
+@SETTINGS
+@given(ranges=st.lists(st.tuples(st.integers(0, 5000), st.integers(0, 5000)), min_size=1, max_size=15),
+       points=st.lists(st.integers(0, 11000), min_size=1, max_size=40))
+def test_range_join_with_coarse_levels_equals_naive(spark, ranges, points):
+    r = spark.createDataFrame([(i, lo, lo + w) for i, (lo, w) in enumerate(ranges)], "rid long, lo long, hi long")
+    p = spark.createDataFrame(list(enumerate(points)), "pid long, v long")
+    got = sorted((x.pid, x.rid) for x in range_join(p, r, "v", "lo", "hi", bin_width=3, max_bins=4).collect())
+    want = sorted((i, j) for i, v in enumerate(points) for j, (lo, w) in enumerate(ranges) if lo <= v <= lo + w)
+    assert got == want
