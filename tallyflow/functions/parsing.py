@@ -22,6 +22,23 @@ def decimal_long(col: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_INTEGER), c.try_cast("long"))
 
 
+def utc_timestamp(text: str | Column, pattern: str) -> Column:
+    """Wall-clock text read as a UTC instant, whatever the session time zone; NULL if unreadable."""
+    return F.try_to_timestamp(F.concat(as_column(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(ts)) / 86400).cast("int"))
+
+
+def utc_hour_text(ts: str | Column) -> Column:
+    """'yyyy-MM-dd HH' of an instant in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(as_column(ts))
+    hour = F.pmod(F.floor(secs / 3600), F.lit(24)).cast("string")
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), F.lpad(hour, 2, "0"))
+
+
 def whitespace_fields(line: str | Column) -> Column:
     """Fields of a line trimmed of spaces and tabs and split on runs of them."""
     trimmed = F.regexp_replace(as_column(line), r"\A[ \t]+|[ \t]+\z", "")
@@ -61,7 +78,7 @@ def cdn_time(field: str | Column) -> Column:
     """Wall-clock time of ``[dd/MMM/yyyy:HH:mm:ss``; NULL when missing, malformed or impossible."""
     text = F.regexp_replace(as_column(field), r"\A\[", "")
     shaped = text.rlike(r"\A[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    return F.when(shaped, F.try_to_timestamp(text, F.lit(CDN_TIME_FORMAT)))
+    return F.when(shaped, utc_timestamp(text, CDN_TIME_FORMAT))
 
 
 # --- HTTP request log ---------------------------------------------------------------
@@ -73,7 +90,7 @@ def http_time(col: str | Column) -> Column:
     """Timestamp of 'yyyy-MM-dd HH:mm:ss.SSS' text, NULL unless it names a real instant."""
     c = as_column(col)
     shaped = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z")
-    return F.when(shaped, F.try_to_timestamp(c, F.lit(HTTP_TIME_FORMAT)))
+    return F.when(shaped, utc_timestamp(c, HTTP_TIME_FORMAT))
 
 
 # --- Ad request log -----------------------------------------------------------------
@@ -100,7 +117,7 @@ def ad_request_time(day: str | Column, time: str | Column) -> Column:
     """Timestamp from 'yyyy-MM-dd' and 'HH:mm:ss,SSS', NULL if either is missing or malformed."""
     d, t = as_column(day), as_column(time)
     shaped = d.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & t.rlike(r"\A[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\z")
-    return F.when(shaped, F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyy-MM-dd HH:mm:ss,SSS")))
+    return F.when(shaped, utc_timestamp(F.concat_ws(" ", d, t), "yyyy-MM-dd HH:mm:ss,SSS"))
 
 
 # --- Message values -----------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.parsing import DIGITS, cdn_fields, cdn_time
+from tallyflow.functions.parsing import DIGITS, cdn_fields, cdn_time, utc_date, utc_hour_text
 from tallyflow.operators.relational import distinct_count
 from tallyflow.plans.common import load
 
@@ -80,15 +80,15 @@ def hourly_requests(df: DataFrame, first_year: int = 2000, last_year: int = 2030
     """(time 'yyyy-MM-dd HH', count) over lines with a readable time within the year range."""
     ts = cdn_time(F.col("f._c3"))
     s = split_lines(df, "line").select(ts.alias("ts")).where(F.col("ts").isNotNull())
-    s = s.where(F.year("ts").between(first_year, last_year))
-    return s.groupBy(F.date_format("ts", "yyyy-MM-dd HH").alias("time")).agg(F.count(F.lit(1)).alias("count"))
+    s = s.where(F.year(utc_date("ts")).between(first_year, last_year))
+    return s.groupBy(utc_hour_text("ts").alias("time")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def status_hourly(df: DataFrame, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
     """(time, status, count): requests per calendar hour and HTTP status code."""
     s = split_lines(df, "line").select(cdn_time(F.col("f._c3")).alias("ts"), F.col("f._c6").alias("st"))
-    s = s.where(F.col("ts").isNotNull() & F.year("ts").between(first_year, last_year) & F.col("st").rlike(DIGITS))
-    return s.groupBy(F.date_format("ts", "yyyy-MM-dd HH").alias("time"), F.col("st").try_cast("int").alias("status")).agg(
+    s = s.where(F.col("ts").isNotNull() & F.year(utc_date("ts")).between(first_year, last_year) & F.col("st").rlike(DIGITS))
+    return s.groupBy(utc_hour_text("ts").alias("time"), F.col("st").try_cast("int").alias("status")).agg(
         F.count(F.lit(1)).alias("count"))
 
 

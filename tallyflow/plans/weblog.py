@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.net import ipv4_number
-from tallyflow.functions.parsing import http_time
+from tallyflow.functions.parsing import http_time, utc_hour_text
 from tallyflow.operators.relational import range_join, top_n_per_group
 from tallyflow.plans.common import load, output_dir, write_with_quarantine
 
@@ -73,7 +73,7 @@ def city_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """(city, hour, count) for valid requests, hour as 'yyyy-MM-dd HH'."""
     log = load(spark, data_dir, "web_requests")
     ts = http_time("timestamp")
-    per_ip = log.select(ipv4_number("ip").alias("ip_num"), F.date_format(ts, "yyyy-MM-dd HH").alias("hour")).groupBy(
+    per_ip = log.select(ipv4_number("ip").alias("ip_num"), utc_hour_text(ts).alias("hour")).groupBy(
         "ip_num", "hour").agg(F.count(F.lit(1)).alias("n"))
     per_ip = per_ip.where(F.col("hour").isNotNull())
     joined = range_join(per_ip, city_ranges(load(spark, data_dir, "ip_ranges")), "ip_num", "range1", "range2")

@@ -196,3 +196,17 @@ def test_friend_lists_parse_quarantines_bad_lines(spark, tables, tmp_path):
     assert got == {1: [2, 3, 4], 7: [], 8: [9, 10]}
     bad = sorted(r.line for r in spark.read.parquet(out).where("status = 'quarantined'").select("r.line").collect())
     assert bad == sorted(["x, 5", "no comma here", ""])
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from tallyflow.plans import cdn, weblog
+
+    jobs = (cdn.cdn_hourly_requests, weblog.city_hourly_requests, ads.top_ads_by_province_hour, ads.ad_requests_parse)
+    utc = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        other = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc[:3] == other[:3]
+    assert [[(r[0], r[2], r[3]) for r in rows] for rows in utc[3:]] == [[(r[0], r[2], r[3]) for r in rows] for rows in other[3:]]
