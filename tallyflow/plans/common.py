@@ -20,13 +20,14 @@ def write_with_quarantine(df: DataFrame, ok: Column, accepted_cols: list[Column]
     """Write accepted rows as a typed table and rejected rows as a quarantine table, in one pass.
 
     Both land in one Parquet dataset partitioned by ``status``; each output is
-    one partition folder, read back with its own columns.
+    one partition folder, read back with its own columns.  A row stores only
+    the struct of its own output.
     """
     spark = df.sparkSession
     tagged = df.select(
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-        F.struct(*accepted_cols).alias("a"),
-        F.struct(*rejected_cols).alias("r"),
+        F.when(ok, F.struct(*accepted_cols)).alias("a"),
+        F.when(~ok, F.struct(*rejected_cols)).alias("r"),
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     stored = spark.read.parquet(out_dir)

@@ -394,11 +394,7 @@ def running_totals_text_export(spark: SparkSession, data_dir: str, prefix: str |
     run = Run(spark, "running_totals_text", base)
     prefix = prefix or f"{run.base}/totals"
     written: list[int] = []
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.mode("overwrite").text(
-            f"{prefix}-{batch_id}")
-        written.append(batch_id)
+    process = sinks.text_folder_writer(prefix, F.concat_ws("\t", "word", F.col("count").cast("string")), written=written)
 
     totals = _words(spark, data_dir, source).select(F.explode(tokens("value")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))

@@ -210,3 +210,35 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc[:3] == other[:3]
     assert [[(r[0], r[2], r[3]) for r in rows] for rows in utc[3:]] == [[(r[0], r[2], r[3]) for r in rows] for rows in other[3:]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_laws(spark, data_root, folder, tmp_path):
+    import os
+
+    from tallyflow.plans import weblog
+
+    data_dir = os.path.join(data_root, folder)
+    out = str(tmp_path / "http")
+    good = weblog.http_log_validate(spark, data_dir, out).count()
+    bad = spark.read.parquet(out).where("status = 'quarantined'").select("r.*")
+    total = spark.read.parquet(f"{data_dir}/web_requests.parquet").count()
+    assert good + bad.count() == total
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"bad_timestamp", "bad_ip"}
+    out2 = str(tmp_path / "clicks")
+    accepted = ads.ad_clicks_parse(spark, data_dir, out2).count()
+    rejected = spark.read.parquet(out2).where("status = 'quarantined'").count()
+    assert accepted + rejected == spark.read.parquet(f"{data_dir}/ad_clicks.parquet").count()
+
+
+def test_bad_timestamp_is_reported_before_bad_ip(spark, tables, tmp_path):
+    from tallyflow.plans import weblog
+
+    # Made-up request rows: one fine, one with both problems, one with a bad address only.
+    rows = [("2024-03-01 00:00:00.000", "1.2.3.4", "d", "/", None, "-"), ("-", "unknown", "d", "/", "a", None),
+            ("2024-03-01 00:00:00.000", "256.1.1.1", None, None, None, None)]
+    folder = tables(web_requests=spark.createDataFrame(rows, "timestamp string, ip string, domain string, url string, agent string, file string"))
+    out = str(tmp_path / "v")
+    assert [r.ip_num for r in weblog.http_log_validate(spark, folder, out).collect()] == [16909060]
+    reasons = sorted(r.reason for r in spark.read.parquet(out).where("status = 'quarantined'").select("r.reason").collect())
+    assert reasons == ["bad_ip", "bad_timestamp"]
