@@ -70,20 +70,29 @@ def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: s
     log = reader.parquet(source["path"]).where(F.col("topic") == topic)
     done = 0
     batch_id = len(versions(spark, store))
+    stored_rows = {int(r["partition"]): int(r["next_offset"])
+                   for r in stored.where((F.col("group") == group) & (F.col("topic") == topic)).collect()}
+    earliest = {int(r["partition"]): int(r["first"])
+                for r in log.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
     while max_batches is None or done < max_batches:
-        starts = stored.where((F.col("group") == group) & (F.col("topic") == topic)).select("partition", "next_offset")
-        pending = log.join(F.broadcast(starts), "partition", "left").where(
-            F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-        firsts = pending.groupBy("partition").agg(F.min("offset").alias("_first"))
-        batch = pending.join(F.broadcast(firsts), "partition").where(F.col("offset") < F.col("_first") + max_offsets).select(
-            *TOPIC_SCHEMA.fieldNames())
-        batch = batch.checkpoint(eager=True)
+        starts = {p: stored_rows.get(p, first) for p, first in earliest.items()}
+        # One range predicate per partition (their number is small), so the scan can skip row groups.
+        cond = None
+        for p, start in starts.items():
+            c = (F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < start + max_offsets)
+            cond = c if cond is None else cond | c
+        if cond is None:
+            break
+        batch = log.where(cond).checkpoint(eager=True)
         if batch.limit(1).count() == 0:
             break
         process(batch, batch_id)
         nexts = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
             F.lit(group).alias("group"), F.lit(topic).alias("topic"), F.col("partition").cast("int"), "next_offset")
         stored = commit_offsets(spark, store, stored, nexts)
+        stored_rows.update({int(r["partition"]): int(r["next_offset"]) for r in nexts.collect()})
+        for p, start in starts.items():
+            stored_rows.setdefault(p, start)
         done += 1
         batch_id += 1
     return stored
