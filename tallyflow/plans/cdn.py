@@ -147,3 +147,11 @@ t AS (SELECT try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S')
 SELECT strftime(ts, '%Y-%m-%d %H') AS time, TRY_CAST(st AS INTEGER) AS status, count(*) AS count FROM t
 WHERE ts IS NOT NULL AND year(ts) BETWEEN 2000 AND 2030 AND regexp_full_match(st, '[0-9]+') GROUP BY 1, 2
 """
+
+CDN_LOG_PARSE_SQL = _CDN_FIELDS_SQL + """
+SELECT file, line_no, CASE WHEN line <> '' THEN f[1] END AS ip,
+       CASE WHEN regexp_full_match(regexp_replace(f[4], '^\\[', ''), '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S') END AS ts,
+       f[6] AS request, CASE WHEN regexp_full_match(f[7], '[0-9]+') THEN TRY_CAST(f[7] AS INTEGER) END AS status
+FROM s
+"""
