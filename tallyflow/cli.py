@@ -63,6 +63,7 @@ JOBS = {
 
 
 def parse_value(text: str):
+    """A parameter's text as an int, a float or unchanged."""
     for kind in (int, float):
         try:
             return kind(text)
@@ -72,6 +73,7 @@ def parse_value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="tallyflow", description="Run one tallyflow job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder holding the input tables")

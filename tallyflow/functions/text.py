@@ -18,6 +18,7 @@ STOP_WORDS = ("in", "on", "to", "a", "an", "the", "are", "were", "is", "was", "s
 
 
 def as_column(col: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(col) if isinstance(col, str) else col
 
 

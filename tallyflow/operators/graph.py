@@ -72,19 +72,23 @@ def counts(g: Graph) -> DataFrame:
 
 
 def find_vertices(g: Graph, predicate: Column) -> DataFrame:
+    """Vertices satisfying a predicate."""
     return g.vertices.where(predicate)
 
 
 def find_edges(g: Graph, predicate: Column, order: list[Column] | None = None) -> DataFrame:
+    """Edges satisfying a predicate, optionally ordered."""
     out = g.edges.where(predicate)
     return out.orderBy(*order) if order else out
 
 
 def map_vertices(g: Graph, **exprs: Column) -> Graph:
+    """The graph with vertex columns replaced or added."""
     return Graph(g.vertices.withColumns(exprs), g.edges)
 
 
 def map_edges(g: Graph, **exprs: Column) -> Graph:
+    """The graph with edge columns replaced or added."""
     return Graph(g.vertices, g.edges.withColumns(exprs))
 
 
@@ -144,6 +148,7 @@ def with_degrees(g: Graph) -> DataFrame:
 
 
 def balanced_vertices(g: Graph) -> DataFrame:
+    """Vertices whose in-degree equals their out-degree."""
     d = with_degrees(g)
     return d.where(F.col("in_degree") == F.col("out_degree"))
 

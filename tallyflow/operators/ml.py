@@ -39,6 +39,7 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def with_distance(df: DataFrame, features: Sequence[str], point: Sequence[float], name: str = "distance") -> DataFrame:
+    """Complete rows with their distance to ``point``."""
     return complete_rows(df, features).withColumn(name, euclidean(features, point))
 
 

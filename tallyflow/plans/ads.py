@@ -85,6 +85,7 @@ def parse_ad_requests(df: DataFrame) -> DataFrame:
 
 
 def ad_requests_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ad requests: level, time, resource and ad id."""
     return parse_ad_requests(load(spark, data_dir, "ad_requests"))
 
 

@@ -45,6 +45,7 @@ def parse_cdn_log(df: DataFrame) -> DataFrame:
 
 
 def cdn_log_parse(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """(file, line_no, ip, ts, request, status) for every log line."""
     return parse_cdn_log(access_lines(spark, data_dir, log_path))
 
 
@@ -99,6 +100,7 @@ def cdn_status_hourly(spark: SparkSession, data_dir: str, first_year: int = 2000
 
 def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030,
                         log_path: str | None = None) -> DataFrame:
+    """Requests per calendar hour ('yyyy-MM-dd HH'), years outside the range dropped."""
     return hourly_requests(access_lines(spark, data_dir, log_path), first_year, last_year)
 
 

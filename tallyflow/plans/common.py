@@ -12,6 +12,7 @@ QUARANTINED = "quarantined"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored table ``name`` of a data folder."""
     return read_table(spark, data_dir, name)
 
 
@@ -37,4 +38,5 @@ def write_with_quarantine(df: DataFrame, ok: Column, accepted_cols: list[Column]
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """``out_dir``, or a fresh folder for this run."""
     return out_dir or work_dir(spark, purpose)

@@ -36,19 +36,23 @@ def read_flower_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def flowers(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The flower table, or header CSV files at ``csv_path``."""
     return read_flower_csv(spark, csv_path) if csv_path else load(spark, data_dir, "flowers")
 
 
 def flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean measurement vector and size of each labelled species."""
     df = ml.complete_rows(load(spark, data_dir, "flowers"), FEATURES).where(F.col("Species").isNotNull())
     return centroids(df.withColumnRenamed("Species", "species"), "species", FEATURES)
 
 
 def flower_distances(spark: SparkSession, data_dir: str, point=PROBE_POINT) -> DataFrame:
+    """Every complete flower's distance to ``point``."""
     return ml.with_distance(load(spark, data_dir, "flowers"), FEATURES, point).select("Id", "Species", "distance")
 
 
 def flower_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """A repeatable sample of about ``fraction`` of the flowers, chosen by Id."""
     return sample_by_key(load(spark, data_dir, "flowers"), "Id", fraction)
 
 
@@ -80,6 +84,7 @@ def flower_kmeans(spark: SparkSession, data_dir: str, k: int = 2, tol: float = 0
 
 
 def flower_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Flower rows from header CSV files with the declared schema."""
     return read_flower_csv(spark, csv_path)
 
 

@@ -12,59 +12,72 @@ from tallyflow.sources.files import read_lines
 
 
 def follow_graph(spark: SparkSession, data_dir: str) -> G.Graph:
+    """The follow graph: people as vertices, follows as edges."""
     return G.Graph(load(spark, data_dir, "people"), load(spark, data_dir, "follows"))
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex id with its attributes (NULL for endpoints without a person row)."""
     g = G.build_graph(load(spark, data_dir, "people"), load(spark, data_dir, "follows"))
     return g.vertices.select("id", "name", "age")
 
 
 def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the number of vertices and of edges."""
     return G.counts(follow_graph(spark, data_dir))
 
 
 def graph_vertex_filter(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
+    """People older than ``min_age``."""
     return G.find_vertices(follow_graph(spark, data_dir), F.col("age") > min_age).select("id", "name", "age")
 
 
 def graph_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
+    """Edges whose two endpoints are people older than ``min_age``."""
     return G.subgraph(follow_graph(spark, data_dir), F.col("age") > min_age).edges.select("src", "dst", "weight")
 
 
 def graph_heavy_edges(spark: SparkSession, data_dir: str, min_weight: int = 5) -> DataFrame:
+    """Edges heavier than ``min_weight``, heaviest first."""
     return G.find_edges(follow_graph(spark, data_dir), F.col("weight") > min_weight,
                         [F.col("weight").desc(), F.col("src").asc(), F.col("dst").asc()]).select("src", "dst", "weight")
 
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edge with both endpoints' names and ages."""
     t = G.triplets(follow_graph(spark, data_dir), {"src_name": "name", "src_age": "age"}, {"dst_name": "name", "dst_age": "age"})
     return t.select("src", "src_name", "src_age", "weight", "dst", "dst_name", "dst_age")
 
 
 def graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-, out- and total degree of every id touching an edge."""
     return G.degrees(load(spark, data_dir, "follows"))
 
 
 def graph_max_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id with the largest in-, out- and total degree (ties to the smallest id)."""
     return G.max_degrees(load(spark, data_dir, "follows"))
 
 
 def graph_balanced_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices whose in-degree equals their out-degree, isolated people included."""
     return G.balanced_vertices(follow_graph(spark, data_dir))
 
 
 def graph_vertex_age_shift(spark: SparkSession, data_dir: str, shift: int = 100) -> DataFrame:
+    """Vertices with ``shift`` added to every age."""
     g = G.map_vertices(follow_graph(spark, data_dir), age=(F.col("age") + F.lit(shift)).cast("int"))
     return g.vertices.select("id", "name", "age")
 
 
 def graph_edge_weight_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges with every weight doubled."""
     g = G.map_edges(follow_graph(spark, data_dir), weight=(F.col("weight") * 2).cast("int"))
     return g.edges.select("src", "dst", "weight")
 
 
 def graph_shortest_paths(spark: SparkSession, data_dir: str, source: int = 1) -> DataFrame:
+    """Least total weight from ``source`` to every vertex (NULL if unreachable)."""
     g = follow_graph(spark, data_dir)
     return G.shortest_paths(g.vertices, g.edges, source)
 
@@ -136,17 +149,20 @@ def copartitioned_join(spark: SparkSession, data_dir: str, buckets: int = 8, war
 
 
 def cogroup_people_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id: sorted names of its people rows and sorted targets of its edges."""
     c = cogroup(load(spark, data_dir, "people"), load(spark, data_dir, "follows").withColumnRenamed("src", "id"),
                 "id", "name", "dst", "names", "targets")
     return c.select("id", "names", "targets")
 
 
 def people_without_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who follow nobody."""
     people = load(spark, data_dir, "people")
     return anti_join(people, load(spark, data_dir, "follows").select(F.col("src").alias("id")), "id").select("id", "name", "age")
 
 
 def oldest_people(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` oldest people with their rank (ties by id)."""
     people = load(spark, data_dir, "people").where(F.col("age").isNotNull())
     top = top_k(people, [F.col("age").desc(), F.col("id").asc()], k)
     from pyspark.sql import Window

@@ -128,6 +128,7 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
 
 def topic_offset_ranges(spark: SparkSession, data_dir: str, source=None, base: str | None = None,
                         max_per_trigger: int | None = None) -> DataFrame:
+    """(batch_id, topic, partition, from_offset, until_offset) for every partition read in each micro-batch."""
     run = Run(spark, "topic_offset_ranges", base)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -157,6 +158,7 @@ def write_topic(df: DataFrame, topic: str, sink: Mapping[str, str]) -> None:
 
 
 def read_published(spark: SparkSession, sink: Mapping[str, str], topic: str) -> DataFrame:
+    """Messages stored by :func:`write_topic` in a folder-backed topic."""
     return spark.read.parquet(f"{sink['path']}/topic={topic}")
 
 
@@ -203,6 +205,7 @@ TELEMETRY = T.StructType([T.StructField("partition", T.IntegerType()), T.StructF
 
 
 def telemetry_fields(stream: DataFrame) -> DataFrame:
+    """Partition, offset and the fifteen comma-separated telemetry fields of each message."""
     return stream.select("partition", "offset", *comma_fields(F.col("value").cast("string")))
 
 
@@ -256,6 +259,7 @@ def _numbers(spark: SparkSession, data_dir: str, source=None) -> DataFrame:
 
 
 def number_modulo_histogram(spark: SparkSession, data_dir: str, m: int = 10, source=None, base: str | None = None) -> DataFrame:
+    """(batch_id, remainder, count) of the number stream's values modulo ``m``, per micro-batch."""
     run = Run(spark, "number_modulo_histogram", base)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -440,12 +444,14 @@ def drop_blocked(lines: DataFrame, blocklist: DataFrame, col: str = "line") -> D
 
 
 def click_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored click log read as a stream of files (one ``line`` column)."""
     return read_file_stream(spark, data_dir, "parquet", "line string", max_files_per_trigger,
                             pathGlobFilter="ad_clicks.parquet")
 
 
 def ad_clicks_blocklist_stream(spark: SparkSession, data_dir: str, blocklist=DEFAULT_BLOCKLIST, base: str | None = None,
                                stream: DataFrame | None = None) -> DataFrame:
+    """Click lines kept after dropping users that a static blocklist flags true."""
     run = Run(spark, "blocklist_stream", base)
     bl = spark.createDataFrame(list(blocklist), "user string, flag boolean")
     kept = drop_blocked(stream if stream is not None else click_stream(spark, data_dir), bl)

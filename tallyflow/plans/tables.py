@@ -29,6 +29,7 @@ def salary_range_by_job(spark: SparkSession, data_dir: str, limit: float = -900.
 
 
 def yoy_sales_growth(spark: SparkSession, data_dir: str, base: int = 1999, target: int = 2000) -> DataFrame:
+    """Growth rate of yearly order value from ``base`` to ``target``."""
     return yoy_growth(load(spark, data_dir, "orders"), "o_totalprice", "o_orderdate", base, target)
 
 
@@ -148,6 +149,7 @@ def span_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+    """Stored files of a format as a frame."""
     return read_parquet(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path)
 
 

@@ -34,6 +34,7 @@ def read_pipe_files(spark: SparkSession, path: str, schema: T.StructType, null_v
 
 
 def validate_http_log(log: DataFrame) -> tuple[DataFrame, object, list, list]:
+    """The log, its acceptance test, the typed output columns and the quarantine columns with a reason."""
     ts = http_time("timestamp")
     num = ipv4_number("ip")
     typed = [ts.alias("ts"), "ip", "domain", "url", "agent", "file", num.alias("ip_num")]
@@ -51,6 +52,7 @@ def http_log_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def city_ranges(ranges: DataFrame) -> DataFrame:
+    """Address ranges with a known city."""
     return ranges.where(F.col("city").isNotNull()).select("range1", "range2", "city")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def list_databases(spark: SparkSession) -> list[str]:
+    """Names of the catalog's databases."""
     return [d.name for d in spark.catalog.listDatabases()]
 
 
@@ -28,4 +29,5 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name."""
     return spark.table(name)

@@ -46,10 +46,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files."""
     return spark.read.parquet(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """JSON-lines files, with an optional declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

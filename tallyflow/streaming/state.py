@@ -24,6 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
