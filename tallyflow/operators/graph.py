@@ -28,8 +28,8 @@ class NotConverged(RuntimeError):
 
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
-    """Distinct ids appearing as ``src`` or ``dst``."""
-    return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    """Distinct ids appearing as ``src`` or ``dst`` (one scan of the edges)."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
 def build_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
@@ -37,9 +37,7 @@ def build_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
 
     Parallel and repeated edges stay as they are.
     """
-    ids = vertices.select("id").union(edges.select(F.col("src").alias("id"))).union(
-        edges.select(F.col("dst").alias("id"))
-    ).distinct()
+    ids = vertices.select("id").union(edges.select(F.explode(F.array("src", "dst")).alias("id"))).distinct()
     return Graph(ids.join(vertices, "id", "left"), edges)
 
 
@@ -65,9 +63,8 @@ def counts(g: Graph) -> DataFrame:
     unflagged; vertex rows are unflagged.  The distinct count runs as a
     two-phase aggregation, so no single task sees all ids.
     """
-    sides = g.vertices.select("id", F.lit(0).alias("e")).unionByName(
-        g.edges.select(F.col("src").alias("id"), F.lit(1).alias("e"))).unionByName(
-        g.edges.select(F.col("dst").alias("id"), F.lit(0).alias("e")))
+    ends = F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("e")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("e")))
+    sides = g.vertices.select("id", F.lit(0).alias("e")).unionByName(g.edges.select(F.inline(ends)))
     return sides.agg(F.count_distinct("id").alias("vertices"), F.sum("e").cast("long").alias("edges"))
 
 
@@ -115,9 +112,9 @@ def degrees(edges: DataFrame) -> DataFrame:
     Each edge contributes an 'out' row for its source and an 'in' row for its
     target; a single grouping with partial aggregation counts both.
     """
-    sides = edges.select(F.col("src").alias("id"), F.lit(0).alias("is_in")).union(
-        edges.select(F.col("dst").alias("id"), F.lit(1).alias("is_in"))
-    )
+    ends = F.array(F.struct(F.col("src").alias("id"), F.lit(0).alias("is_in")),
+                   F.struct(F.col("dst").alias("id"), F.lit(1).alias("is_in")))
+    sides = edges.select(F.inline(ends))
     out = sides.groupBy("id").agg(
         F.sum("is_in").cast("long").alias("in_degree"),
         F.sum(1 - F.col("is_in")).cast("long").alias("out_degree"),
@@ -186,9 +183,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
         merged = dist.select("id", "d").join(cand, "id", "full_outer")
         better = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
         dist = _cut(merged.select("id", F.when(better, F.col("nd")).otherwise(F.col("d")).alias("d"), better.alias("changed")))
-    all_ids = vertices.select("id").union(edges.select(F.col("src").alias("id"))).union(
-        edges.select(F.col("dst").alias("id"))
-    ).distinct()
+    all_ids = vertices.select("id").union(endpoint_ids(edges)).distinct()
     return all_ids.join(dist, "id", "left").select("id", F.col("d").alias("distance"))
 
 
@@ -203,15 +198,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     base = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull()
     )
-    vertices = base.select(F.col("u").alias("id")).union(base.select(F.col("v").alias("id"))).distinct()
+    vertices = base.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     e = _cut(base.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct())
 
-    last_n = e.count()
+    def signature(df: DataFrame) -> tuple:
+        r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+        return r["n"], r["h"]
+
+    last = signature(e)
     for _ in range(max_rounds):
         # Large star: every neighbour larger than u links to the smallest of u's closed neighbourhood.
-        both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = e.select(F.inline(F.array(F.struct(F.col("u").alias("u"), F.col("v").alias("v")),
+                                         F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(mins, "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("u"), F.col("m").alias("v")
@@ -219,15 +219,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         # Small star: u and its smaller neighbours link to the smallest of them.
         mins2 = large.groupBy("u").agg(F.min("v").alias("m"))
         joined = large.join(mins2, "u")
-        small = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(
-            joined.select(F.col("u"), F.col("m").alias("v"))
-        ).where(F.col("u") != F.col("v")).select(
+        small = joined.select(F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+                                               F.struct(F.col("u").alias("u"), F.col("m").alias("v"))))
+                              ).where(F.col("u") != F.col("v")).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
         ).distinct()
         small = _cut(small)
-        n = small.count()
-        unchanged = n == last_n and small.subtract(e).limit(1).count() == 0
-        e, last_n = small, n
+        sig = signature(small)
+        # A matching count and hash sum is confirmed exactly before stopping.
+        unchanged = sig == last and small.subtract(e).limit(1).count() == 0
+        e, last = small, sig
         if unchanged:
             break
     else:
