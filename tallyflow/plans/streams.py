@@ -167,14 +167,31 @@ def long_key(col) -> object:
     return F.unhex(F.lpad(F.hex(col.cast("long")), 16, "0"))
 
 
+def publish_lines(df: DataFrame, topic: str, sink: Mapping[str, str], line: str = "line", number: str | None = None,
+                  order: Sequence | None = None) -> DataFrame:
+    """Publish one message per line, keyed by its zero-based line number as an 8-byte long.
+
+    With ``number`` the key is that 1-based column minus one; otherwise lines
+    are numbered in ``order`` by a range-partitioned sort with per-partition
+    offsets, so no single task numbers the whole input.  Returns the messages.
+    """
+    from tallyflow.operators.relational import global_positions
+
+    if number is None:
+        df = global_positions(df, list(order or [F.col(line)]), "_line_number")
+        number = "_line_number"
+    messages = df.select(long_key(F.col(number) - 1).alias("key"), F.col(line).cast("binary").alias("value"))
+    write_topic(messages, topic, sink)
+    return messages
+
+
 def access_log_publish(spark: SparkSession, data_dir: str, topic: str = "cdn_lines", sink: Mapping[str, str] | None = None) -> DataFrame:
     """Publish every distinct CDN log line, keyed by its zero-based line number; returns the messages."""
     from tallyflow.plans.common import load
 
     sink = sink or {"path": work_dir(spark, "published")}
     lines = load(spark, data_dir, "access_log").dropDuplicates(["file", "line_no"])
-    messages = lines.select(long_key(F.col("line_no") - 1).alias("key"), F.col("line").cast("binary").alias("value"))
-    write_topic(messages, topic, sink)
+    messages = publish_lines(lines, topic, sink, "line", "line_no")
     if "path" not in sink:
         return messages.select("key", F.col("value").cast("string").alias("value"))
     return read_published(spark, sink, topic).select("key", F.col("value").cast("string").alias("value"))

@@ -118,3 +118,11 @@ def test_text_folder_stream_reads_old_and_new_files_once(spark, tmp_path):
     (folder / "b.txt").write_text("three\n")
     got = sorted(r.value for r in streams.text_folder_stream(spark, str(folder), base=base).collect())
     assert got == ["one", "three", "two"]
+
+
+def test_publish_lines_numbers_lines_in_order(spark, tmp_path):
+    lines = spark.createDataFrame([(f"line {i:03d}",) for i in range(50)], "line string").repartition(4)
+    sink = {"path": str(tmp_path / "topics")}
+    streams.publish_lines(lines, "t", sink)
+    got = sorted((int.from_bytes(r.key, "big", signed=True), bytes(r.value).decode()) for r in streams.read_published(spark, sink, "t").collect())
+    assert got == [(i, f"line {i:03d}") for i in range(50)]
