@@ -292,12 +292,12 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos")
     from tallyflow.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = df.orderBy(*order).withColumn("_gp_pid", F.spark_partition_id()).withColumn("_gp_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
-    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
-        "_pid", "_mid", "_n", "_first", "_before"
+    per_part = tagged.groupBy("_gp_pid").agg(F.count(F.lit(1)).alias("_gp_n"), F.min("_gp_mid").alias("_gp_first"))
+    w = Window.orderBy("_gp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_gp_before", F.coalesce(F.sum("_gp_n").over(w), F.lit(0)))
+    out = tagged.join(F.broadcast(offsets), "_gp_pid")
+    return out.withColumn(name, (F.col("_gp_before") + F.col("_gp_mid") - F.col("_gp_first") + 1).cast("long")).drop(
+        "_gp_pid", "_gp_mid", "_gp_n", "_gp_first", "_gp_before"
     )
