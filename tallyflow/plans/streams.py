@@ -243,14 +243,9 @@ def telemetry_positions_jdbc(spark: SparkSession, data_dir: str, url: str | None
     """
     run = Run(spark, "telemetry_positions", base)
     url = url or embedded_database_url(run.base)
-    stream = telemetry_fields(_topic(spark, data_dir, source, ["bus_telemetry"]))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("lglat").alias("lg_lat"), F.col("deployNum").alias("deploy_num"),
-                            F.lit(batch_id).cast("long").alias("batch_id"))
-        jdbc.write_jdbc(rows, url, table)
-
-    sinks.run_to_end(stream, run.checkpoint, process)
+    stream = telemetry_fields(_topic(spark, data_dir, source, ["bus_telemetry"])).select(
+        F.col("lglat").alias("lg_lat"), F.col("deployNum").alias("deploy_num"))
+    sinks.run_to_end(stream, run.checkpoint, sinks.jdbc_batch_writer(url, table))
     return jdbc.read_jdbc(spark, url, query=f'SELECT "lg_lat", "deploy_num", "batch_id" FROM {table}')
 
 

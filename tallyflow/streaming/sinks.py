@@ -60,6 +60,20 @@ def text_folder_writer(prefix: str, line, partitions: int | None = None,
     return write
 
 
+def jdbc_batch_writer(url: str, table: str, with_batch_id: bool = True, **options: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that appends each micro-batch to a database table.
+
+    Delivery is at least once: a batch replayed after a failure is appended
+    again, and the ``batch_id`` column lets readers drop the repeat.
+    """
+    from tallyflow.sources.jdbc import write_jdbc
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.withColumn("batch_id", F.lit(batch_id).cast("long")) if with_batch_id else batch
+        write_jdbc(out, url, table, **options)
+    return write
+
+
 def read_batches(spark: SparkSession, out_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """All batches written by :func:`batch_folder_writer`, with their ``batch_id``."""
     reader = spark.read.format(fmt)

@@ -126,3 +126,25 @@ def test_publish_lines_numbers_lines_in_order(spark, tmp_path):
     streams.publish_lines(lines, "t", sink)
     got = sorted((int.from_bytes(r.key, "big", signed=True), bytes(r.value).decode()) for r in streams.read_published(spark, sink, "t").collect())
     assert got == [(i, f"line {i:03d}") for i in range(50)]
+
+
+def test_window_sum_with_a_watermark_matches_when_nothing_is_late(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    add_file(spark, folder, [("numbers", 0, 0, 5, "1"), ("numbers", 0, 1, 15, "2")], "f1")
+    add_file(spark, folder, [("numbers", 0, 2, 25, "4")], "f2")
+    plain = streams.number_window_sum(spark, "unused", source=log_source(folder), base=str(tmp_path / "a"))
+    marked = streams.number_window_sum(spark, "unused", source=log_source(folder), base=str(tmp_path / "b"), watermark="1 hour")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, marked.collect()))
+    assert sorted(r.total for r in plain.collect()) == [1, 3, 4, 6]
+
+
+def test_telemetry_rows_reach_the_database_with_their_batch(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    # Made-up telemetry messages: one short, one with an extra field.
+    rows = [("bus_telemetry", 0, 0, 1, "D1,S,T,P,1.0_2.0,5,90,100,2024-03-01 00:00:00,1,2,0,1,0,45"),
+            ("bus_telemetry", 0, 1, 2, "D2,S"),
+            ("bus_telemetry", 1, 0, 3, "D3,S,T,P,3_4,5,90,100,t,1,2,0,1,0,45,extra")]
+    add_file(spark, folder, rows, "f1")
+    got = streams.telemetry_positions_jdbc(spark, "unused", source=log_source(folder), base=str(tmp_path / "job"))
+    assert sorted([(r.lg_lat, r.deploy_num) for r in got.collect()], key=repr) == [("1.0_2.0", "D1"), ("3_4", "D3"), (None, "D2")]
+    assert got.select("batch_id").distinct().count() == 1
