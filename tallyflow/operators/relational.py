@@ -252,6 +252,16 @@ def sample_by_key(df: DataFrame, key: str, fraction: float) -> DataFrame:
     return df.where(h < F.lit(float(fraction)))
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int = 0, key: str | None = None) -> DataFrame:
+    """A sample without replacement: by a seeded random draw, or by hashing ``key`` when given.
+
+    The keyed form is repeatable across engines and keeps equal keys together.
+    """
+    if key is not None:
+        return sample_by_key(df, key, fraction)
+    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+
+
 def union(a: DataFrame, b: DataFrame, distinct: bool = True) -> DataFrame:
     """Positional union; ``distinct`` removes duplicates."""
     out = a.union(b)

@@ -242,3 +242,13 @@ def test_bad_timestamp_is_reported_before_bad_ip(spark, tables, tmp_path):
     assert [r.ip_num for r in weblog.http_log_validate(spark, folder, out).collect()] == [16909060]
     reasons = sorted(r.reason for r in spark.read.parquet(out).where("status = 'quarantined'").select("r.reason").collect())
     assert reasons == ["bad_ip", "bad_timestamp"]
+
+
+def test_sample_rows(spark):
+    from tallyflow.operators.relational import sample_rows
+
+    df = spark.range(2000).withColumnRenamed("id", "Id")
+    a = sorted(r.Id for r in sample_rows(df, 0.1, key="Id").collect())
+    assert a == sorted(r.Id for r in sample_rows(df.repartition(5), 0.1, key="Id").collect())
+    assert 100 < len(a) < 300
+    assert sample_rows(df, 1.0, seed=3).count() == 2000
