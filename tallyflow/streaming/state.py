@@ -25,7 +25,12 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's file system."""
-    fs, p = _fs(spark, path)
+    try:
+        fs, p = _fs(spark, path)
+    except Exception:
+        import os
+
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
     return bool(fs.exists(p))
 
 
