@@ -44,8 +44,8 @@ def with_distance(df: DataFrame, features: Sequence[str], point: Sequence[float]
 
 
 def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[str], k: int,
-                       id_col: str = "Id", label_col: str = "Species", cell_size: float = 0.5,
-                       max_passes: int = 40) -> DataFrame:
+                       id_col: str = "Id", label_col: str = "Species", cell_size: float | None = None,
+                       max_passes: int = 60) -> DataFrame:
     """(probe_id, train_id, label, distance, nn_rank) for the ``k`` nearest training rows of each probe.
 
     Exact: in a pass with cell size ``s`` a probe is joined to the training
@@ -55,14 +55,26 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
     next pass with a doubled cell size; a pass whose cells cover the data's
     whole extent settles everyone.  Distances equal after rounding to nine
     decimals are ties, broken by the smaller training id.
+
+    Two reductions keep the candidate sets small at any scale.  Training
+    rows at identical coordinates are cut to the ``k`` smallest ids there,
+    since no other can ever be chosen (this is a per-group limit applied
+    before the shuffle, so a coordinate shared by a third of all rows is
+    cheap).  Without ``cell_size`` the first cell size is set so that a cell
+    holds a few times ``k`` rows on average, shrinking as the data grows.
     """
     d = len(features)
     tr = complete_rows(train, features).select(F.col(id_col).alias("train_id"), F.col(label_col).alias("label"),
                                                *[F.col(f).alias(f"t{i}") for i, f in enumerate(features)])
+    same_point = Window.partitionBy(*[f"t{i}" for i in range(d)]).orderBy("train_id")
+    tr = tr.withColumn("_r", F.row_number().over(same_point)).where(F.col("_r") <= k).drop("_r")
     pr = complete_rows(probes, features).select(F.col(id_col).alias("probe_id"),
                                                 *[F.col(f).alias(f"p{i}") for i, f in enumerate(features)]).distinct()
-    extent = tr.agg(*[F.max(f"t{i}") - F.min(f"t{i}") for i in range(d)]).first()
-    widest = max([float(x or 0.0) for x in extent] + [0.0])
+    extent = tr.agg(F.count(F.lit(1)).alias("n"), *[(F.max(f"t{i}") - F.min(f"t{i}")).alias(f"e{i}") for i in range(d)]).first()
+    widest = max([float(extent[f"e{i}"] or 0.0) for i in range(d)] + [0.0])
+    if cell_size is None:
+        n = max(int(extent["n"] or 0), 1)
+        cell_size = max(widest * min(1.0, (4.0 * k / n)) ** (1.0 / d), 1e-9) if widest > 0 else 1.0
     ensure_checkpoint_dir(train.sparkSession)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offsets_col = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
@@ -99,7 +111,7 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
 
 
 def knn_classify(train: DataFrame, probes: DataFrame, features: Sequence[str], k: int = 1,
-                 id_col: str = "Id", label_col: str = "Species", cell_size: float = 0.5) -> DataFrame:
+                 id_col: str = "Id", label_col: str = "Species", cell_size: float | None = None) -> DataFrame:
     """(probe_id, label, distance) for k = 1, or (probe_id, label, votes) by majority of ``k``.
 
     Vote ties go to the smallest label by code point.
