@@ -124,3 +124,25 @@ def test_range_join_with_coarse_levels_equals_naive(spark, ranges, points):
     got = sorted((x.pid, x.rid) for x in range_join(p, r, "v", "lo", "hi", bin_width=3, max_bins=4).collect())
     want = sorted((i, j) for i, v in enumerate(points) for j, (lo, w) in enumerate(ranges) if lo <= v <= lo + w)
     assert got == want
+
+
+coords = st.tuples(st.integers(0, 6), st.integers(0, 6))
+
+
+@SETTINGS
+@given(train=st.lists(st.tuples(coords, st.sampled_from(["x", "y", "z"])), min_size=1, max_size=40),
+       probes=st.lists(coords, min_size=1, max_size=8), k=st.sampled_from([1, 3, 5]))
+def test_nearest_neighbours_equal_brute_force(spark, train, probes, k):
+    from tallyflow.operators.ml import nearest_neighbours
+
+    t = spark.createDataFrame([(i, float(a), float(b), lab) for i, ((a, b), lab) in enumerate(train)],
+                              "Id long, a double, b double, Species string")
+    p = spark.createDataFrame([(1000 + j, float(a), float(b), None) for j, (a, b) in enumerate(probes)],
+                              "Id long, a double, b double, Species string")
+    got = {(r.probe_id, r.nn_rank): r.train_id for r in nearest_neighbours(t, p, ["a", "b"], k, cell_size=0.5).collect()}
+    want = {}
+    for j, (pa, pb) in enumerate(probes):
+        order = sorted(range(len(train)), key=lambda i: (round(((train[i][0][0] - pa) ** 2 + (train[i][0][1] - pb) ** 2) ** 0.5, 9), i))
+        for rank, i in enumerate(order[:k], start=1):
+            want[(1000 + j, rank)] = i
+    assert got == want
