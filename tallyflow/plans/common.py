@@ -25,6 +25,7 @@ def write_with_quarantine(df: DataFrame, ok: Column, accepted_cols: list[Column]
     the struct of its own output.
     """
     spark = df.sparkSession
+    ok = F.coalesce(ok, F.lit(False))
     tagged = df.select(
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
         F.when(ok, F.struct(*accepted_cols)).alias("a"),
