@@ -122,6 +122,7 @@ def ad_request_time(day: str | Column, time: str | Column) -> Column:
 
 # --- Message values -----------------------------------------------------------------
 
+# Field names of a comma-separated vehicle telemetry message, in message order.
 TELEMETRY_FIELDS = (
     "deployNum", "simNum", "transpotNum", "plateNum", "lglat", "speed", "direction", "mileage",
     "timeStr", "oilRemain", "weight", "acc", "locate", "oilWay", "electric",
@@ -134,6 +135,7 @@ def comma_fields(value: str | Column, names=TELEMETRY_FIELDS) -> list[Column]:
     return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
 
 
+# The marker wrapped around every field of a marker-log message.
 MARKER = "<<<!>>>"
 
 
