@@ -70,7 +70,11 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
     tr = tr.withColumn("_r", F.row_number().over(same_point)).where(F.col("_r") <= k).drop("_r")
     pr = complete_rows(probes, features).select(F.col(id_col).alias("probe_id"),
                                                 *[F.col(f).alias(f"p{i}") for i, f in enumerate(features)]).distinct()
-    extent = tr.agg(F.count(F.lit(1)).alias("n"), *[(F.max(f"t{i}") - F.min(f"t{i}")).alias(f"e{i}") for i in range(d)]).first()
+    # Once a cell is as wide as the joint extent of training rows and probes,
+    # every training row lies in a neighbouring cell of every probe.
+    both = tr.select(F.lit(1).alias("is_train"), *[F.col(f"t{i}").alias(f"x{i}") for i in range(d)]).unionByName(
+        pr.select(F.lit(0).alias("is_train"), *[F.col(f"p{i}").alias(f"x{i}") for i in range(d)]))
+    extent = both.agg(F.sum("is_train").alias("n"), *[(F.max(f"x{i}") - F.min(f"x{i}")).alias(f"e{i}") for i in range(d)]).first()
     widest = max([float(extent[f"e{i}"] or 0.0) for i in range(d)] + [0.0])
     if cell_size is None:
         n = max(int(extent["n"] or 0), 1)
