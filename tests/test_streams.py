@@ -148,3 +148,24 @@ def test_telemetry_rows_reach_the_database_with_their_batch(spark, tmp_path):
     got = streams.telemetry_positions_jdbc(spark, "unused", source=log_source(folder), base=str(tmp_path / "job"))
     assert sorted([(r.lg_lat, r.deploy_num) for r in got.collect()], key=repr) == [("1.0_2.0", "D1"), ("3_4", "D3"), (None, "D2")]
     assert got.select("batch_id").distinct().count() == 1
+
+
+def test_reformat_resumes_without_repeating_or_losing_messages(spark, tmp_path):
+    folder, base = str(tmp_path / "log"), str(tmp_path / "job")
+    m = "<<<!>>>"
+    add_file(spark, folder, [("marked_log", 0, 0, 1, f"{m}a{m},{m}b{m},,"), ("marked_log", 0, 1, 2, f",{m}{m},c")], "f1")
+    streams.marked_log_reformat(spark, "unused", source=log_source(folder), base=base)
+    add_file(spark, folder, [("marked_log", 1, 0, 3, f"{m}x{m}"), ("numbers", 0, 0, 4, "5")], "f2")
+    got = sorted(r.value for r in streams.marked_log_reformat(spark, "unused", source=log_source(folder), base=base).collect())
+    assert got == ["a|b", "x", "||c"]
+
+
+def test_batch_counts_and_offset_ranges_cover_every_message(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    for i in range(3):
+        add_file(spark, folder, [("numbers", p, i * 10 + o, o, str(o)) for p in range(2) for o in range(4)], f"f{i}")
+    counts = streams.topic_batch_counts(spark, "unused", source=log_source(folder), base=str(tmp_path / "c"), max_per_trigger=1)
+    assert counts.count() == 3 and sum(r["count"] for r in counts.collect()) == 24
+    ranges = streams.topic_offset_ranges(spark, "unused", source=log_source(folder), base=str(tmp_path / "r"), max_per_trigger=1)
+    spans = sorted((r.partition, r.from_offset, r.until_offset) for r in ranges.collect())
+    assert spans == [(p, i * 10, i * 10 + 4) for p in range(2) for i in range(3)]
