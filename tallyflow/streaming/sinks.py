@@ -34,11 +34,18 @@ def run_to_end(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame,
         raise RuntimeError(str(q.exception()))
 
 
-def batch_folder_writer(out_dir: str, fmt: str = "parquet", with_batch_id: bool = False) -> Callable[[DataFrame, int], None]:
-    """A batch writer that stores batch ``n`` in ``out_dir/batch_id=n``, replacing it on replay."""
+def batch_folder_writer(out_dir: str, fmt: str = "parquet", with_batch_id: bool = False,
+                        preview_rows: int = 0) -> Callable[[DataFrame, int], None]:
+    """A batch writer that stores batch ``n`` in ``out_dir/batch_id=n``, replacing it on replay.
+
+    ``preview_rows`` also prints the first rows of each stored batch to the console.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long")) if with_batch_id else batch
-        out.write.mode("overwrite").format(fmt).save(f"{out_dir}/batch_id={batch_id}")
+        path = f"{out_dir}/batch_id={batch_id}"
+        out.write.mode("overwrite").format(fmt).save(path)
+        if preview_rows:
+            out.sparkSession.read.format(fmt).load(path).show(preview_rows, truncate=False)
     return write
 
 
