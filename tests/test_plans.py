@@ -53,3 +53,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<domain:string,url:string>" in text
     assert os.path.isdir(small_dir)
+
+
+def test_filters_reach_the_parquet_scan(spark, small_dir):
+    text = plan(graphs.graph_vertex_filter(spark, small_dir))
+    assert "GreaterThan(age,30)" in text
+    heavy = plan(graphs.graph_heavy_edges(spark, small_dir))
+    assert "GreaterThan(weight,5)" in heavy
