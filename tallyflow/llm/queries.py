@@ -3,9 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyflow.llm import chat, mixing, quality
 from tallyflow.llm.simhash import near_duplicate_groups
-from tallyflow.session import read_table
+from tallyflow.llm.tokens import token_count
+from tallyflow.session import ensure_checkpoint_dir, read_table
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count("text", spark=spark).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn and repeated three times at most, takes of each document."""
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size")).checkpoint()
+    return mixing.mix(docs, mixing.cyclic_weights(docs)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every formatted conversation, of the turns read back from it and of the text under the loss."""
+    done = chat.format_chats(conversations).select("conv_id", "valid", chat.formatted(F.col("segments")).alias("whole"), chat.trained_text(F.col("segments")).alias("loss"))
+    turns = done.withColumn("turns", chat.read_back(F.col("whole")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
+                        F.sha2("loss", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"), "valid")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

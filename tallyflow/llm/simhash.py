@@ -196,7 +196,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, width).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(fingerprint_links(distinct, radius)).select(F.col("id").alias("fingerprint"), "component")
+    links = fingerprint_links(distinct, radius).checkpoint()
+    linked = connected_components(links).select(F.col("id").alias("fingerprint"), "component")
     named = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     roots = named.groupBy("component").agg(F.min("first").alias("component_id"))
     # Stored, so that a fingerprint shared by very many documents can be split over tasks in the last join.
