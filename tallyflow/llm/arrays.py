@@ -17,13 +17,14 @@ UNBASE = pow(BASE, -1, 1 << 64)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts, end to end, and the n + 1 bounds between them; a null text is empty."""
+    """Bytes of all texts or binary values, end to end, and the n + 1 bounds between them; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    column = pc.fill_null(column, "")
-    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     bounds = np.frombuffer(column.buffers()[1], kind)[column.offset:column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]

@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import chat, mixing, quality
+from tallyflow.llm import chat, language, mixing, quality
+from tallyflow.llm.decontaminate import find_leaks
+from tallyflow.llm.lines import drop_repeated_lines
+from tallyflow.llm.passages import drop_repeated_passages
+from tallyflow.llm.personal import RULES, find_personal_data, span_list
 from tallyflow.llm.simhash import near_duplicate_groups
 from tallyflow.llm.tokens import token_count
 from tallyflow.session import ensure_checkpoint_dir, read_table
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document from its text, declared language and source, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return language.identify(docs).select("doc_id", "language", "probability", "kept")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup, host and address suffix."""
+    pages = language.page_evidence(read_table(spark, data_dir, "pages")).select("page_id", "text", "declared", "host", "suffix")
+    return language.identify(pages, declared="declared", host="host", suffix="suffix").select("page_id", "language", "probability", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -18,6 +34,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50 bytes of an earlier one, and a digest of the rest."""
+    out = drop_repeated_passages(read_table(spark, data_dir, "documents"), width=50)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one up to two edits."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn and repeated three times at most, takes of each document."""
     ensure_checkpoint_dir(spark)
@@ -31,6 +58,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by rule, a digest of the rules' spans, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in RULES]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Digests of every formatted conversation, of the turns read back from it and of the text under the loss."""
     done = chat.format_chats(conversations).select("conv_id", "valid", chat.formatted(F.col("segments")).alias("whole"), chat.trained_text(F.col("segments")).alias("loss"))
@@ -40,6 +75,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
                         F.sha2("loss", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"), "valid")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training document that holds a test item, exactly or edited, with the alignment score."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, at most two differing bits."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, radius=2)

@@ -184,6 +184,16 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     return buckets.mapInArrow(compare, "src long, dst long").distinct()
 
 
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """Rows of (doc_id, fingerprint, ...) with ``component``, the same for all that links join."""
+    prints = prints.checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("_n"))
+    links = fingerprint_links(distinct, radius).checkpoint()
+    linked = connected_components(links).select(F.col("id").alias("fingerprint"), "component").checkpoint()
+    # Both sides are stored, so that a fingerprint shared by very many documents can be split over tasks.
+    return prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id): each row of ``docs`` with its group of near-duplicates.
 
@@ -194,12 +204,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     group's smallest other id, and an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, width).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    links = fingerprint_links(distinct, radius).checkpoint()
-    linked = connected_components(links).select(F.col("id").alias("fingerprint"), "component")
-    named = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    roots = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    # Stored, so that a fingerprint shared by very many documents can be split over tasks in the last join.
-    groups = named.join(roots, "component").select("fingerprint", "component_id").checkpoint()
-    return prints.join(groups, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    grouped = _grouped(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, width).alias("fingerprint")), radius).checkpoint()
+    names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")).checkpoint()
+    return grouped.join(names, "component").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each near-duplicate group of ``docs``: the one with the smallest id, null ids last."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    row = F.xxhash64(F.col(doc_id), F.col(text))
+    grouped = _grouped(docs.select(F.col(doc_id).alias("doc_id"), row.alias("_row"), fingerprint(text, width).alias("fingerprint")), radius)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    chosen = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return docs.withColumn("_row", row).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

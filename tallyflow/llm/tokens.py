@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,23 @@ from pyspark.sql.functions import arrow_udf
 
 from tallyflow.llm.arrays import slices
 
-BATCH_BYTES = 1 << 20
-PIECE_CHARS = 1 << 16
+SLICE_BYTES = 4 << 20
+BATCH_CHARS = 1 << 20
+MEMO_CHARS = 16 << 20
 #: White space after anything else starts a new word for every word-splitting byte-pair encoder.
-BREAK = re.compile(r"(?<=\S)[ \n\t]")
+BREAK = re.compile(r"(?<=\S)(?=[ \n\t])")
 
 
-def pieces(text: str, limit: int = PIECE_CHARS) -> list[str]:
-    """The text cut before white space that follows a word, so that tokens of the pieces are those of the text."""
-    out, at = [], 0
-    while len(text) - at > limit and (cut := BREAK.search(text, at + limit)):
-        out.append(text[at:cut.start()])
-        at = cut.start()
-    return [*out, text[at:]]
+def encoded_lengths(encoder, parts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[tuple[str, int]]:
+    """Each part with its number of tokens, encoded in batches of about ``limit`` characters."""
+    batch, held = [], 0
+    for part in parts:
+        batch.append(part)
+        held += len(part)
+        if held >= limit:
+            yield from zip(batch, map(len, encoder.encode_batch_fast(batch, add_special_tokens=False)))
+            batch, held = [], 0
+    yield from zip(batch, map(len, encoder.encode_batch_fast(batch, add_special_tokens=False)))
 
 
 def token_count(text: Column | str, vocabulary: str | None = None, spark: SparkSession | None = None) -> Column:
@@ -36,6 +40,10 @@ def token_count(text: Column | str, vocabulary: str | None = None, spark: SparkS
     in the folder that TOKENIZER_DIR names.  Only the driver reads it; workers
     get its content, whose size the vocabulary bounds.  Special strings inside
     texts count as the special tokens they spell, and none are added.
+
+    Texts are split before white space that follows a word, where no token can
+    lie across, so a very long text needs no long encoding and a word that was
+    just seen is not encoded again.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     spark = spark or SparkSession.getActiveSession()
@@ -48,12 +56,15 @@ def token_count(text: Column | str, vocabulary: str | None = None, spark: SparkS
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_str(model.value)
+        known: dict[str, int] = {}
         for column in columns:
             out = np.zeros(len(column), np.int64)
-            for a, b in slices(column, BATCH_BYTES):
-                parts = [(i, p) for i, t in enumerate(column.slice(a, b - a).to_pylist(), a) if t for p in pieces(t)]
-                lengths = [len(e) for e in encoder.encode_batch_fast([p for _, p in parts], add_special_tokens=False)]
-                np.add.at(out, np.array([i for i, _ in parts], np.int64), np.array(lengths, np.int64))
+            for a, b in slices(column, SLICE_BYTES):
+                texts = [BREAK.split(t) if t else [] for t in column.slice(a, b - a).to_pylist()]
+                known.update(encoded_lengths(encoder, set().union(*texts).difference(known)))
+                out[a:b] = [sum(map(known.__getitem__, parts)) for parts in texts]
+                if sum(map(len, known)) > MEMO_CHARS:
+                    known.clear()
             yield pa.array(out)
 
     return count(F.col(text) if isinstance(text, str) else text)

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import xxhash
 
-from tallyflow.llm.simhash import bucket_links, near_duplicate_groups
+from tallyflow.llm.simhash import bucket_links, drop_near_duplicates, near_duplicate_groups
 
 
 def simhash(text, width=3):
@@ -44,6 +44,8 @@ def test_groups_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as fingerprint", "2 as component_id", "3 as src")
     got = sorted((tuple(r) for r in near_duplicate_groups(df).collect()), key=str)
     assert got == groups(rows)
+    kept = [r["doc_id"] for r in drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted({name for _, _, name in got}, key=str)
     assert near_duplicate_groups(df.limit(0)).collect() == []
 
 

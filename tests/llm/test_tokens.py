@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 from tallyflow.llm import tokens
 
 
-def test_counts_equal_whole_encoding(spark, monkeypatch):
+def test_counts_equal_whole_encoding(spark):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [None, "", " ", "a", "don't  stop\n\n\tnow", "x<|endoftext|>y <|endoftext|>", "日本語 テキスト", "é" * 9000, "word " * 30000 + "  \n end", "a1 b2 c\x1c d\n" * 9000, "0" * 70000]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -13,8 +13,8 @@ def test_counts_equal_whole_encoding(spark, monkeypatch):
     assert got == {t: len(encoder.encode(t or "", add_special_tokens=False)) for t in texts}
 
 
-def test_pieces_join_to_the_text():
-    text = "ab  cd\nef " * 50
-    parts = tokens.pieces(text, 7)
-    assert "".join(parts) == text and len(parts) > 20
-    assert tokens.pieces("x" * 100, 7) == ["x" * 100]
+def test_batches_hold_every_part():
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    parts = ["ab", " cd", "e" * 50, "\n x"]
+    assert dict(tokens.encoded_lengths(encoder, parts, 4)) == {p: len(encoder.encode(p)) for p in parts}
+    assert tokens.BREAK.split("ab  cd\ne") == ["ab", "  cd", "\ne"]
