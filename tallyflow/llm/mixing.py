@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from tallyflow.operators.relational import global_positions
 from tallyflow.session import ensure_checkpoint_dir
 
+#: Up to so many sources, a few MB, their plan is sent to the documents; beyond, Spark deals both out and splits large sources.
+BROADCAST_SOURCES = 50_000
 WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -73,7 +75,9 @@ def mix(docs: DataFrame, sources: DataFrame, source: str = "source", size: str =
     places = inside.groupBy("_s", "_order").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_alike"))
     ends = _last(places, found.select("_source", "_rest"), "_order").select(
         F.col("_s").alias("_e"), F.col("_order").alias("_end"), F.floor(F.col("_left") / F.col("_alike")).cast("long").alias("_part"))
-    plan = plan.join(ends, F.col("_source").eqNullSafe(F.col("_e")), "left").drop("_e")
+    plan = plan.join(ends, F.col("_source").eqNullSafe(F.col("_e")), "left").drop("_e").checkpoint()
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     again = F.when(order < F.col("_end"), F.col(size)).when(order == F.col("_end"), F.col("_part")).otherwise(0)
     return (docs.join(plan, F.col(source).eqNullSafe(F.col("_source")))
             .select(*[docs[c] for c in docs.columns], "source_size", "target", (F.col("_whole") * F.col(size) + again).cast("long").alias("taken")))
