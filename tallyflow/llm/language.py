@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tallyflow.llm.arrays import slices, text_bytes
+from tallyflow.session import ensure_checkpoint_dir
 
 SLICE_BYTES = 2 << 20
+BROADCAST_GROUPS = 50_000
 UNKNOWN = "und"
 LETTERS = np.array([c if c > 127 or chr(c).isalpha() else 32 for c in range(256)], np.uint8)
 LETTERS[65:91] = range(97, 123)
@@ -93,11 +95,17 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     other declared language, host or suffix is no evidence; ties go to the first
     language; columns of these three names are replaced.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("language", "probability", "kept")]
     table = text_evidence(pair_counts(docs, text, declared, languages))
     own = [F.coalesce((F.col(declared) == x).cast("double"), F.lit(0.0)) for x in languages]
-    tally = lambda by, name: docs.where(F.col(declared).isin(*languages) & F.col(by).isNotNull()).groupBy(F.col(by).alias(f"_{name}")).agg(
-        F.array(*[F.sum(x) for x in own]).alias(f"_n_{name}"))
+
+    def tally(by: str, name: str) -> DataFrame:
+        """Declared languages per host or suffix; sent to the texts if few, so that these need not move."""
+        known = docs.where(F.col(declared).isin(*languages) & F.col(by).isNotNull())
+        counted = known.groupBy(F.col(by).alias(f"_{name}")).agg(F.array(*[F.sum(x) for x in own]).alias(f"_n_{name}")).checkpoint()
+        return F.broadcast(counted) if counted.count() <= BROADCAST_GROUPS else counted
+
     everywhere = docs.agg(F.array(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in own])).first()[0]
     prior = [F.lit((n + 1.0) / (sum(everywhere) + len(languages))) for n in everywhere]
     rows = docs
