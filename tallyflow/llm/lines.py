@@ -14,11 +14,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
+from tallyflow.session import ensure_checkpoint_dir
 
 SLICE_BYTES = 2 << 20
 
@@ -30,10 +33,10 @@ def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.nda
 
 
 def _sketch(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Eight counts of byte classes per line, a byte each; an edit changes two of them by one at most."""
+    """Eight counts of byte classes per line modulo 16, in 32 bits; an edit changes two of them by one at most."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    counts = np.bincount(owner * 8 + data % 8, minlength=8 * (len(bounds) - 1))
-    return np.minimum(counts, 255).astype(np.uint8).view(np.int64)
+    counts = np.bincount(owner * 8 + data % 8, minlength=8 * (len(bounds) - 1)).reshape(-1, 8) % 16
+    return (counts << np.arange(0, 32, 4)).sum(axis=1).astype(np.uint32).view(np.int32)
 
 
 def line_keys(column: pa.Array, edits: int, probe: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,33 +106,55 @@ def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     return near
 
 
-def _keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
+def _keys(docs: DataFrame, text: str, edits: int, min_chars: int, probe: bool) -> DataFrame:
+    """Distinct (key, line, sketch) of all long lines, dealt out by key; a batch names a line that it repeats once."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(1), SLICE_BYTES):
-                column = batch.column(1).slice(a, b - a)
-                ids, sketch = batch.column(0).slice(a, b - a).to_numpy(), _sketch(*text_bytes(column))
-                for key, number in line_keys(column, edits, probe):
+            for a, b in slices(batch.column(0), SLICE_BYTES):
+                lines = pc.list_flatten(pc.split_pattern(batch.column(0).slice(a, b - a), "\n"))
+                lines = pc.unique(lines.filter(pc.greater_equal(pc.utf8_length(lines), min_chars)))
+                ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64)
+                sketch = _sketch(*text_bytes(lines))
+                for key, number in line_keys(lines, edits, probe):
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number]), pa.array(sketch[number])], ["key", "line", "sketch"])
 
-    return lines.select("line", "content").mapInArrow(of, "key long, line long, sketch long")
+    return docs.select(text).mapInArrow(of, "key long, line long, sketch int").repartition("key").distinct()
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """(line, other): pairs of distinct lines within the edits; lines: (line, content), ids and texts."""
-    index = _keys(lines, edits, False).select("key", F.col("line").alias("other"), F.col("sketch").alias("_s"))
-    byte = lambda c, k: F.shiftrightunsigned(c, 8 * k).bitwiseAND(255)
-    apart = reduce(lambda a, b: a + b, [F.abs(byte("sketch", k) - byte("_s", k)) for k in range(8)])
-    met = _keys(lines, edits, True).join(index, "key").where((F.col("line") != F.col("other")) & (apart <= 2 * edits))
-    pairs = met.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
-    texts = lines.select(F.col("line").alias("other"), F.col("content").alias("_content"))
+def _meeting(docs: DataFrame, text: str, edits: int, min_chars: int) -> DataFrame:
+    """(line, other): pairs of distinct long lines, by hash, that share a segment and nearly the same letters."""
+    index = _keys(docs, text, edits, min_chars, False).select("key", F.col("line").alias("other"), F.col("sketch").alias("_s"))
+    count = lambda c, k: F.shiftrightunsigned(c, 4 * k).bitwiseAND(15)
+    apart = [F.abs(count("sketch", k) - count("_s", k)) for k in range(8)]
+    apart = reduce(lambda a, b: a + b, [F.least(d, 16 - d) for d in apart])
+    met = _keys(docs, text, edits, min_chars, True).join(index, "key").where((F.col("line") != F.col("other")) & (apart <= 2 * edits))
+    return met.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
+
 
+def _near(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Those pairs of lines that are within the edits."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = within_edits(batch.column("content"), batch.column("_content"), edits)
             yield batch.select(["line", "other"]).filter(pa.array(near))
 
-    return pairs.join(lines.select("line", "content"), "line").join(texts, "other").mapInArrow(verify, "line long, other long")
+    texts = lines.select(F.col("line").alias("other"), F.col("content").alias("_content"))
+    return pairs.join(lines, "line").join(texts, "other").mapInArrow(verify, "line long, other long")
+
+
+def _contents(docs: DataFrame, text: str, places: DataFrame) -> DataFrame:
+    """(line, content) of the lines at these places, read from their documents."""
+    by_row = places.groupBy(F.col("place._row").alias("_row")).agg(F.collect_list(F.struct("place._at", "line")).alias("_places"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(text), SLICE_BYTES):
+                found = [(p["line"], lines[p["_at"]]) for whole, places in zip(batch.column(text).slice(a, b - a).to_pylist(), batch.column("_places").slice(a, b - a).to_pylist())
+                         for lines in (whole.split("\n"),) for p in places]
+                yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())], ["line", "content"])
+
+    # All columns go along, as in the last join, so that Spark deals the documents out once for all joins.
+    return docs.join(by_row, "_row").mapInArrow(read, "line long, content string")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = 2, min_chars: int = 32) -> DataFrame:
@@ -141,12 +166,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     order of lines and all rows; a null text stays null; rows alike in id and
     text are one document and stay alike.  Documents with a null id come first.
     """
-    row = F.xxhash64(F.col(doc_id), F.col(text))
-    parts = docs.select(F.col(doc_id).alias("_id"), row.alias("_row"), F.posexplode(F.split(text, "\n")).alias("_at", "_line")).where(F.length("_line") >= min_chars)
-    first = parts.groupBy(F.xxhash64("_line").alias("line")).agg(F.min(F.struct("_id", "_row", "_at", "_line")).alias("first"))
-    lines = first.select("line", F.struct("first._id", "first._row", "first._at").alias("place"), F.col("first._line").alias("content"))
-    near = near_lines(lines, max_edits)
-    places = lines.select("line", "place")
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
+    parts = rows.select(F.col(doc_id).alias("_id"), "_row", F.posexplode(F.split(text, "\n")).alias("_at", "_line")).where(F.length("_line") >= min_chars)
+    places = parts.groupBy(F.xxhash64("_line").alias("line")).agg(F.min(F.struct("_id", "_row", "_at")).alias("place"))
+    pairs = _meeting(docs, text, max_edits, min_chars).checkpoint()
+    wanted = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
+    near = _near(pairs, _contents(rows, text, places.join(wanted, "line", "left_semi")), max_edits)
     later = (near.join(places, "line").join(places.select(F.col("line").alias("other"), F.col("place").alias("_place")), "other")
              .select(F.when(F.col("place") > F.col("_place"), F.col("line")).otherwise(F.col("other")).alias("line")).distinct())
     kept = places.join(later, "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place._at").alias("_kept"))
@@ -162,5 +188,5 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             removed.append(len(old) - len(new))
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
-    joined = docs.withColumn("_row", row).join(kept, "_row", "left").withColumn("_new", rebuilt(F.col(text), F.col("_kept")))
+    joined = rows.join(kept, "_row", "left").withColumn("_new", rebuilt(F.col(text), F.col("_kept")))
     return joined.select(*[F.col("_new.text").alias(text) if c == text else F.col(c) for c in docs.columns if c != "removed_lines"], F.col("_new.removed").alias("removed_lines"))

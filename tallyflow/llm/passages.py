@@ -216,7 +216,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             yield shard()
 
     texts = source.withColumn("row", F.xxhash64("id", "text"))
-    pieces = texts.join(places, "id").select("id", "row", "text", "places").mapInArrow(cut, "anchor long, id long, row long, start long, piece binary")
+    # The document id goes along, as in the last join, so that Spark deals the texts out once for both.
+    pieces = texts.join(places, "id").select("id", "row", "text", "places", "doc_id").mapInArrow(cut, "anchor long, id long, row long, start long, piece binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(search, "id long, row long, `from` long, `to` long")
     stretches = found.groupBy("id").agg(F.collect_list(F.struct("row", "from", "to")).alias("stretches"))
 
