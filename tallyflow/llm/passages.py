@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
-from tallyflow.llm.arrays import SubstringHashes, slices, text_bytes
+from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
 
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
@@ -51,6 +51,23 @@ def anchors(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarra
     return least[starts].view(np.int64), owner, starts - bounds[owner], ends - starts
 
 
+def pieces_of(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, rows: np.ndarray, known: pa.ListArray, width: int) -> pa.RecordBatch:
+    """The text under each text's known anchors, as rows of PIECES with at most MOST_WINDOWS strings each."""
+    anchor, owner, start, count = anchors(data, bounds, width)
+    marked = lambda a, o: mixed(a.view(np.uint64) + o.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    lists = np.repeat(np.arange(len(known)), known.value_lengths().to_numpy())
+    keep = np.isin(marked(anchor, owner), marked(known.flatten().to_numpy().astype(np.int64), lists))
+    anchor, owner, start, count = anchor[keep], owner[keep], start[keep], count[keep]
+    parts = -(-count // MOST_WINDOWS)
+    which = np.repeat(np.arange(len(parts)), parts)
+    ahead = MOST_WINDOWS * (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts))
+    start, size = start[which] + ahead, np.minimum(count[which] - ahead, MOST_WINDOWS) + width - 1
+    ends = np.cumsum(size)
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[owner[which]] + start - (ends - size), size)
+    binary = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[places])])
+    return pa.RecordBatch.from_arrays([pa.array(anchor[which]), pa.array(ids[owner[which]]), pa.array(rows[owner[which]]), pa.array(start), binary], schema=PIECES)
+
+
 def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order and rank of all suffixes that stop at ``ends`` (one end for each byte) and are ``depth`` bytes long at most.
 
@@ -145,16 +162,16 @@ def repeats(shard: pa.Table, width: int) -> tuple[pd.DataFrame, pa.Table]:
     home[code] = anchor
     # A piece alone under its anchor has nothing to be compared with.
     _, inverse, count = np.unique(home, return_inverse=True, return_counts=True)
-    mixed = np.flatnonzero(count[inverse] > 1)
-    rows = pd.DataFrame({"code": code, "id": ids, "row": shard["row"].to_pandas().to_numpy(), "start": shard["start"].to_numpy(),
+    several = np.flatnonzero(count[inverse] > 1)
+    rows = pd.DataFrame({"code": code, "id": ids, "row": pc.fill_null(shard["row"], 0).to_numpy(), "start": shard["start"].to_numpy(),
                          "size": pc.binary_length(shard["piece"]).to_numpy(), "mine": shard["row"].is_valid().to_numpy()})
     rows = rows[rows.mine]
     later = rows[rows.id > first[rows.code]]
     out = [pd.DataFrame({"id": later.id, "row": later.row, "from": later.start, "to": later.start + later["size"]})]
-    if len(mixed):
-        owner, offset, least = first_holders(distinct.take(pa.array(mixed)), first[mixed], width)
-        known = least < first[mixed][owner]
-        found = pd.DataFrame({"code": mixed[owner[known]], "offset": offset[known]}).sort_values(["code", "offset"])
+    if len(several):
+        owner, offset, least = first_holders(distinct.take(pa.array(several)), first[several], width)
+        known = least < first[several][owner]
+        found = pd.DataFrame({"code": several[owner[known]], "offset": offset[known]}).sort_values(["code", "offset"])
         new = (found.code != found.code.shift()) | (found.offset != found.offset.shift() + 1)
         runs = found.groupby(new.cumsum()).agg(code=("code", "first"), low=("offset", "first"), high=("offset", "last"))
         part = rows[rows.id == first[rows.code]].merge(runs, on="code")
@@ -179,24 +196,22 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1), SLICE_BYTES):
-                anchor, owner, start, count = anchors(*text_bytes(batch.column(1).slice(a, b - a)), width)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(batch.column(0).slice(a, b - a).to_numpy()[owner]), pa.array(start << 31 | count)], ["anchor", "id", "place"])
+                anchor, owner, _, _ = anchors(*text_bytes(batch.column(1).slice(a, b - a)), width)
+                order = np.lexsort((owner, anchor))
+                order = order[np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(owner[order]) != 0))[:len(order)]]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[order]), pa.array(batch.column(0).slice(a, b - a).to_numpy()[owner[order]])], ["anchor", "id"])
 
     everywhere = Window.partitionBy("anchor")
-    shared = (source.select("id", "text").mapInArrow(anchored, "anchor long, id long, place long")
+    shared = (source.select("id", "text").mapInArrow(anchored, "anchor long, id long")
               .withColumns({"low": F.min("id").over(everywhere), "high": F.max("id").over(everywhere)}).where("low < high"))
-    places = shared.groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
+    # Dealt out as plain rows, which are smaller than lists of one.
+    places = shared.select("id", "anchor").repartition("id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, lists = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3)
-            for i, whole in enumerate(batch.column(2)):
-                whole, own = whole.as_py().encode(), lists[i].values
-                found = [(h, at, whole[at:min(at + MOST_WINDOWS, start + count) + width - 1]) for h, p in zip(own.field(0).to_pylist(), own.field(1).to_pylist())
-                         for start, count in ((p >> 31, p & (1 << 31) - 1),) for at in range(start, start + count, MOST_WINDOWS)]
-                found = [f for f in found if len(f[2]) >= width]
-                yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([ids[i]] * len(found), pa.int64()), pa.array([rows[i]] * len(found), pa.int64()),
-                                                  pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.binary())], schema=PIECES)
+            for a, b in slices(batch.column(2), SLICE_BYTES):
+                part = batch.slice(a, b - a)
+                yield pieces_of(*text_bytes(part.column(2)), part.column(0).to_numpy(), part.column(1).to_numpy(), part.column(3), width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, carried = [], 0, PIECES.empty_table()
@@ -217,7 +232,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     texts = source.withColumn("row", F.xxhash64("id", "text"))
     # The document id goes along, as in the last join, so that Spark deals the texts out once for both.
-    pieces = texts.join(places, "id").select("id", "row", "text", "places", "doc_id").mapInArrow(cut, "anchor long, id long, row long, start long, piece binary")
+    pieces = texts.join(places, "id").select("id", "row", "text", "anchors", "doc_id").mapInArrow(cut, "anchor long, id long, row long, start long, piece binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(search, "id long, row long, `from` long, `to` long")
     stretches = found.groupBy("id").agg(F.collect_list(F.struct("row", "from", "to")).alias("stretches"))
 

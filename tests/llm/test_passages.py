@@ -55,8 +55,9 @@ def test_removed_bytes_equal_brute_force(spark):
 
 def test_shards_of_one_anchor_know_earlier_ones():
     piece = [b"0123456789abcdef" + bytes([97 + i % 5]) * 44 for i in range(20)]
-    table = pa.Table.from_arrays([pa.array([7] * 20), pa.array(range(20)), pa.array(range(20)), pa.array([0] * 20), pa.array(piece)], schema=passages.PIECES)
+    table = pa.Table.from_arrays([pa.array([7] * 20), pa.array(range(20)), pa.array([2**62 + i for i in range(20)]), pa.array([0] * 20), pa.array(piece)], schema=passages.PIECES)
     first, carried = passages.repeats(table.slice(0, 5), 50)
     later, _ = passages.repeats(pa.concat_tables([carried, table.slice(5)]), 50)
     whole, _ = passages.repeats(table, 50)
-    assert len(carried) == 5 and len(first) + len(later) == len(whole) >= 15
+    assert len(carried) == 5 and len(whole) >= 15
+    assert sorted([*first["row"], *later["row"]]) == sorted(whole["row"])
