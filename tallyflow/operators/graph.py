@@ -23,10 +23,6 @@ class Graph:
     edges: DataFrame
 
 
-class NotConverged(RuntimeError):
-    """An iterative algorithm reached its round limit before a fixed point."""
-
-
 def endpoint_ids(edges: DataFrame) -> DataFrame:
     """Distinct ids appearing as ``src`` or ``dst`` (one scan of the edges)."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -155,8 +151,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight",
-                   max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight") -> DataFrame:
     """(id, distance): least total weight of a directed path from ``source``; NULL if unreachable.
 
     Bellman-Ford over a changing frontier: each round joins only the vertices
@@ -173,11 +168,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     e = _cut(e.repartition("src"))
     spark = edges.sparkSession
     dist = _cut(spark.createDataFrame([(int(source), 0, True)], "id long, d long, changed boolean"))
-    rounds = 0
     while dist.where("changed").limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NotConverged(f"shortest paths did not settle in {max_rounds} rounds")
         frontier = dist.where("changed").select(F.col("id").alias("src"), "d")
         cand = frontier.join(e, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
         merged = dist.select("id", "d").join(cand, "id", "full_outer")
@@ -187,7 +178,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     return all_ids.join(dist, "id", "left").select("id", F.col("d").alias("distance"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): undirected components labelled by their smallest id.
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
@@ -208,11 +199,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         return r["n"], r["h"]
 
     last = signature(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour larger than u links to the smallest of u's closed neighbourhood.
         both = e.select(F.inline(F.array(F.struct(F.col("u").alias("u"), F.col("v").alias("v")),
                                          F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
-        mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Stored first: Spark splits a hot vertex over tasks only if neither side of the join is a fresh aggregate.
+        mins = _cut(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         large = both.join(mins, "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("u"), F.col("m").alias("v")
         ).where(F.col("u") != F.col("v")).distinct()
@@ -231,8 +223,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         e, last = small, sig
         if unchanged:
             break
-    else:
-        raise NotConverged(f"components did not settle in {max_rounds} rounds")
     root = e.groupBy("u").agg(F.min("v").alias("component"))
     return vertices.join(root.withColumnRenamed("u", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")

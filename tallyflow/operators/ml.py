@@ -44,8 +44,7 @@ def with_distance(df: DataFrame, features: Sequence[str], point: Sequence[float]
 
 
 def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[str], k: int,
-                       id_col: str = "Id", label_col: str = "Species", cell_size: float | None = None,
-                       max_passes: int = 60) -> DataFrame:
+                       id_col: str = "Id", label_col: str = "Species", cell_size: float | None = None) -> DataFrame:
     """(probe_id, train_id, label, distance, nn_rank) for the ``k`` nearest training rows of each probe.
 
     Exact: in a pass with cell size ``s`` a probe is joined to the training
@@ -85,7 +84,7 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
     settled_parts: list[DataFrame] = []
     pending = pr.checkpoint(eager=True)
     size = float(cell_size)
-    for _ in range(max_passes):
+    while True:
         last = size > widest
         tcell = tr.select("*", *[F.floor(F.col(f"t{i}") / F.lit(size)).cast("long").alias(f"c{i}") for i in range(d)])
         pcell = pending.select("*", F.explode(offsets_col).alias("off")).select(

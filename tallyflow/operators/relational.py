@@ -271,7 +271,7 @@ def union(a: DataFrame, b: DataFrame, distinct: bool = True) -> DataFrame:
 def explode_delimited(df: DataFrame, col: str, sep: str = ",", keep: Sequence[str] = (),
                       pos_name: str = "pos", item_name: str = "tag") -> DataFrame:
     """One row per item of a delimited text column, with its zero-based position; NULL gives no rows."""
-    return df.select(*keep, F.posexplode(F.split(F.col(col), sep, -1)).alias(pos_name, item_name))
+    return df.select(*keep, F.posexplode(F.split(F.col(col), rf"\Q{sep}\E", -1)).alias(pos_name, item_name))
 
 
 def date_segments(df: DataFrame, start: str, end: str, fmt: str = "yyyy-MM-dd") -> DataFrame:

@@ -63,7 +63,8 @@ def parse_clicks(lines: DataFrame, col: str = "line"):
     ad = decimal_long(F.get(F.col("_f"), 4))
     ok = (F.size("_f") >= 5) & ts_ms.isNotNull() & ad.isNotNull()
     typed = [
-        F.timestamp_millis(ts_ms).alias("ts"), F.get(F.col("_f"), 1).alias("province"),
+        # Milliseconds beyond the range of timestamps stay accepted, without a time.
+        F.when(F.abs(ts_ms) <= 9_223_372_036_854_775, F.timestamp_millis(ts_ms)).alias("ts"), F.get(F.col("_f"), 1).alias("province"),
         F.get(F.col("_f"), 2).alias("city"), F.get(F.col("_f"), 3).alias("user_id"), ad.alias("ad_id"),
     ]
     return parsed, ok, typed

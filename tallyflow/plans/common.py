@@ -32,7 +32,7 @@ def write_with_quarantine(df: DataFrame, ok: Column, accepted_cols: list[Column]
         F.when(~ok, F.struct(*rejected_cols)).alias("r"),
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(tagged.schema).parquet(out_dir)
     good = stored.where(F.col("status") == ACCEPTED).select("a.*")
     bad = stored.where(F.col("status") == QUARANTINED).select("r.*")
     return good, bad

@@ -9,8 +9,10 @@ written per batch id and replaced when a batch is replayed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from tallyflow.plans.weblog import HTTP_LOG_SCHEMA, city_ranges
 from tallyflow.session import work_dir
 from tallyflow.sources import jdbc
 from tallyflow.streaming import sinks
-from tallyflow.streaming.sources import decode, message_log, read_file_stream, read_line_stream, read_topic
+from tallyflow.streaming.sources import decode, message_log, read_file_stream, read_line_stream, read_topic, stored_stream
 from tallyflow.streaming.state import path_exists, running_counts_batch
 
 ALL_TOPICS = ("bus_telemetry", "marked_log", "word_lines", "numbers")
@@ -250,7 +252,10 @@ def telemetry_positions_jdbc(spark: SparkSession, data_dir: str, url: str | None
 
 
 def embedded_database_url(base: str) -> str:
-    """An in-memory embedded database private to this JVM, named after a run folder."""
+    """An in-memory embedded database private to this JVM, named after a run folder; local sessions only."""
+    master = SparkSession.active().sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("pass the url of a database that every executor can reach")
     name = base.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     return f"jdbc:derby:memory:{name};create=true"
 
@@ -404,20 +409,29 @@ def last_batch(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame
     return log.join(F.broadcast(newest), log["batch_id"] == newest["b"]).select(*schema.fieldNames())
 
 
+def newest_batch(spark: SparkSession, prefix: str) -> int | None:
+    """The highest batch id among stored folders ``prefix-<batch_id>``, also those of earlier runs."""
+    try:
+        files = spark.read.text(f"{prefix}-*").inputFiles()
+    except AnalysisException:
+        return None
+    return max((int(m[1]) for f in files if (m := re.search(r"-([0-9]+)/[^/]*$", f))), default=None)
+
+
 def running_totals_text_export(spark: SparkSession, data_dir: str, prefix: str | None = None, source=None,
                                base: str | None = None) -> DataFrame:
     """After each batch, write all running word totals as text to ``prefix-<batch_id>``; returns the last folder."""
     run = Run(spark, "running_totals_text", base)
     prefix = prefix or f"{run.base}/totals"
-    written: list[int] = []
-    process = sinks.text_folder_writer(prefix, F.concat_ws("\t", "word", F.col("count").cast("string")), written=written)
+    process = sinks.text_folder_writer(prefix, F.concat_ws("\t", "word", F.col("count").cast("string")))
 
     totals = _words(spark, data_dir, source).select(F.explode(tokens("value")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
     sinks.run_to_end(totals, run.checkpoint, process, mode="complete")
-    if not written:
+    last = newest_batch(spark, prefix)
+    if last is None:
         return spark.createDataFrame([], WORD_COUNTS)
-    lines = spark.read.text(f"{prefix}-{max(written)}")
+    lines = spark.read.text(f"{prefix}-{last}")
     parts = F.split("value", "\t")
     return lines.select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("count"))
 
@@ -457,8 +471,7 @@ def drop_blocked(lines: DataFrame, blocklist: DataFrame, col: str = "line") -> D
 
 def click_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored click log read as a stream of files (one ``line`` column)."""
-    return read_file_stream(spark, data_dir, "parquet", "line string", max_files_per_trigger,
-                            pathGlobFilter="ad_clicks.parquet")
+    return read_file_stream(spark, stored_stream(data_dir, "ad_clicks"), "parquet", "line string", max_files_per_trigger)
 
 
 def ad_clicks_blocklist_stream(spark: SparkSession, data_dir: str, blocklist=DEFAULT_BLOCKLIST, base: str | None = None,

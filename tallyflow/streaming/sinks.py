@@ -49,21 +49,18 @@ def batch_folder_writer(out_dir: str, fmt: str = "parquet", with_batch_id: bool
     return write
 
 
-def text_folder_writer(prefix: str, line, partitions: int | None = None,
-                       written: list[int] | None = None) -> Callable[[DataFrame, int], None]:
+def text_folder_writer(prefix: str, line, partitions: int | None = None) -> Callable[[DataFrame, int], None]:
     """A batch writer that stores each batch as text lines in its own folder ``prefix-<batch_id>``.
 
     ``line`` is the column expression of one output line.  A replayed batch
     overwrites its folder; ``partitions`` sets the number of files per
-    folder.  Batch ids are appended to ``written`` when given.
+    folder.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(line.alias("value"))
         if partitions:
             out = out.repartition(partitions)
         out.write.mode("overwrite").text(f"{prefix}-{batch_id}")
-        if written is not None:
-            written.append(batch_id)
     return write
 
 

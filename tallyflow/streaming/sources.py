@@ -36,14 +36,16 @@ def starting_offsets_json(start: Mapping[tuple[str, int], int], partitions: Mapp
 
 
 def read_topic(spark: SparkSession, topics: Sequence[str] | None, source: Mapping[str, str],
-               start: Mapping[tuple[str, int], int] | str = "earliest", max_per_trigger: int | None = None) -> DataFrame:
+               start: Mapping[tuple[str, int], int] | str = "earliest", max_per_trigger: int | None = None,
+               partitions: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
     """A stream of messages with Kafka's columns, from Kafka or from a folder of message files.
 
     ``source`` holds either Kafka options (``kafka.bootstrap.servers`` …) or
     ``path`` (and optionally ``pathGlobFilter``) of Parquet files with the
     columns of :data:`TOPIC_SCHEMA`.  ``start`` is 'earliest', 'latest' or a
     map of inclusive start offsets; unlisted partitions start from the
-    earliest offset.
+    earliest offset.  Kafka must be told all of a topic's partitions then, so
+    name them in ``partitions``.
     """
     if "kafka.bootstrap.servers" in source:
         reader = spark.readStream.format("kafka")
@@ -54,7 +56,7 @@ def read_topic(spark: SparkSession, topics: Sequence[str] | None, source: Mappin
         if isinstance(start, str):
             reader = reader.option("startingOffsets", start)
         else:
-            reader = reader.option("startingOffsets", starting_offsets_json(start))
+            reader = reader.option("startingOffsets", starting_offsets_json(start, partitions))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load()
@@ -86,7 +88,12 @@ def decode(df: DataFrame) -> DataFrame:
 
 def message_log(data_dir: str, table: str = "topic_messages") -> dict[str, str]:
     """Source options for a message log stored as one Parquet table in ``data_dir``."""
-    return {"path": data_dir, "pathGlobFilter": f"{table}.parquet"}
+    return {"path": stored_stream(data_dir, table)}
+
+
+def stored_stream(data_dir: str, table: str) -> str:
+    """Path pattern that streams a stored table, be it one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def read_file_stream(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None,

@@ -11,8 +11,8 @@ from tallyflow.operators.text import clean_word_count, word_count
 from tallyflow.plans import ads, graphs, social
 from tallyflow.functions.registry import register_functions
 
-PEOPLE = [(1, "a", 28), (2, "b", 27), (3, "c", 65), (4, "d", 42), (5, "e", 55), (6, "f", 50)]
-FOLLOWS = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+PEOPLE = [(10, "ana", 61), (20, "ben", 19), (30, "cem", 72), (40, "dot", 33), (50, "eli", 58)]
+FOLLOWS = [(10, 20, 4), (10, 30, 9), (10, 50, 2), (30, 50, 7), (40, 10, 2), (50, 20, 3), (40, 20, 8)]
 
 
 @pytest.fixture()
@@ -36,12 +36,13 @@ def test_clean_word_count_order_and_cleaning(spark):
 
 
 def test_ad_impressions_and_clicks(spark, tables):
-    uri = "requestURI:/{}?app=1&p=1&adid=9999&industry=469&adid={}"
-    rows = [("INFO", "2019-10-28", "00:00:00,000", uri.format("click", a)) for a in (31, 31, 32, 33)]
-    rows += [("INFO", "2019-10-28", "00:00:00,000", uri.format("imp", a)) for a in (31, 31, 34)]
+    # Made-up requests: ad 8 is shown once and clicked twice, ad 9 shown twice and clicked once, ad 12 only shown.
+    uri = "requestURI:/{}?app=3&p=2&adid=70001&industry=12&adid={}"
+    rows = [("WARN", "2024-05-06", "07:08:09,010", uri.format(kind, ad)) for kind, ad in
+            [("click", 8), ("imp", 9), ("click", 8), ("imp", 12), ("imp", 8), ("click", 9), ("imp", 9)]]
     folder = tables(ad_requests=spark.createDataFrame(rows, "level string, day string, time string, uri string"))
     got = sorted(tuple(r) for r in ads.ad_impressions_clicks(spark, folder).collect())
-    assert got == [(31, 2, 2), (32, 0, 1), (33, 0, 1), (34, 1, 0)]
+    assert got == [(8, 1, 2), (9, 2, 1), (12, 1, 0)]
 
 
 def test_top_ads_ties_break_by_ad_id_as_text(spark, tables):
@@ -55,42 +56,37 @@ def test_top_ads_ties_break_by_ad_id_as_text(spark, tables):
     assert hourly[(22, "p1")] == "5:7:10"
 
 
-def test_date_segments_recorded_example(spark):
-    spans = spark.createDataFrame(
-        [("1", "2019-03-04", "2020-02-03"), ("2", "2020-04-05", "2020-08-04"), ("3", "2019-10-09", "2020-06-11"),
-         ("4", " 2020-02-30", None)], "id string, startdate string, enddate string")
+def test_date_segments_join_all_endpoints(spark):
+    spans = spark.createDataFrame([("a", "2021-01-10", "2021-03-01"), ("b", "2021-02-05", "2021-02-20"), ("c", " 2021-02-30", None)],
+                                  "id string, startdate string, enddate string")
     got = [(str(r.startdate), str(r.enddate)) for r in date_segments(spans, "startdate", "enddate").orderBy("startdate").collect()]
-    assert got == [("2019-03-04", "2019-10-09"), ("2019-10-09", "2020-02-03"), ("2020-02-03", "2020-04-05"),
-                   ("2020-04-05", "2020-06-11"), ("2020-06-11", "2020-08-04"), ("2020-08-04", "2020-08-04")]
+    assert got == [("2021-01-10", "2021-02-05"), ("2021-02-05", "2021-02-20"), ("2021-02-20", "2021-03-01"), ("2021-03-01", "2021-03-01")]
 
 
-FRIENDS = ["100, 200 300 400 500 600", "200, 100 300 400", "300, 100 200 400 500", "400, 100 200 300", "500, 100 300", "600, 100"]
+# Symmetric made-up contacts: a ring of three (11, 12, 13), then 14 beside 12 and 13, and 15 beside 14 alone.
+FRIENDS = ["11, 12 13", "12, 11 13 14", "13, 11 12 14", "14, 13 15 12", "15, 14"]
 
 
 def test_common_friends_on_symmetric_lists_equal_shared_contacts(spark, tables):
     folder = tables(friend_lists=spark.createDataFrame([(x,) for x in FRIENDS], "line string"))
     common = {(r.a, r.b): list(r.common) for r in social.common_friends(spark, folder).collect()}
     shared = {(r.a, r.b): list(r.common) for r in social.shared_contacts(spark, folder).collect()}
-    assert len(common) == 14 and common == shared
-    assert common[(100, 200)] == [300, 400]
-    assert common[(100, 300)] == [200, 400, 500]
-    assert common[(200, 400)] == [100, 300]
-    assert common[(500, 600)] == [100]
-    assert (100, 600) not in common
+    assert common == shared == {(11, 12): [13], (11, 13): [12], (11, 14): [12, 13], (12, 13): [11, 14], (12, 14): [13],
+                                (12, 15): [14], (13, 14): [12], (13, 15): [14]}
 
 
 def test_people_graph_reports(spark, people_graph):
     folder = people_graph
-    assert sorted(r.id for r in graphs.graph_vertex_filter(spark, folder).collect()) == [3, 4, 5, 6]
-    assert sorted((r.src, r.dst) for r in graphs.graph_subgraph(spark, folder).collect()) == [(3, 6), (5, 3), (5, 6)]
-    assert [(r.src, r.dst) for r in graphs.graph_heavy_edges(spark, folder).collect()] == [(5, 3), (2, 1)]
+    assert sorted(r.id for r in graphs.graph_vertex_filter(spark, folder).collect()) == [10, 30, 40, 50]
+    assert sorted((r.src, r.dst) for r in graphs.graph_subgraph(spark, folder).collect()) == [(10, 30), (10, 50), (30, 50), (40, 10)]
+    assert [(r.src, r.dst) for r in graphs.graph_heavy_edges(spark, folder).collect()] == [(10, 30), (40, 20), (30, 50)]
     maxd = {r.direction: (r.id, r.degree) for r in graphs.graph_max_degrees(spark, folder).collect()}
-    assert maxd == {"in": (1, 2), "out": (5, 3), "total": (2, 4)}
-    assert sorted(r.id for r in graphs.graph_balanced_vertices(spark, folder).collect()) == [2, 4]
-    dist = {r.id: r.distance for r in graphs.graph_shortest_paths(spark, folder, source=5).collect()}
-    assert dist == {1: 5, 2: 2, 3: 8, 4: 4, 5: 0, 6: 3}
-    from_one = {r.id: r.distance for r in graphs.graph_shortest_paths(spark, folder, source=1).collect()}
-    assert from_one[1] == 0 and from_one[2] is None
+    assert maxd == {"in": (20, 3), "out": (10, 3), "total": (10, 4)}
+    assert [r.id for r in graphs.graph_balanced_vertices(spark, folder).collect()] == [30]
+    dist = {r.id: r.distance for r in graphs.graph_shortest_paths(spark, folder, source=40).collect()}
+    assert dist == {10: 2, 20: 6, 30: 11, 40: 0, 50: 4}
+    from_twenty = {r.id: r.distance for r in graphs.graph_shortest_paths(spark, folder, source=20).collect()}
+    assert from_twenty[20] == 0 and from_twenty[10] is None
 
 
 def test_negative_weight_is_rejected(spark):
@@ -100,48 +96,41 @@ def test_negative_weight_is_rejected(spark):
         G.shortest_paths(v, e, 1).collect()
 
 
-def test_airport_graph_from_nested_rows(spark):
+def test_tram_stops_from_nested_rows(spark):
     nested = spark.createDataFrame(
-        [(1, "SFO", [(1, 2, 1800)]), (2, "ORD", [(2, 3, 800)]), (3, "DFW", [(3, 1, 1400)])],
+        [(7, "Mill", [(7, 8, 350)]), (8, "Park", [(8, 9, 1200), (8, 7, 360)]), (9, "Quay", [])],
         "id long, name string, edges array<struct<src:long,dst:long,distance:int>>")
-    edges = G.edges_from_nested(nested)
-    g = G.Graph(nested.select("id", "name"), edges)
+    g = G.Graph(nested.select("id", "name"), G.edges_from_nested(nested))
     c = G.counts(g).first()
     assert (c.vertices, c.edges) == (3, 3)
-    routes = [tuple(r) for r in G.find_edges(g, F.col("distance") > 1000, [F.col("distance").desc()]).collect()]
-    assert routes == [(1, 2, 1800), (3, 1, 1400)]
+    far = [tuple(r) for r in G.find_edges(g, F.col("distance") > 355, [F.col("distance").desc()]).collect()]
+    assert far == [(8, 9, 1200), (8, 7, 360)]
 
 
 def test_edge_list_components(spark, tmp_path):
-    lines = ["# made-up edge list", "", "1 431250", "2 431250", "3 431250", "4 431250", "5 431250",
-             "4 45067", "5 45067", "6 45067", "7 45067", "9 91011", "10 91011", "11 91011"]
+    # Two made-up chains, their links in no order.
+    lines = ["# links", "22 5", "41 40", "", "23 22", "5 21", "42 41"]
     (tmp_path / "edges.txt").write_text("\n".join(lines) + "\n")
     comp = {r.id: r.component for r in graphs.graph_components(spark, "unused", str(tmp_path / "edges.txt")).collect()}
-    sizes = {}
-    for c in comp.values():
-        sizes[c] = sizes.get(c, 0) + 1
-    assert sizes == {1: 9, 9: 4}
+    assert comp == {5: 5, 21: 5, 22: 5, 23: 5, 40: 40, 41: 40, 42: 40}
 
 
 def test_identity_resolution(spark, tables):
-    def tags(*names):
-        return [(f"kw${n}", 1.0) for n in names]
-    rows = [([11, 21, 31], tags("a", "b", "c")), ([21, 32, 41], tags("b", "d", "e")), ([41], tags("d", "c")),
-            ([12, 22, 33], tags("f", "g", "h")), ([22, 34, 44], tags("g", "i")), ([33, 53], tags("j", "g", "h")),
-            ([], tags("z")), ([12], [(None, 1.0), ("kw$f", None)])]
+    # Made-up records: 5, 6, 9 and 14 are one person through three records; 2 and 3 another.
+    tag = lambda name: (f"kw${name}", 1.0)
+    rows = [([9, 14], [tag("z"), tag("x")]), ([2], [tag("w")]), ([5, 6], [tag("x"), tag("y")]), ([], [tag("q")]),
+            ([3, 2], [tag("w"), tag("v")]), ([6, 9], [tag("y")]), ([14], [(None, 1.0), ("kw$z", None)])]
     folder = tables(identity_records=spark.createDataFrame(rows, "ids array<long>, tags array<struct<tag:string,weight:double>>"))
     got = {r.entity_id: (list(r.ids), dict(r.tags)) for r in graphs.identity_resolution(spark, folder).collect()}
-    assert got[11] == ([11, 21, 31, 32, 41], {"kw$a": 1.0, "kw$b": 2.0, "kw$c": 2.0, "kw$d": 2.0, "kw$e": 1.0})
-    assert got[12] == ([12, 22, 33, 34, 44, 53], {"kw$f": 1.0, "kw$g": 3.0, "kw$h": 2.0, "kw$i": 1.0, "kw$j": 1.0})
-    assert set(got) == {11, 12}
+    assert got == {5: ([5, 6, 9, 14], {"kw$x": 2.0, "kw$y": 2.0, "kw$z": 1.0}), 2: ([2, 3], {"kw$w": 2.0, "kw$v": 1.0})}
 
 
-def test_knn_nearest_flower(spark):
-    train = spark.createDataFrame([(142, 6.9, 3.1, 5.1, 2.3, "Iris-virginica"), (1, 5.1, 3.5, 1.4, 0.2, "Iris-setosa")],
-                                  "Id long, a double, b double, c double, d double, Species string")
-    probe = spark.createDataFrame([(999, 6.6, 3.0, 4.4, 5.0, None)], "Id long, a double, b double, c double, d double, Species string")
-    r = ml.knn_classify(train, probe, ["a", "b", "c", "d"], k=1).first()
-    assert r.label == "Iris-virginica" and abs(r.distance - 7.88 ** 0.5) < 1e-9
+def test_knn_nearest_point(spark):
+    columns = "Id long, a double, b double, c double, d double, Species string"
+    train = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0.0, "near zero"), (2, 4.0, 3.0, 0.0, 0.0, "above")], columns)
+    probe = spark.createDataFrame([(9, 4.0, 0.0, 0.0, 0.0, None), (8, 1e6, 0.0, 0.0, 0.0, None)], columns)
+    got = {r.probe_id: r for r in ml.knn_classify(train, probe, ["a", "b", "c", "d"], k=1, cell_size=1e-6).collect()}
+    assert got[9].label == "above" and abs(got[9].distance - 3) < 1e-9 and got[8].label == "above"
 
 
 def test_kmeans_two_separated_clusters(spark):
@@ -155,17 +144,24 @@ def test_kmeans_two_separated_clusters(spark):
 
 
 def test_yoy_growth_sums_each_year_separately(spark):
-    sales = spark.createDataFrame([(1000.0, "2019-01-02"), (2000.0, "2019-05-01"), (1000.0, "2020-01-02"),
-                                   (2000.0, "2020-02-02"), (3000.0, "2020-03-03"), (5.0, "2018-01-01")],
+    sales = spark.createDataFrame([(40.0, "2021-12-31"), (60.0, "2022-06-01"), (10.0, "2021-01-01"), (15.0, "2022-01-01"), (9.0, "2020-07-07")],
                                   "amount double, stime string").withColumn("d", F.to_date("stime"))
-    assert yoy_growth(sales, "amount", "d", 2019, 2020).first().rate == 1.0
-    assert yoy_growth(sales, "amount", "d", 2017, 2020).first().rate == 0.0
+    assert yoy_growth(sales, "amount", "d", 2021, 2022).first().rate == 0.5
+    assert yoy_growth(sales, "amount", "d", 2019, 2022).first().rate == 0.0
 
 
 def test_explode_tags_keeps_empty_items(spark):
-    df = spark.createDataFrame([("1", "1,2,3"), ("2", "2,3"), ("3", "1,2"), ("4", None), ("5", "a,,b")], "id string, tags string")
-    rows = explode_delimited(df, "tags", ",", keep=("id",)).collect()
-    assert len(rows) == 10 and ("5", 1, "") in [tuple(r) for r in rows]
+    df = spark.createDataFrame([("x", "red,blue", "a|bc"), ("y", None, None), ("z", "green,,red", "|")], "id string, tags string, marks string")
+    rows = [tuple(r) for r in explode_delimited(df, "tags", ",", keep=("id",)).collect()]
+    assert len(rows) == 5 and ("z", 1, "") in rows
+    assert [r.tag for r in explode_delimited(df, "marks", "|").collect()] == ["a", "bc", "", ""]
+
+
+def test_empty_and_extreme_click_lines(spark, tables):
+    none = tables(ad_clicks=spark.createDataFrame([], "line string"))
+    assert ads.ad_clicks_parse(spark, none).count() == 0
+    late = tables(ad_clicks=spark.createDataFrame([("9223372036854775807 p c u 3",)], "line string"))
+    assert [(r.ts, r.ad_id) for r in ads.ad_clicks_parse(spark, late).collect()] == [(None, 3)]
 
 
 def test_registered_sql_functions(spark):
