@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
 from tallyflow.session import ensure_checkpoint_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,13 +180,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     @arrow_udf("struct<text:string,removed:long>")
     def rebuilt(column: pa.Array, kept: pa.Array) -> pa.Array:
         texts, removed = [], []
-        for whole, places in zip(column.to_pylist(), kept.to_pylist()):
-            places = set(places or ())
-            old = (whole or "").split("\n")
-            new = [x for i, x in enumerate(old) if len(x) < min_chars or i in places]
-            texts.append(None if whole is None else whole if len(new) == len(old) else "\n".join(new))
-            removed.append(len(old) - len(new))
-        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
+        for a, b in slices(column, SLICE_BYTES):
+            new = []
+            for whole, places in zip(column.slice(a, b - a).to_pylist(), kept.slice(a, b - a).to_pylist()):
+                places, old = set(places or ()), (whole or "").split("\n")
+                left = [x for i, x in enumerate(old) if len(x) < min_chars or i in places]
+                new.append(None if whole is None else "\n".join(left))
+                removed.append(len(old) - len(left))
+            texts.append(pa.array(new, pa.string()))
+        texts = pa.chunked_array(texts, pa.string()).combine_chunks()
+        return pa.StructArray.from_arrays([texts, pa.array(removed, pa.int64())], ["text", "removed"])
 
     joined = rows.join(kept, "_row", "left").withColumn("_new", rebuilt(F.col(text), F.col("_kept")))
     return joined.select(*[F.col("_new.text").alias(text) if c == text else F.col(c) for c in docs.columns if c != "removed_lines"], F.col("_new.removed").alias("removed_lines"))
