@@ -5,6 +5,10 @@ Equal strings have equal anchors, so only text whose anchor occurs in two
 documents can repeat.  That text is dealt out by anchor to shards; each shard
 sorts the suffixes of its distinct pieces, takes the common prefixes of
 neighbours, and knows of every string the first document that holds it.
+
+Frequent text is combined before it travels: exact copies of a document are
+settled by digest, and of equal pieces in one slice only the first one's text
+goes to a shard.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SLICE_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
 SEED = 16
 MOST_WINDOWS = 64
+SALTS = 16
 PIECES = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
 
 
@@ -68,6 +73,29 @@ def pieces_of(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, rows: np.nd
     return pa.RecordBatch.from_arrays([pa.array(anchor[which]), pa.array(ids[owner[which]]), pa.array(rows[owner[which]]), pa.array(start), binary], schema=PIECES)
 
 
+def combined(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of PIECES with a column ``to``, set in stretches known to repeat a smaller id of the same batch.
+
+    Such a stretch needs no text and has its own id for an anchor, so that the
+    rows of a frequent passage spread over all shards.
+    """
+    anchor, ids, rows, start = (pieces.column(c).to_numpy() for c in ("anchor", "id", "row", "start"))
+    code = pieces["piece"].dictionary_encode().indices.to_numpy()
+    first = np.full(len(code), np.iinfo(np.int64).max)
+    np.minimum.at(first, code, ids)
+    known = ids > first[code]
+    end = start + pc.binary_length(pieces["piece"]).to_numpy()
+    at = np.flatnonzero(known)
+    i, r, a, b = ids[at], rows[at], start[at], end[at]
+    new = np.append(True, (i[1:] != i[:-1]) | (r[1:] != r[:-1]) | (a[1:] > b[:-1]) | (a[1:] <= a[:-1]))[:len(at)]
+    low = np.flatnonzero(new)
+    high = np.append(low[1:], len(at))[:len(low)] - 1
+    rest = pieces.filter(pa.array(~known))
+    columns = [pa.concat_arrays([rest.column(c), pa.array(more)]) for c, more in (("anchor", i[low]), ("id", i[low]), ("row", r[low]), ("start", a[low]))]
+    columns += [pa.concat_arrays([rest["piece"], pa.nulls(len(low), pa.binary())]), pa.concat_arrays([pa.nulls(len(rest), pa.int64()), pa.array(b[high])])]
+    return pa.RecordBatch.from_arrays(columns, [*PIECES.names, "to"])
+
+
 def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order and rank of all suffixes that stop at ``ends`` (one end for each byte) and are ``depth`` bytes long at most.
 
@@ -192,26 +220,40 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     last = np.iinfo(np.int64).max
     source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), F.lit(last)).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = source.withColumn("row", F.xxhash64("id", "text"))
+
+    keys = texts.select("id", "row", F.octet_length("text").cast("long").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = keys.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    salted = firsts.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    keys = keys.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(salted, ["digest", "salt"], "left").withColumn("copy", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1), SLICE_BYTES):
                 anchor, owner, _, _ = anchors(*text_bytes(batch.column(1).slice(a, b - a)), width)
-                order = np.lexsort((owner, anchor))
-                order = order[np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(owner[order]) != 0))[:len(order)]]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[order]), pa.array(batch.column(0).slice(a, b - a).to_numpy()[owner[order]])], ["anchor", "id"])
-
-    everywhere = Window.partitionBy("anchor")
-    shared = (source.select("id", "text").mapInArrow(anchored, "anchor long, id long")
-              .withColumns({"low": F.min("id").over(everywhere), "high": F.max("id").over(everywhere)}).where("low < high"))
+                ids = batch.column(0).slice(a, b - a).to_numpy()[owner]
+                order = np.lexsort((ids, anchor))
+                anchor, ids = anchor[order], ids[order]
+                change = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
+                new = change | np.append(True, ids[1:] != ids[:-1])[:len(ids)]
+                anchor, ids, change = anchor[new], ids[new], change[new]
+                # Between the least and the greatest id of a slice, an anchor is known to be shared.
+                between = ~change & ~np.append(change[1:], True)[:len(change)]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids), pa.array(ids, mask=~between)], ["anchor", "id", "apart"])
+
+    everywhere = Window.partitionBy("anchor", "apart")
+    shared = (source.select("id", "text").mapInArrow(anchored, "anchor long, id long, apart long")
+              .withColumns({"low": F.min("id").over(everywhere), "high": F.max("id").over(everywhere)}).where("low < high or apart is not null"))
     # Dealt out as plain rows, which are smaller than lists of one.
-    places = shared.select("id", "anchor").repartition("id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    none = F.lit(None).cast("long")
+    facts = shared.select("id", "anchor", none.alias("row"), none.alias("copy")).unionAll(keys.select("id", none, "row", F.when(F.col("copy"), F.col("row"))))
+    places = facts.repartition("id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"), F.count("row").alias("rows"), F.collect_set("copy").alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(2), SLICE_BYTES):
                 part = batch.slice(a, b - a)
-                yield pieces_of(*text_bytes(part.column(2)), part.column(0).to_numpy(), part.column(1).to_numpy(), part.column(3), width)
+                yield combined(pieces_of(*text_bytes(part.column(2)), part.column(0).to_numpy(), part.column(1).to_numpy(), part.column(3), width))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, carried = [], 0, PIECES.empty_table()
@@ -223,17 +265,25 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             return pa.RecordBatch.from_arrays([pa.array(found[c].to_numpy(np.int64)) for c in ("id", "row", "from", "to")], ["id", "row", "from", "to"])
 
         for batch in batches:
-            held.append(batch.cast(PIECES))
+            known = batch.column(5).is_valid()
+            yield pa.RecordBatch.from_arrays([batch.filter(known).column(c) for c in (1, 2, 3, 5)], ["id", "row", "from", "to"])
+            batch = batch.filter(pc.invert(known)).select(PIECES.names).cast(PIECES)
+            if not len(batch):
+                continue
+            held.append(batch)
             size += batch.nbytes
             if size >= SHARD_BYTES:
                 yield shard()
         if held:
             yield shard()
 
-    texts = source.withColumn("row", F.xxhash64("id", "text"))
     # The document id goes along, as in the last join, so that Spark deals the texts out once for both.
-    pieces = texts.join(places, "id").select("id", "row", "text", "anchors", "doc_id").mapInArrow(cut, "anchor long, id long, row long, start long, piece binary")
+    # Row keys are needed, and cost space, only where rows share an id.
+    own = F.when(F.col("rows") > 1, F.col("row")).otherwise(0).alias("row")
+    candidates = texts.join(places, "id").where(~F.array_contains("copies", F.col("row"))).select("id", own, "text", "anchors", "doc_id")
+    pieces = candidates.mapInArrow(cut, "anchor long, id long, row long, start long, piece binary, to long")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(search, "id long, row long, `from` long, `to` long")
+    found = found.unionAll(keys.where(F.col("copy") & (F.col("size") >= width)).select("id", "row", F.lit(0).cast("long"), "size"))
     stretches = found.groupBy("id").agg(F.collect_list(F.struct("row", "from", "to")).alias("stretches"))
 
     @arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
@@ -241,7 +291,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         out = []
         for whole, row, own in zip(column, rows.to_pylist(), stretches):
             whole, kept, at, spans = whole.as_py().encode(), [], 0, 0
-            own = sorted((s["from"], s["to"]) for s in own.as_py() or () if s["row"] == row)
+            own = sorted((s["from"], s["to"]) for s in own.as_py() or () if s["row"] in (0, row))
             for start, end in own:
                 if start > at or not spans:
                     kept.append(whole[at:start])
