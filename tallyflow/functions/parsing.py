@@ -47,31 +47,17 @@ def whitespace_fields(line: str | Column) -> Column:
 
 # --- CDN access log -----------------------------------------------------------------
 
-CDN_FIELDS = 12
 CDN_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
-def cdn_fields(line: str | Column, n_fields: int = CDN_FIELDS) -> Column:
-    """Struct ``_c0 … _c{n-1}`` of a space-separated line; double-quoted fields stay whole.
+def cdn_fields(line: str | Column) -> Column:
+    """Fields of a line split on single spaces outside double quotes; an empty field is empty text."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), as_column(line)), F.lit(r' ((?:[^ "]++|"[^"]*+"?+)*+)'), F.lit(1))
 
-    This is the same parser ``spark.read.csv(path, sep=" ")`` applies to files,
-    applied to a column so that it also serves tables of lines and streams.
-    Missing trailing fields are NULL; an empty field stays an empty string.
-    """
-    schema = ", ".join(f"_c{i} string" for i in range(n_fields))
-    return F.from_csv(as_column(line), schema, CDN_CSV_OPTIONS)
 
-
-CDN_CSV_OPTIONS = {
-    "sep": " ",
-    "quote": '"',
-    "escape": "\\",
-    "nullValue": "\u0000",
-    "emptyValue": "",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+def cdn_field(fields: str | Column, n: int) -> Column:
+    """Field ``n`` of :func:`cdn_fields`, without the quotes around it; NULL if the line has too few fields."""
+    return F.regexp_replace(F.get(as_column(fields), F.lit(n)), r'\A"([^"]*)"\z', "$1")
 
 
 def cdn_time(field: str | Column) -> Column:

@@ -158,9 +158,9 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     whose distance improved in the previous round to their out-edges, keeps
     the best candidate per target and merges it into the distance table,
     flagging the rows that improved.  One checkpoint per round cuts the
-    lineage.  Parallel edges are first reduced to their cheapest, and the
-    edge table is stored partitioned by source so each round shuffles only
-    the frontier.  Negative weights are rejected.
+    lineage.  Parallel edges are first reduced to their cheapest.  A small
+    frontier is broadcast to the stored edges; a large one is shuffled with
+    them.  Negative weights are rejected.
     """
     e = edges.where(F.col(weight).isNotNull()).groupBy("src", "dst").agg(F.min(weight).cast("long").alias("w"))
     if e.where(F.col("w") < 0).limit(1).count() > 0:

@@ -176,6 +176,11 @@ def distinct_count(df: DataFrame, col: str, name: str = "count") -> DataFrame:
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
+def approx_distinct(col: str, log_size: int = 14) -> Column:
+    """Aggregate: estimated distinct values, near exact for small groups, whose sketches stay small as well."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_size))).cast("double")
+
+
 def sum_by(df: DataFrame, key: str | Sequence[str], *measures: str) -> DataFrame:
     """Several sums per key in one aggregation."""
     return df.groupBy(*_cols(key)).agg(*[F.sum(m).alias(m) for m in measures])

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.parsing import (
     ad_request_time, decimal_long, request_resource, second_param, whitespace_fields,
 )
-from tallyflow.operators.relational import concat_by, count_by, top_n_per_group
+from tallyflow.operators.relational import approx_distinct, concat_by, count_by, top_n_per_group
 from tallyflow.plans.common import load, output_dir, write_with_quarantine
 from tallyflow.sources.files import read_lines
 
@@ -115,10 +115,10 @@ def ad_impressions_clicks(spark: SparkSession, data_dir: str, paths: list[str] |
     return ad_performance(combined)
 
 
-def approx_ad_unique_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per ad (HyperLogLog++ with relative standard deviation ``rsd``)."""
+def approx_ad_unique_users(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct users per ad, from sketches of at most 2**log_size slots that stay small for rare ads."""
     clicks = click_fields(load(spark, data_dir, "ad_clicks"), "line")
-    return clicks.groupBy("ad_id").agg(F.approx_count_distinct("user", rsd).cast("double").alias("approx_users"))
+    return clicks.groupBy("ad_id").agg(approx_distinct("user", log_size).alias("approx_users"))
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.parsing import DIGITS, cdn_fields, cdn_time, utc_date, utc_hour_text
-from tallyflow.operators.relational import distinct_count
+from tallyflow.functions.parsing import DIGITS, cdn_field, cdn_fields, cdn_time, utc_date, utc_hour_text
+from tallyflow.operators.relational import approx_distinct, distinct_count
 from tallyflow.plans.common import load
 
 VIDEO_MARK = ".mp4 "
 
 
 def split_lines(lines: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines with their positional fields as ``f._c0 …`` (NULL where a line is too short)."""
-    return lines.select(*keep, F.col(col).alias("line"), cdn_fields(col).alias("f"))
+    """Lines with the list ``f`` of their positional fields."""
+    # Filters do not pass a generator, so each line is parsed once however many fields they test.
+    return lines.select(*keep, F.col(col).alias("line"), F.inline(F.array(F.struct(cdn_fields(col).alias("f")))))
 
 
 def access_lines(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -34,12 +35,12 @@ def access_lines(spark: SparkSession, data_dir: str, log_path: str | None = None
 def parse_cdn_log(df: DataFrame) -> DataFrame:
     """(file, line_no, ip, ts, request, status) per line; missing or malformed fields are NULL."""
     s = split_lines(df, "line", ("file", "line_no"))
-    status = F.col("f._c6")
+    status = cdn_field("f", 6)
     return s.select(
         "file", "line_no",
-        F.when(F.col("line") != "", F.col("f._c0")).alias("ip"),
-        cdn_time(F.col("f._c3")).alias("ts"),
-        F.col("f._c5").alias("request"),
+        F.when(F.col("line") != "", cdn_field("f", 0)).alias("ip"),
+        cdn_time(cdn_field("f", 3)).alias("ts"),
+        cdn_field("f", 5).alias("request"),
         F.when(status.rlike(DIGITS), status.try_cast("int")).alias("status"),
     )
 
@@ -51,7 +52,7 @@ def cdn_log_parse(spark: SparkSession, data_dir: str, log_path: str | None = Non
 
 def clients(df: DataFrame) -> DataFrame:
     """Field 0 of every non-empty line."""
-    return split_lines(df.where(F.col("line") != ""), "line").select(F.col("f._c0").alias("ip"))
+    return split_lines(df.where(F.col("line") != ""), "line").select(cdn_field("f", 0).alias("ip"))
 
 
 def cdn_unique_ips(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -62,8 +63,8 @@ def cdn_unique_ips(spark: SparkSession, data_dir: str, log_path: str | None = No
 def video_requests(df: DataFrame) -> DataFrame:
     """(video, ip) for lines with six or more fields whose request contains '.mp4 '."""
     s = split_lines(df, "line")
-    return s.where(F.col("f._c5").isNotNull() & F.col("f._c5").contains(VIDEO_MARK)).select(
-        F.col("f._c5").alias("video"), F.col("f._c0").alias("ip")
+    return s.where(cdn_field("f", 5).isNotNull() & cdn_field("f", 5).contains(VIDEO_MARK)).select(
+        cdn_field("f", 5).alias("video"), cdn_field("f", 0).alias("ip")
     )
 
 
@@ -79,7 +80,7 @@ def video_unique_ips(spark: SparkSession, data_dir: str, log_path: str | None =
 
 def hourly_requests(df: DataFrame, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
     """(time 'yyyy-MM-dd HH', count) over lines with a readable time within the year range."""
-    ts = cdn_time(F.col("f._c3"))
+    ts = cdn_time(cdn_field("f", 3))
     s = split_lines(df, "line").select(ts.alias("ts")).where(F.col("ts").isNotNull())
     s = s.where(F.year(utc_date("ts")).between(first_year, last_year))
     return s.groupBy(utc_hour_text("ts").alias("time")).agg(F.count(F.lit(1)).alias("count"))
@@ -87,7 +88,7 @@ def hourly_requests(df: DataFrame, first_year: int = 2000, last_year: int = 2030
 
 def status_hourly(df: DataFrame, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
     """(time, status, count): requests per calendar hour and HTTP status code."""
-    s = split_lines(df, "line").select(cdn_time(F.col("f._c3")).alias("ts"), F.col("f._c6").alias("st"))
+    s = split_lines(df, "line").select(cdn_time(cdn_field("f", 3)).alias("ts"), cdn_field("f", 6).alias("st"))
     s = s.where(F.col("ts").isNotNull() & F.year(utc_date("ts")).between(first_year, last_year) & F.col("st").rlike(DIGITS))
     return s.groupBy(utc_hour_text("ts").alias("time"), F.col("st").try_cast("int").alias("status")).agg(
         F.count(F.lit(1)).alias("count"))
@@ -105,17 +106,15 @@ def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 20
 
 
 def approx_cdn_unique_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients (HyperLogLog++), one row."""
+    """Estimated distinct clients of the whole log (HyperLogLog++), one row."""
     return clients(access_lines(spark, data_dir)).agg(
         F.approx_count_distinct(F.coalesce(F.col("ip"), F.lit("\u0000null")), rsd).cast("double").alias("approx_count")
     )
 
 
-def approx_video_unique_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per video (HyperLogLog++)."""
-    return video_requests(access_lines(spark, data_dir)).groupBy("video").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("approx_count")
-    )
+def approx_video_unique_ips(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct clients per video, from sketches of at most 2**log_size slots that stay small for rare videos."""
+    return video_requests(access_lines(spark, data_dir)).groupBy("video").agg(approx_distinct("ip", log_size).alias("approx_count"))
 
 
 # Reference SQL (DuckDB dialect).  Fields are runs of non-space characters or

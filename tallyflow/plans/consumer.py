@@ -12,7 +12,9 @@ modified in place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,20 +51,22 @@ def commit_offsets(spark: SparkSession, store: str, current: DataFrame, updates:
 
 def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: str, store: str,
             process: Callable[[DataFrame, int], None], initial: Mapping[int, int] | None = None,
-            max_offsets: int = 1000, max_batches: int | None = None, checkpoint: str | None = None) -> DataFrame:
+            max_offsets: int = 1000, max_batches: int | None = None, checkpoint: str | None = None,
+            partitions: Sequence[int] | None = None) -> DataFrame:
     """Process ``topic`` from the stored offsets of ``group`` and return the offsets table at the end.
 
     On a fresh start (no committed offsets) ``initial`` seeds the table;
     partitions without a stored offset start from their earliest offset.
     ``max_batches`` stops after that many non-empty batches, as a stop of
     the consumer would; calling again resumes from the stored offsets.
+    Kafka must be told all ``partitions`` of the topic; files need not.
     """
     stored = load_offsets(spark, store)
     if stored is None:
         rows = [(group, topic, int(p), int(o)) for p, o in (initial or {}).items()]
         stored = commit_offsets(spark, store, spark.createDataFrame(rows, OFFSETS), spark.createDataFrame([], OFFSETS))
     if "kafka.bootstrap.servers" in source:
-        return _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint)
+        return _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint, partitions)
     reader = spark.read.schema(TOPIC_SCHEMA)
     for k, v in source.items():
         if k != "path":
@@ -85,7 +89,13 @@ def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: s
             break
         batch = log.where(cond).checkpoint(eager=True)
         if batch.limit(1).count() == 0:
-            break
+            # Nothing within reach: go on behind the gaps, or stop where no partition has more.
+            ahead = [(F.col("partition") == p) & (F.col("offset") >= start) for p, start in starts.items()]
+            behind = log.where(reduce(or_, ahead)).groupBy("partition").agg(F.min("offset").alias("first")).collect()
+            if not behind:
+                break
+            stored_rows.update({int(r["partition"]): int(r["first"]) for r in behind})
+            continue
         process(batch, batch_id)
         nexts = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
             F.lit(group).alias("group"), F.lit(topic).alias("topic"), F.col("partition").cast("int"), "next_offset")
@@ -98,10 +108,10 @@ def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: s
     return stored
 
 
-def _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint) -> DataFrame:
+def _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint, partitions) -> DataFrame:
     start = {(r["topic"], int(r["partition"])): int(r["next_offset"])
              for r in stored.where((F.col("group") == group) & (F.col("topic") == topic)).collect()}
-    stream = read_topic(spark, [topic], source, start or "earliest", max_offsets)
+    stream = read_topic(spark, [topic], source, start or "earliest", max_offsets, {topic: partitions or ()})
     state = {"stored": stored}
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyflow.operators.relational import approx_distinct
 from tallyflow.plans import ads, cdn
 
 from .reference import duckdb_rows
@@ -26,3 +27,9 @@ def test_approx_counts(spark, data_root, folder):
     approx = cdn.approx_cdn_unique_ips(spark, data_dir).first().approx_count
     exact_all = duckdb_rows(data_dir, cdn.CDN_UNIQUE_IPS_SQL)[0][0]
     assert abs(approx - exact_all) <= 0.05 * exact_all
+
+
+def test_small_groups_are_near_exact(spark):
+    rows = spark.range(240_000).selectExpr("id % 20000 as g", "cast(id as string) as u")
+    got = rows.groupBy("g").agg(approx_distinct("u").alias("n"))
+    assert got.where("abs(n - 12) > 0.6").count() == 0

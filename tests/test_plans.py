@@ -60,3 +60,17 @@ def test_filters_reach_the_parquet_scan(spark, small_dir):
     assert "GreaterThan(age,30)" in text
     heavy = plan(graphs.graph_heavy_edges(spark, small_dir))
     assert "GreaterThan(weight,5)" in heavy
+
+
+def test_cdn_lines_are_parsed_once_with_empty_and_quoted_fields(spark, tables):
+    # Made-up lines: an empty field, and a quote inside a field.
+    lines = ['1.1.1.1  - [01/Jan/2024:10:00:00 +0000] "GET /a b" 200', 'a"b c"d - x', "", None]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    got = [[r.f[i] if r.f and i < len(r.f) else None for i in range(3)] for r in cdn.split_lines(df, "line", ("line_no",)).orderBy("line_no").collect()]
+    assert got == [["1.1.1.1", "", "-"], ['a"b c"d', "-", "x"], ["", None, None], [None] * 3]
+    first = cdn.parse_cdn_log(df).where("line_no = 0").first()
+    assert (first.ip, first.request, first.status) == ("1.1.1.1", "GET /a b", 200)
+    folder = tables(access_log=df)
+    for job in (cdn.cdn_hourly_requests, cdn.cdn_status_hourly, cdn.video_unique_ips):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1

@@ -105,6 +105,16 @@ def test_consumer_resumes_from_stored_offsets(spark, tmp_path):
     assert sorted(set(seen)) == [(0, o) for o in range(7)] + [(1, o) for o in range(3, 7)]
 
 
+def test_consumer_passes_offset_gaps(spark, tmp_path):
+    folder, store, seen = str(tmp_path / "log"), str(tmp_path / "offsets"), []
+    spark.sql("""SELECT cast(null AS binary) AS key, cast('x' AS binary) AS value, 't' AS topic, p AS partition, o AS offset,
+                 timestamp'2024-01-01' AS timestamp, 0 AS timestampType
+                 FROM VALUES (0, 0L), (0, 4L), (0, 5004L), (1, 90000L) AS v(p, o)""").write.parquet(folder)
+    final = consumer.consume(spark, {"path": folder}, "t", "g", store, lambda b, _: seen.extend(r.offset for r in b.collect()), {1: 7}, max_offsets=5)
+    assert sorted(seen) == [0, 4, 5004, 90000]
+    assert sorted((r.partition, r.next_offset) for r in final.collect()) == [(0, 5005), (1, 90001)]
+
+
 def test_kafka_start_offsets_fill_unlisted_partitions():
     text = starting_offsets_json({("t", 0): 5}, {"t": [0, 1]})
     assert text == '{"t": {"0": 5, "1": -2}}'
