@@ -2,13 +2,16 @@
 
 Runs one job over the tables in ``--data`` and writes its result to
 ``--out`` (Parquet by default).  Parameters are passed to the job as
-keyword arguments; numbers are converted, other values stay text.
+keyword arguments; numbers, and JSON lists and objects such as
+``source={"kafka.bootstrap.servers": "host:9092"}``, are converted; other
+values stay text.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from tallyflow.plans import ads, cdn, consumer, databases, flowers, graphs, social, streams, tables, text, weblog
@@ -58,13 +61,15 @@ JOBS = {
     "hot_words_sliding": streams.hot_words_sliding,
     "running_word_totals": streams.running_word_totals,
     "marked_log_reformat": streams.marked_log_reformat,
+    "access_log_publish": streams.access_log_publish,
+    "running_word_count_per_record": streams.running_word_count_per_record,
     "telemetry_positions_jdbc": streams.telemetry_positions_jdbc,
 }
 
 
 def parse_value(text: str):
-    """A parameter's text as an int, a float or unchanged."""
-    for kind in (int, float):
+    """A parameter's text as an int, a float, a JSON list or object, or unchanged."""
+    for kind in (json.loads,) if text.startswith(("[", "{")) else (int, float):
         try:
             return kind(text)
         except ValueError:
