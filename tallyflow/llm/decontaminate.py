@@ -1,8 +1,9 @@
 """Find test items inside training texts, also when copies were edited.
 
-Rare word n-grams of the items seed the search: where a text holds one, the
-item is aligned with the words around it by Smith-Waterman, and the score per
-word of the item tells copies from chance.
+All word n-grams of the items seed the search: where a text holds one, the item
+is aligned with the words around it by Smith-Waterman, and the score per word of
+the item tells copies from chance.  Frequent n-grams meet many texts by chance;
+a cheap upper bound of the score spares those the alignment.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes, wor
 
 SLICE_BYTES = 1 << 20
 ALIGN_CELLS = 1 << 21
+#: Pairs of a text and an item that are looked at together.
+PAIRS = 1 << 18
+#: Slots of the hashed set of words that each item has.
+SLOTS = 1024
 SLACK = 16
 LEAKS = "array<struct<item_id:string,score:double>>"
 #: ASCII characters other than letters and digits separate words.
@@ -51,11 +56,12 @@ def _grams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
 
 @dataclass
 class Items:
-    """A block of test items: their word hashes and the n-grams that seed the search, sorted by hash."""
+    """A block of test items: their word hashes, a bit set of them per item, and the n-grams, sorted by hash."""
 
     ids: list
     hashes: np.ndarray
     bounds: np.ndarray
+    known: np.ndarray
     n: int
     grams: np.ndarray
     places: np.ndarray
@@ -65,7 +71,10 @@ class Items:
         hashes, bounds = _word_hashes(pa.array(texts, pa.string()))
         grams, places = _grams(hashes, bounds, n)
         order = np.argsort(grams, kind="stable")
-        return cls(ids, hashes, bounds, n, grams[order], places[order])
+        known, slot = np.zeros((len(ids), SLOTS // 8), np.uint8), hashes % np.uint64(SLOTS)
+        owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
+        np.bitwise_or.at(known, (owner, slot >> np.uint64(3)), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
+        return cls(ids, hashes, bounds, known, n, grams[order], places[order])
 
     def found(self, grams: np.ndarray) -> np.ndarray:
         """Numbers of those n-grams that some item has."""
@@ -75,21 +84,6 @@ class Items:
         at = np.minimum(np.searchsorted(self.grams, grams[likely]), max(len(self.grams) - 1, 0))
         return likely[self.grams[at] == grams[likely]] if len(self.grams) else likely[:0]
 
-    def rare(self, counts: dict[int, int], stretch: int) -> Items:
-        """The same items seeded by the rarest n-gram of every ``stretch`` neighbouring ones."""
-        by_place = np.argsort(self.places)
-        places = self.places[by_place]
-        owner = np.searchsorted(self.bounds, places, "right")
-        count = np.array([counts.get(int(g), 0) for g in self.grams.view(np.int64)[by_place]], np.int64)
-        keep = np.zeros(len(places), bool)
-        for at in range(len(places)):
-            near = np.arange(at, min(at + stretch, len(places)))
-            near = near[owner[near] == owner[at]]
-            if len(near) == stretch or at == 0 or owner[at - 1] != owner[at]:
-                keep[near[np.argmin(count[near])]] = True
-        chosen = np.isin(self.places, places[keep])
-        return Items(self.ids, self.hashes, self.bounds, self.n, self.grams[chosen], self.places[chosen])
-
 
 def align(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Best Smith-Waterman score of each item row with its text row: 1 a match, -1 a change, a word more or a word less.
@@ -112,31 +106,61 @@ def _padded(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, blank: int
     return np.where(at < ends[:, None], values[np.minimum(at, len(values) - 1)], np.uint64(blank))
 
 
-def scores(column: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, item number, score per item word) of every pair that shares a seed."""
+def _within_reach(items: Items, hashes: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A score that no alignment of each item with its stretch of text exceeds.
+
+    A word that the item has adds 1 at most and any other word inside the
+    alignment costs 1, so the best sum over neighbouring words is a limit.
+    """
+    best = np.zeros(len(item), np.int32)
+    total, low = best.copy(), best.copy()
+    slot = (hashes % np.uint64(SLOTS)).astype(np.int32)
+    for k in range(int((stop - start).max(initial=0))):
+        word = slot[np.minimum(start + k, len(slot) - 1)]
+        has = (items.known[item, word >> 3] >> (word & 7).astype(np.uint8) & 1).astype(bool) & (start + k < stop)
+        total += np.where(has, 1, -1).astype(np.int32)
+        np.minimum(low, total, out=low)
+        np.maximum(best, total - low, out=best)
+    return best
+
+
+def scores(column: pa.Array, items: Items, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text number, item number, score per item word) of pairs that share an n-gram and may reach ``least``; a pair can come twice."""
     hashes, bounds = _word_hashes(column)
     grams, places = _grams(hashes, bounds, items.n)
     hit = items.found(grams)
     low, high = (np.searchsorted(items.grams, grams[hit], side) for side in ("left", "right"))
-    here = np.repeat(places[hit], high - low)
-    if not len(here):
-        return here, here, np.zeros(0)
+    ahead, begin = np.append(0, np.cumsum(high - low)), 0
+    while begin < len(hit):
+        end = max(begin + 1, int(np.searchsorted(ahead, ahead[begin] + PAIRS, "right")) - 1)
+        yield _aligned(items, hashes, bounds, places[hit[begin:end]], low[begin:end], high[begin:end], least)
+        begin = end
+
+
+def _aligned(items: Items, hashes: np.ndarray, bounds: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray,
+             least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``scores`` of the n-grams at these places of the texts, which are numbers low to high of the items' n-grams."""
+    here = np.repeat(places, high - low)
     seed = items.places[np.repeat(low, high - low) + np.arange(len(here)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
     text = np.searchsorted(bounds, here, "right") - 1
     item = np.searchsorted(items.bounds, seed, "right") - 1
     shift = (here - (seed - items.bounds[item])) // SLACK * SLACK
-    text, item, shift = np.unique(np.stack([text, item, shift]), axis=1)
+    order = np.lexsort((shift, item, text))
+    text, item, shift = text[order], item[order], shift[order]
+    new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0))
+    text, item, shift = text[new], item[new], shift[new]
     size = items.bounds[item + 1] - items.bounds[item]
-    order = np.argsort(size, kind="stable")
-    text, item, shift, size = text[order], item[order], shift[order], size[order]
+    start, stop = np.maximum(shift - SLACK, bounds[text]), np.minimum(shift + size + 2 * SLACK, bounds[text + 1])
+    live = np.flatnonzero(_within_reach(items, hashes, item, start, stop) / size >= least)
+    live = live[np.argsort(size[live], kind="stable")]
+    text, item, start, stop, size = text[live], item[live], start[live], stop[live], size[live]
     out, at = np.zeros(len(text)), 0
     while at < len(text):
         # As many pairs at once as fit the cells, the longest item counting for all of them.
         ahead = np.arange(1, len(text) - at + 1) * (size[at:] + 3 * SLACK)
         end = at + max(1, int(np.searchsorted(ahead, ALIGN_CELLS, "right")))
-        t, i, s = text[at:end], item[at:end], shift[at:end]
-        start, stop = np.maximum(s - SLACK, bounds[t]), np.minimum(s + size[at:end] + 2 * SLACK, bounds[t + 1])
-        out[at:end] = align(_padded(items.hashes, items.bounds[i], items.bounds[i + 1], 0), _padded(hashes, start, stop, 1)) / size[at:end]
+        i = item[at:end]
+        out[at:end] = align(_padded(items.hashes, items.bounds[i], items.bounds[i + 1], 0), _padded(hashes, start[at:end], stop[at:end], 1)) / size[at:end]
         at = end
     return text, item, out
 
@@ -155,31 +179,16 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str, n: int, limit: in
         yield Items.of(ids, texts, n)
 
 
-def gram_counts(docs: DataFrame, text: str, items: Items) -> dict[int, int]:
-    """How often each n-gram of the items occurs in all of ``docs``; as many entries at most as the items have n-grams."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = np.unique(shared.value.grams), None
-        total = np.zeros(len(found), np.int64)
-        for batch in batches:
-            for a, b in slices(batch.column(0), SLICE_BYTES):
-                grams, _ = _grams(*_word_hashes(batch.column(0).slice(a, b - a)), shared.value.n)
-                np.add.at(total, np.searchsorted(found, grams[shared.value.found(grams)]), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[total > 0].view(np.int64)), pa.array(total[total > 0])], ["gram", "n"])
-
-    return {r["gram"]: r["n"] for r in docs.select(F.lower(text)).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-
-
 def _leaks(items: Broadcast, least: float) -> Callable[[Column], Column]:
     """The vectorized function that lists the items of one block in each text."""
     @arrow_udf(LEAKS)
     def of(column: pa.Array) -> pa.Array:
         leaks: list[dict] = [{} for _ in range(len(column))]
         for a, b in slices(column, SLICE_BYTES):
-            for t, i, s in zip(*(x.tolist() for x in scores(column.slice(a, b - a), items.value))):
-                if s >= least:
-                    leaks[a + t][i] = max(s, leaks[a + t].get(i, 0.0))
+            for found in scores(column.slice(a, b - a), items.value, least):
+                for t, i, s in zip(*(x.tolist() for x in found)):
+                    if s >= least:
+                        leaks[a + t][i] = max(s, leaks[a + t].get(i, 0.0))
         kind = pa.list_(pa.struct([("item_id", pa.string()), ("score", pa.float64())]))
         return pa.array([[{"item_id": items.value.ids[i], "score": s} for i, s in sorted(own.items())] for own in leaks], kind)
 
@@ -187,18 +196,19 @@ def _leaks(items: Broadcast, least: float) -> Callable[[Column], Column]:
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-               n: int = 3, stretch: int = 3, least: float = 0.4, name: str = "leaks") -> DataFrame:
+               n: int = 3, least: float = 0.4, name: str = "leaks") -> DataFrame:
     """Add an array of (item_id, score) to each text: the test items that it holds, exactly or edited.
 
     score: alignment score by words of the item, 1.0 for an exact copy; pairs
     under ``least`` are left out.  Case and punctuation do not count.  The
     benchmark is a stated set of queries and is sent to the workers in blocks of
-    bounded size.  Null texts hold nothing; null items and items of fewer than
-    ``n`` words are never found; without items the arrays are empty.
+    bounded size.  A copy is found if it kept ``n`` words in a row.  Null texts
+    hold nothing; null items and items of fewer than ``n`` words are never
+    found; without items the arrays are empty.
     """
     found = [F.array().cast(LEAKS)]
     for block in item_blocks(benchmark, item_id, item_text, n):
-        items = docs.sparkSession.sparkContext.broadcast(block.rare(gram_counts(docs, text, block), stretch))
+        items = docs.sparkSession.sparkContext.broadcast(block)
         found.append(_leaks(items, least)(F.lower(F.col(text))))
     return docs.withColumn(name, F.concat(*found))
 

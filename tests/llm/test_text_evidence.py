@@ -72,3 +72,14 @@ def test_exact_and_edited_items_are_found(spark):
     assert all(r["score"] == 1 for r in got if r["doc_id"] % 4 == 0)
     assert find_leaks(df.limit(0), bench).count() == 0
     assert mark_leaks(df, bench.limit(0)).where("size(leaks) > 0").count() == 0
+
+
+def test_items_with_every_fourth_word_replaced_are_found(spark):
+    # Items and their damaged copies are made up for the test.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    items = [" ".join(word() for _ in range(rng.randint(16, 50))) for _ in range(40)]
+    copies = [" ".join(word() if i % 4 == k % 4 else w for i, w in enumerate(x.split())) for k, x in enumerate(items)]
+    df = spark.createDataFrame([(k, f"{word()} {x} {word()}") for k, x in enumerate(copies)], "doc_id long, text string")
+    got = find_leaks(df, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(k, k) for k in range(40)]
