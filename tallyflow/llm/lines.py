@@ -9,6 +9,7 @@ are verified by a banded edit distance on bit vectors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,6 +25,8 @@ from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
 from tallyflow.session import ensure_checkpoint_dir
 
 SLICE_BYTES = 1 << 20
+#: A letter or digit: any character but ASCII signs, white space and controls.
+LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,15 +163,18 @@ def _contents(docs: DataFrame, text: str, places: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = 2, min_chars: int = 32) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and the number of them as ``removed_lines``.
 
-    A line of ``min_chars`` characters or more goes if the same line, or one at
-    most ``max_edits`` edits (on UTF-8 bytes) from it, comes earlier: in a
-    document with a smaller id, or higher up.  Shorter lines stay, as do the
-    order of lines and all rows; a null text stays null; rows alike in id and
-    text are one document and stay alike.  Documents with a null id come first.
+    A line goes if the same line comes earlier: in a document with a smaller id,
+    or higher up.  A line of ``min_chars`` characters or more also goes if an
+    earlier one is at most ``max_edits`` edits (on UTF-8 bytes) from it.  Shorter
+    lines without a letter or digit stay, as they only set out the text: blank
+    lines, braces, rules.  The order of lines and all rows stay; a null text stays
+    null; rows alike in id and text are one document and stay alike.  Documents
+    with a null id come first.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
-    parts = rows.select(F.col(doc_id).alias("_id"), "_row", F.posexplode(F.split(text, "\n")).alias("_at", "_line")).where(F.length("_line") >= min_chars)
+    parts = rows.select(F.col(doc_id).alias("_id"), "_row", F.posexplode(F.split(text, "\n")).alias("_at", "_line"))
+    parts = parts.where((F.length("_line") >= min_chars) | F.col("_line").rlike(LETTER))
     places = parts.groupBy(F.xxhash64("_line").alias("line")).agg(F.min(F.struct("_id", "_row", "_at")).alias("place"))
     pairs = _meeting(docs, text, max_edits, min_chars).checkpoint()
     wanted = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
@@ -179,12 +185,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     @arrow_udf("struct<text:string,removed:long>")
     def rebuilt(column: pa.Array, kept: pa.Array) -> pa.Array:
-        texts, removed = [], []
+        texts, removed, letter = [], [], re.compile(LETTER).search
         for a, b in slices(column, SLICE_BYTES):
             new = []
             for whole, places in zip(column.slice(a, b - a).to_pylist(), kept.slice(a, b - a).to_pylist()):
                 places, old = set(places or ()), (whole or "").split("\n")
-                left = [x for i, x in enumerate(old) if len(x) < min_chars or i in places]
+                left = [x for i, x in enumerate(old) if i in places or len(x) < min_chars and not letter(x)]
                 new.append(None if whole is None else "\n".join(left))
                 removed.append(len(old) - len(left))
             texts.append(pa.array(new, pa.string()))

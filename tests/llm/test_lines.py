@@ -43,9 +43,11 @@ def test_lines_equal_brute_force(spark):
         keep = []
         for x in (text or "").split("\n"):
             if len(x) < 20:
-                keep.append(x)
+                if x not in seen or not x.strip():
+                    keep.append(x)
+                seen.append(x)
                 continue
-            if not any(abs(len(x) - len(y)) < 5 and (x == y or len(x) < 99 and distance(x, y) <= 2 or len(x) > 99) for y in seen):
+            if not any(len(y) >= 20 and abs(len(x) - len(y)) < 5 and (x == y or len(x) < 99 and distance(x, y) <= 2 or len(x) > 99) for y in seen):
                 keep.append(x)
             seen.append(x)
         want[i] = None if text is None else "\n".join(keep)
@@ -53,3 +55,9 @@ def test_lines_equal_brute_force(spark):
     assert len(got) == len(rows) + 2 and {r["doc_id"]: r["text"] for r in got} == want
     assert sum(r["removed_lines"] for r in got) > 40
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\n\n{\n  a = 1\n}\nÉté"), (2, "All rights reserved\n\n{\n  a = 1\n}\nAll rights reserved."), (3, "Été\n----\n----\n7\n7")]
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("All rights reserved\n\n{\n}", 2), 3: ("----\n----\n7", 2)}
