@@ -3,21 +3,28 @@
 Two lines within ``max_edits`` edits share at least one of the
 ``max_edits + 1`` segments of the shorter one, almost in place.  Distinct lines
 are indexed by their segments and probe the index with the few substrings that
-can match, for their own length and those a little shorter.  Pairs that meet
-are verified by a banded edit distance on bit vectors.
+can match, for their own length and those a little shorter.
+
+Lines of ``LONG`` bytes or more may differ by a tenth of their length.  That many
+edits would need too many segments, so these lines meet by anchors: the least
+hash of a substring in every window.  Lines that have an unbroken stretch of a
+window in common, about a third of the shortest line of their size class, share
+an anchor wherever the stretch lies.
+
+Pairs that meet are verified by their edit distance on bit vectors.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -25,6 +32,8 @@ from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
 from tallyflow.session import ensure_checkpoint_dir
 
 SLICE_BYTES = 1 << 20
+#: Bytes from which on the limit of edits grows with the line.
+LONG = 128
 #: A letter or digit: any character but ASCII signs, white space and controls.
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -58,6 +67,70 @@ def line_keys(column: pa.Array, edits: int, probe: bool) -> Iterator[tuple[np.nd
                 yield mixed(hashes.of(begin, begin + size[ok]) + salt * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), number[ok]
 
 
+def line_anchors(column: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(key, line number) of the anchors of long lines; the last 5 bits of a key are the size class, the power of two below the length.
+
+    A line also has the anchors of the class below if a near line may be in it; the
+    first class takes in the shorter lines that may be near one of its own.
+    """
+    length = np.diff(text_bytes(column)[1])
+    shortest, first = length - np.maximum(edits, length // 10), LONG.bit_length() - 1
+    for size in range(first, max(first + 1, int(length.max(initial=0)).bit_length())):
+        low = LONG - allowed_edits(LONG, edits) if size == first else 1 << size
+        number = np.flatnonzero((length >= low) & (shortest < 2 << size))
+        if not len(number):
+            continue
+        data, bounds = text_bytes(column.take(pa.array(number)))
+        window = max(1, ((1 << size) - edits) // (edits + 1))
+        piece = max(1, window // 2)
+        at = np.arange(len(data) - piece + 1)
+        least, seen, wanted = SubstringHashes(data).of(at, at + piece), 1, window - piece + 1
+        while seen < wanted:
+            step = min(seen, wanted - seen)
+            least, seen = np.minimum(least[:-step], least[step:]), seen + step
+        owner = np.repeat(np.arange(len(number)), np.diff(bounds))[:len(least)]
+        new = np.arange(len(least)) + window <= bounds[owner + 1]
+        new[1:] &= (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+        yield (mixed(least[new]) >> np.uint64(5) << np.uint64(5) | np.uint64(size)).view(np.int64), number[owner[new]]
+
+
+def allowed_edits(longer: int, edits: int) -> int:
+    """The most edits between two near lines, by the bytes of the longer one."""
+    return max(edits, longer // 10) if longer >= LONG else edits
+
+
+def close(a: bytes, b: bytes, edits: int) -> bool:
+    """Whether two byte strings are at most ``edits`` edits apart, for any number of edits."""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    for _ in range(2):
+        # What both begin with goes, then what both end with.
+        size = min(len(a), len(b))
+        differ = np.frombuffer(a, np.uint8, size) != np.frombuffer(b, np.uint8, size)
+        same = int(differ.argmax()) if differ.any() else size
+        a, b = a[same:][::-1], b[same:][::-1]
+    if not a or not b:
+        return max(len(a), len(b)) <= edits
+    counts = np.bincount(np.frombuffer(a, np.uint8), minlength=256) - np.bincount(np.frombuffer(b, np.uint8), minlength=256)
+    if max(counts[counts > 0].sum(), -counts[counts < 0].sum()) > edits:
+        return False
+    places: dict[int, int] = {}
+    for i, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, top = (1 << len(a)) - 1, len(a) - 1
+    up, down, last = full, 0, len(a)
+    for left, letter in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(letter, 0)
+        level = ((same & up) + up ^ up | same | down) & full
+        right_up, right_down = down | full & ~(level | up), level & up
+        last += (right_up >> top & 1) - (right_down >> top & 1)
+        if last - left > edits:
+            return False
+        right_up, right_down = (right_up << 1 | 1) & full, right_down << 1 & full
+        up, down = right_down | full & ~(level | right_up), level & right_up
+    return last <= edits
+
+
 def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     """Whether the UTF-8 bytes of each pair of texts are at most ``edits`` edits apart.
 
@@ -109,36 +182,49 @@ def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     return near
 
 
-def _keys(docs: DataFrame, text: str, edits: int, min_chars: int, probe: bool) -> DataFrame:
-    """Distinct (key, line, sketch) of all long lines, dealt out by key; a batch names a line that it repeats once."""
+def _keys(docs: DataFrame, text: str, min_chars: int, keys: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], low: int, high: int) -> DataFrame:
+    """Distinct (key, line, sketch) of lines of ``low`` to ``high`` - 1 bytes, dealt out by key; a batch names a line that it repeats once."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0), SLICE_BYTES):
                 lines = pc.list_flatten(pc.split_pattern(batch.column(0).slice(a, b - a), "\n"))
                 lines = pc.unique(lines.filter(pc.greater_equal(pc.utf8_length(lines), min_chars)))
+                size = pc.binary_length(lines)
+                lines = lines.filter(pc.and_(pc.greater_equal(size, low), pc.less(size, high)))
                 ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64)
                 sketch = _sketch(*text_bytes(lines))
-                for key, number in line_keys(lines, edits, probe):
+                for key, number in keys(lines):
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number]), pa.array(sketch[number])], ["key", "line", "sketch"])
 
     return docs.select(text).mapInArrow(of, "key long, line long, sketch int").repartition("key").distinct()
 
 
 def _meeting(docs: DataFrame, text: str, edits: int, min_chars: int) -> DataFrame:
-    """(line, other): pairs of distinct long lines, by hash, that share a segment and nearly the same letters."""
-    index = _keys(docs, text, edits, min_chars, False).select("key", F.col("line").alias("other"), F.col("sketch").alias("_s"))
-    count = lambda c, k: F.shiftrightunsigned(c, 4 * k).bitwiseAND(15)
-    apart = [F.abs(count("sketch", k) - count("_s", k)) for k in range(8)]
-    apart = reduce(lambda a, b: a + b, [F.least(d, 16 - d) for d in apart])
-    met = _keys(docs, text, edits, min_chars, True).join(index, "key").where((F.col("line") != F.col("other")) & (apart <= 2 * edits))
-    return met.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
+    """(line, other): pairs of distinct lines, by hash, that share a segment or an anchor and nearly the same letters."""
+    def met(keys: DataFrame, index: DataFrame, most: Column) -> DataFrame:
+        index = index.select("key", F.col("line").alias("other"), F.col("sketch").alias("_s"))
+        count = lambda c, k: F.shiftrightunsigned(c, 4 * k).bitwiseAND(15)
+        apart = [F.abs(count("sketch", k) - count("_s", k)) for k in range(8)]
+        apart = reduce(lambda a, b: a + b, [F.least(d, 16 - d) for d in apart])
+        return keys.join(index, "key").where((F.col("line") != F.col("other")) & (apart <= 2 * most))
+
+    segments = [_keys(docs, text, min_chars, lambda lines, probe=probe: line_keys(lines, edits, probe), 0, LONG + edits) for probe in (True, False)]
+    anchors = _keys(docs, text, min_chars, lambda lines: line_anchors(lines, edits), LONG - allowed_edits(LONG, edits), 1 << 31)
+    # The longest line with anchors of a size class is a ninth longer than the class.
+    most = F.greatest(F.lit(edits), F.ceil(F.pow(F.lit(2.0), F.col("key").bitwiseAND(31)) * 2 / 9))
+    pairs = met(*segments, F.lit(edits)).select("line", "other").union(met(anchors, anchors, most).where("line < other").select("line", "other"))
+    return pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
 
 
 def _near(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """Those pairs of lines that are within the edits."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = within_edits(batch.column("content"), batch.column("_content"), edits)
+            left, right = batch.column("content"), batch.column("_content")
+            near = within_edits(left, right, edits)
+            size = np.maximum(np.diff(text_bytes(left)[1]), np.diff(text_bytes(right)[1]))
+            for i in np.flatnonzero(~near & (size >= LONG)).tolist():
+                near[i] = close(left[i].as_py().encode(), right[i].as_py().encode(), allowed_edits(int(size[i]), edits))
             yield batch.select(["line", "other"]).filter(pa.array(near))
 
     texts = lines.select(F.col("line").alias("other"), F.col("content").alias("_content"))
@@ -165,8 +251,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     A line goes if the same line comes earlier: in a document with a smaller id,
     or higher up.  A line of ``min_chars`` characters or more also goes if an
-    earlier one is at most ``max_edits`` edits (on UTF-8 bytes) from it.  Shorter
-    lines without a letter or digit stay, as they only set out the text: blank
+    earlier one is at most ``max_edits`` edits (on UTF-8 bytes) from it, or, for
+    lines of ``LONG`` bytes or more, a tenth of the longer one's bytes, if the two
+    have an unbroken stretch of about a third of the line in common.  Shorter lines without a letter or digit stay, as they only set out the text: blank
     lines, braces, rules.  The order of lines and all rows stay; a null text stays
     null; rows alike in id and text are one document and stay alike.  Documents
     with a null id come first.

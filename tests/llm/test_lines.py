@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from tallyflow.llm.lines import drop_repeated_lines, within_edits
+from tallyflow.llm.lines import allowed_edits, close, drop_repeated_lines, within_edits
 
 
 def distance(a, b):
@@ -29,6 +29,7 @@ def test_banded_distance_equals_the_full_table():
     for edits in (1, 2, 4):
         got = within_edits(pa.array(left), pa.array(right), edits)
         assert got.tolist() == [distance(a, b) <= edits for a, b in zip(left, right)]
+        assert got.tolist() == [close(a.encode(), b.encode(), edits) for a, b in zip(left, right)]
 
 
 def test_lines_equal_brute_force(spark):
@@ -47,7 +48,7 @@ def test_lines_equal_brute_force(spark):
                     keep.append(x)
                 seen.append(x)
                 continue
-            if not any(len(y) >= 20 and abs(len(x) - len(y)) < 5 and (x == y or len(x) < 99 and distance(x, y) <= 2 or len(x) > 99) for y in seen):
+            if not any(len(y) >= 20 and abs(len(x) - len(y)) < 5 and (x == y or len(x) < 99 and distance(x, y) <= allowed_edits(max(len(x.encode()), len(y.encode())), 2) or len(x) > 99) for y in seen):
                 keep.append(x)
             seen.append(x)
         want[i] = None if text is None else "\n".join(keep)
@@ -61,3 +62,14 @@ def test_short_lines_repeat_exactly(spark):
     rows = [(1, "All rights reserved.\n\n{\n  a = 1\n}\nÉté"), (2, "All rights reserved\n\n{\n  a = 1\n}\nAll rights reserved."), (3, "Été\n----\n----\n7\n7")]
     got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("All rights reserved\n\n{\n}", 2), 3: ("----\n----\n7", 2)}
+
+
+def test_long_lines_with_a_replaced_word_go(spark):
+    # Lines made up for the test: random words, and copies with one or two words replaced.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    lines = [[word() for _ in range(n)] for n in range(20, 120)]
+    copies = [[word() if i in (n // 5, n // 2)[:1 + n % 2] else w for i, w in enumerate(x)] for n, x in enumerate(lines, 20)]
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines + copies)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in got if r["removed_lines"]) == list(range(100, 200))
