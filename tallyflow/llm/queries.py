@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm import chat, language, mixing, quality
+from tallyflow.llm.clusters import cluster_vectors
+from tallyflow.llm.copies import mark_exact_copies
 from tallyflow.llm.decontaminate import find_leaks
 from tallyflow.llm.lines import drop_repeated_lines
 from tallyflow.llm.passages import drop_repeated_passages
 from tallyflow.llm.personal import RULES, find_personal_data, span_list
 from tallyflow.llm.simhash import near_duplicate_groups
 from tallyflow.llm.tokens import token_count
+from tallyflow.llm.whitening import fit_whitening, usable, whiten
 from tallyflow.session import ensure_checkpoint_dir, read_table
 
 
@@ -83,3 +88,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, at most two differing bits."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, radius=2)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of all that have exactly the same text: the one with the largest id."""
+    marked = mark_exact_copies(read_table(spark, data_dir, "documents"), keep="largest")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, one row each.
+
+    A deviation beyond 64 bits, which takes millions of vectors, is null.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors)
+    rows = whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(e).cast("double") for e in fit.explained]) if fit else F.array().cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.rows if fit else 0).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                       "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, in steps of 1/64, with the spread of its cluster and of all."""
+    vectors = read_table(spark, data_dir, "embeddings").where(usable("embedding") & (F.size("embedding") == 64))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("int"))
+    assigned, centroids = cluster_vectors(vectors.select("vec_id", steps.alias("vector")), k=16, rounds=3)
+    spread = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    return assigned.select("vec_id", "cluster", "distance", F.get(F.array(*[F.lit(spread.get(i, 0)).cast("long") for i in range(len(centroids))]).cast("array<long>"), "cluster").alias("cluster_inertia"),
+                           F.lit(sum(spread.values())).cast("long").alias("inertia"), F.get(F.array(*map(F.lit, digests)).cast("array<string>"), "cluster").alias("centroid_sha256"))
