@@ -14,7 +14,7 @@ import inspect
 import json
 import sys
 
-from tallyflow.plans import ads, cdn, consumer, databases, flowers, graphs, social, streams, tables, text, weblog
+from tallyflow.plans import ads, cdn, consumer, databases, flowers, graphs, searches, social, streams, tables, text, vehicles, weblog
 from tallyflow.session import build_session
 
 JOBS = {
@@ -64,6 +64,18 @@ JOBS = {
     "access_log_publish": streams.access_log_publish,
     "running_word_count_per_record": streams.running_word_count_per_record,
     "telemetry_positions_jdbc": streams.telemetry_positions_jdbc,
+    "ad_daily_report": ads.ad_daily_report,
+    "ad_user_retention": ads.ad_user_retention,
+    "cdn_traffic_daily": cdn.cdn_traffic_daily,
+    "web_sessions": weblog.web_sessions,
+    "influence_rank": graphs.influence_rank,
+    "follow_suggestions": graphs.follow_suggestions,
+    "requests_by_city_stream": streams.running_requests_by_city,
+    "requests_by_city_daily": searches.requests_by_city_daily,
+    "hot_words_sliding_watermarked": searches.hot_words_sliding_watermarked,
+    "vehicle_latest_positions": vehicles.vehicle_latest_positions,
+    "vehicle_daily_report": vehicles.vehicle_daily_report,
+    "topic_batch_counts_bounded": streams.topic_batch_counts_bounded,
 }
 
 

@@ -79,6 +79,13 @@ def http_time(col: str | Column) -> Column:
     return F.when(shaped, utc_timestamp(c, HTTP_TIME_FORMAT))
 
 
+def second_time(col: str | Column) -> Column:
+    """Timestamp of 'yyyy-MM-dd HH:mm:ss' text, NULL unless it names a real instant."""
+    c = as_column(col)
+    shaped = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(shaped, utc_timestamp(c, "yyyy-MM-dd HH:mm:ss"))
+
+
 # --- Ad request log -----------------------------------------------------------------
 
 URI_PREFIX = "requestURI:/"
@@ -140,3 +147,19 @@ def strict_long(col: str | Column) -> Column:
     """Optional '-' then digits, nothing else, as a long; NULL otherwise or on overflow."""
     c = as_column(col)
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast("long"))
+
+
+def digits_long(col: str | Column) -> Column:
+    """Digits and nothing else, as a long; NULL otherwise or on overflow."""
+    c = as_column(col)
+    return F.when(c.rlike(DIGITS), c.try_cast("long"))
+
+
+# Midnight that begins the year 10000, in milliseconds since 1970.
+YEAR_10000_MS = 253_402_300_800_000
+
+
+def epoch_date(col: str | Column) -> Column:
+    """UTC date of a time in epoch milliseconds written as digits, before the year 10000; NULL otherwise."""
+    ms = digits_long(col)
+    return F.when(ms < YEAR_10000_MS, F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")))

@@ -9,11 +9,15 @@ convergence count.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.relational import bucket_table, hot_keys, left_join, spread_join, top_n_per_group
 from tallyflow.session import ensure_checkpoint_dir
 
 
@@ -134,8 +138,6 @@ def max_degrees(edges: DataFrame) -> DataFrame:
 def with_degrees(g: Graph) -> DataFrame:
     """Every vertex (ids of vertices or edge endpoints) with in- and out-degree, 0 when none."""
     ids = build_graph(g.vertices.select("id"), g.edges.select("src", "dst")).vertices
-    from tallyflow.operators.relational import left_join
-
     d = degrees(g.edges).select("id", "in_degree", "out_degree")
     return left_join(ids.select("id"), d, "id", {"in_degree": 0, "out_degree": 0})
 
@@ -151,6 +153,36 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def stored_out_edges(edges: DataFrame, limit: int = 1_000_000) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins rows with a column ``src`` to the out-edges of that vertex.
+
+    The edges are stored in buckets by source once, so a loop shuffles only the
+    rows it brings along.  Edges of a vertex with more than ``limit`` of them lie
+    in several buckets.  The stored table is dropped when the block ends, so what
+    is built from it must be checkpointed by then.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot, parts = _cut(hot_keys(edges, "src", limit)), F.coalesce("parts", F.lit(1))
+    split = hot.limit(1).count() > 0
+    keys = ["src", "_part"] if split else ["src"]
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), "src", "left").withColumn("_part", part).drop("parts") if split else rows
+
+    name = f"out_edges_{uuid.uuid4().hex}"
+    stored = bucket_table(dealt(edges, F.pmod(F.xxhash64("dst"), parts).cast("int")).repartition(buckets, *keys), name, keys, buckets)
+
+    def out(rows: DataFrame) -> DataFrame:
+        return dealt(rows, F.explode(F.sequence(F.lit(0), parts - 1))).join(stored, keys).drop("_part")
+
+    try:
+        yield out
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight") -> DataFrame:
     """(id, distance): least total weight of a directed path from ``source``; NULL if unreachable.
 
@@ -158,22 +190,21 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     whose distance improved in the previous round to their out-edges, keeps
     the best candidate per target and merges it into the distance table,
     flagging the rows that improved.  One checkpoint per round cuts the
-    lineage.  Parallel edges are first reduced to their cheapest.  A small
-    frontier is broadcast to the stored edges; a large one is shuffled with
-    them.  Negative weights are rejected.
+    lineage.  Parallel edges are first reduced to their cheapest.  Only the
+    frontier travels to the edges, which stay in their buckets.  Negative
+    weights are rejected.
     """
     e = edges.where(F.col(weight).isNotNull()).groupBy("src", "dst").agg(F.min(weight).cast("long").alias("w"))
     if e.where(F.col("w") < 0).limit(1).count() > 0:
         raise ValueError("negative edge weight")
-    e = _cut(e.repartition("src"))
-    spark = edges.sparkSession
-    dist = _cut(spark.createDataFrame([(int(source), 0, True)], "id long, d long, changed boolean"))
-    while dist.where("changed").limit(1).count() > 0:
-        frontier = dist.where("changed").select(F.col("id").alias("src"), "d")
-        cand = frontier.join(e, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
-        merged = dist.select("id", "d").join(cand, "id", "full_outer")
-        better = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
-        dist = _cut(merged.select("id", F.when(better, F.col("nd")).otherwise(F.col("d")).alias("d"), better.alias("changed")))
+    dist = _cut(edges.sparkSession.createDataFrame([(int(source), 0, True)], "id long, d long, changed boolean"))
+    with stored_out_edges(e) as out_edges:
+        while dist.where("changed").limit(1).count() > 0:
+            frontier = dist.where("changed").select(F.col("id").alias("src"), "d")
+            cand = out_edges(frontier).groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
+            merged = dist.select("id", "d").join(cand, "id", "full_outer")
+            better = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
+            dist = _cut(merged.select("id", F.when(better, F.col("nd")).otherwise(F.col("d")).alias("d"), better.alias("changed")))
     all_ids = vertices.select("id").union(endpoint_ids(edges)).distinct()
     return all_ids.join(dist, "id", "left").select("id", F.col("d").alias("distance"))
 
@@ -227,3 +258,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return vertices.join(root.withColumnRenamed("u", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Distinct (src, dst) between two different vertices."""
+    return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.002) -> DataFrame:
+    """(id, score): PageRank of every vertex, each within ``tolerance`` of its exact score.
+
+    Parallel edges count once and self-loops not at all; vertices without
+    out-edges share their score among all.  Every round adds to each score what
+    arrives by paths one edge longer.  If what arrives is between ``low`` and
+    ``high`` times that of the round before at every vertex, so are all later
+    rounds; this bounds what is still to come, vertex by vertex, and the middle
+    of the bounds is added at the end.  Where paths alternate for ever, the loop
+    ends once all that is still to come is too little for any vertex.
+    """
+    links = _cut(_links(edges))
+    ids = _cut(endpoint_ids(edges).where(F.col("id").isNotNull()))
+    n = ids.count()
+    base = (1 - damping) / max(n, 1)
+    out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    state = _cut(ids.join(out, "id", "left").select("id", "out", F.lit(base).alias("score"), F.lit(base).alias("step")))
+    idle = state.agg(F.sum(F.when(F.col("out").isNull(), F.col("step")))).first()[0] or 0.0
+    rest = 0.0
+    with stored_out_edges(links) as out_edges:
+        while n:
+            given = out_edges(state.where("out is not null").select(F.col("id").alias("src"), (F.col("step") / F.col("out")).alias("part")))
+            gained = given.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("gained"))
+            new = damping * (F.coalesce("gained", F.lit(0.0)) + idle / n)
+            growth = F.when(F.col("step") > 0, new / F.col("step")).when(new > 0, F.lit(float("inf")))
+            state = _cut(state.join(gained, "id", "left").select("id", "out", (F.col("score") + new).alias("score"), new.alias("step"), growth.alias("growth")))
+            seen = state.agg(F.min("growth").alias("low"), F.max("growth").alias("high"), F.max(F.col("step") / F.col("score")).alias("share"), F.sum("step").alias("total"),
+                             F.sum(F.when(F.col("out").isNull(), F.col("step"))).alias("idle")).first()
+            idle = seen["idle"] or 0.0
+            if seen["total"] * damping / (1 - damping) <= tolerance * base:
+                break
+            if seen["high"] < 1:
+                low, high = (r / (1 - r) for r in (seen["low"], seen["high"]))
+                if (high - low) / 2 * seen["share"] <= tolerance:
+                    rest = (low + high) / 2
+                    break
+    return state.select("id", (F.col("score") + rest * F.col("step")).alias("score"))
+
+
+def suggestions(edges: DataFrame, most: int = 10, limit: int = 100_000) -> DataFrame:
+    """(id, place, suggested, score): for every vertex the ``most`` ends of two-step paths with the most middles.
+
+    Parallel edges count once and self-loops not at all; ends that the vertex
+    already points to are left out, and ties go to the smaller id.  Paths through
+    a vertex with more than ``limit`` followers are made in several tasks.
+    """
+    links = _cut(_links(edges))
+    first = links.select(F.col("src").alias("id"), F.col("dst").alias("middle"))
+    second = links.select(F.col("src").alias("middle"), F.col("dst").alias("suggested"))
+    paths = spread_join(first, second, "middle", _cut(hot_keys(first, "middle", limit)))
+    counted = paths.where(F.col("id") != F.col("suggested")).groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("score"))
+    new = counted.join(links.select(F.col("src").alias("id"), F.col("dst").alias("suggested")), ["id", "suggested"], "left_anti")
+    ranked = top_n_per_group(new, "id", [F.col("score").desc(), F.col("suggested").asc()], most, "place")
+    return ranked.select("id", F.col("place").cast("int").alias("place"), "suggested", "score")

@@ -39,11 +39,6 @@ def conform(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataF
     return df.select(*[cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Rows satisfying a Column predicate or a SQL boolean expression."""
-    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
-
-
 def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Drop rows whose ``col`` is one of a short literal list (NULL rows are dropped too)."""
     return df.where(~F.col(col).isin(list(values)))
@@ -64,11 +59,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Many-to-many equi-join; keys without a partner drop out."""
-    return left.join(right, on=_cols(on), how="inner")
-
-
 def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Keep every left row; right columns of unmatched rows take ``defaults`` (else NULL)."""
     joined = left.join(right, on=_cols(on), how="left")
@@ -97,12 +87,12 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     ).withColumnRenamed("key", key)
 
 
-def bucket_table(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
+def bucket_table(df: DataFrame, name: str, key: str | Sequence[str], buckets: int, path: str | None = None) -> DataFrame:
     """Store ``df`` as a catalog table bucketed and sorted by ``key`` and return the stored table.
 
     Two tables bucketed the same way on the join key join without an exchange.
     """
-    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).format("parquet")
+    writer = df.write.mode("overwrite").bucketBy(buckets, *_cols(key)).sortBy(*_cols(key)).format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -154,6 +144,35 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
     return joined.drop("_lvl", "_bin")
 
 
+# Most keys that are ever treated as frequent, whatever the size of the data.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, limit: int = 100_000) -> DataFrame:
+    """(key, parts): keys with more than ``limit`` rows, and over how many tasks to deal each.
+
+    In very large tables the limit grows, so that there are never more than
+    ``MAX_HOT_KEYS`` such keys and the result can be broadcast.
+    """
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    limit = max(limit, -(-total // MAX_HOT_KEYS))
+    return counted.where(F.col("_n") > limit).select(key, F.ceil(F.col("_n") / limit).cast("int").alias("parts"))
+
+
+def spread_join(many: DataFrame, few: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Inner join on ``key`` in which no task holds all rows of a frequent key.
+
+    Rows of ``many`` with a key in ``hot`` (from :func:`hot_keys`) are dealt out
+    by their other columns, and the rows of ``few`` go to each of their parts.
+    """
+    hot = F.broadcast(hot)
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = many.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(*many.columns), parts).cast("int")).drop("parts")
+    copied = few.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return dealt.join(copied, [key, "_part"]).drop("_part")
+
+
 # --- aggregates ------------------------------------------------------------------------
 
 
@@ -237,11 +256,6 @@ def top_n_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[Colu
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def sort_rows(df: DataFrame, *keys: Column) -> DataFrame:
-    """Total order over composite keys."""
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a total order (planned as a bounded top-k, not a full sort)."""
     return df.orderBy(*order).limit(k)

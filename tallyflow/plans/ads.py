@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.parsing import (
-    ad_request_time, decimal_long, request_resource, second_param, whitespace_fields,
+    ad_request_time, decimal_long, digits_long, epoch_date, request_resource, second_param, whitespace_fields,
 )
+from tallyflow.functions.text import tokens
 from tallyflow.operators.relational import approx_distinct, concat_by, count_by, top_n_per_group
 from tallyflow.plans.common import load, output_dir, write_with_quarantine
 from tallyflow.sources.files import read_lines
@@ -121,6 +122,48 @@ def approx_ad_unique_users(spark: SparkSession, data_dir: str, log_size: int = 1
     return clicks.groupBy("ad_id").agg(approx_distinct("user", log_size).alias("approx_users"))
 
 
+def dated_clicks(lines: DataFrame, col: str = "line") -> DataFrame:
+    """(line, day, user, ad) of click lines; day is NULL if the time is unreadable, user and ad if fields are missing."""
+    f = lines.select(F.col(col).alias("line"), F.inline(F.array(F.struct(tokens(col).alias("f")))))
+    whole = F.size("f") >= 5
+    return f.select("line", F.when(whole, epoch_date(F.get("f", F.lit(0)))).alias("day"), F.when(whole, F.get("f", F.lit(3))).alias("user"),
+                    F.when(whole, digits_long(F.get("f", F.lit(4)))).alias("ad"))
+
+
+def ad_daily_report(spark: SparkSession, data_dir: str, impressions_path: str | None = None, clicks_path: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Impressions, clicks, users who clicked and click-through rate per ad and day, from two separate logs.
+
+    The paths may name text copies of the space-separated request log and of
+    the click log.  Click lines that cannot be read go unchanged to the
+    quarantine part of ``out_dir``.
+    """
+    shown = spark.read.schema(AD_REQUEST_SCHEMA).csv(impressions_path, sep=" ") if impressions_path else load(spark, data_dir, "ad_requests")
+    day = F.when(F.col("day").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("day", "yyyy-MM-dd"))
+    shown = shown.where(F.col("uri").startswith("requestURI:/imp?")).select(day.alias("day"), digits_long(second_param("uri", "adid")).alias("ad_id"))
+    shown = shown.where("day is not null and ad_id is not null").groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("impressions"))
+
+    lines = read_lines(spark, clicks_path).withColumnRenamed("value", "line") if clicks_path else load(spark, data_dir, "ad_clicks")
+    good, _bad = write_with_quarantine(dated_clicks(lines), F.col("day").isNotNull() & F.col("ad").isNotNull(), [F.col("day"), F.col("ad").alias("ad_id"), F.col("user")],
+                                       [F.col("line")], output_dir(spark, out_dir, "ad_daily_report"))
+    clicked = good.groupBy("day", "ad_id", "user").agg(F.count(F.lit(1)).alias("n")).groupBy("day", "ad_id").agg(F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("users"))
+    both = shown.join(clicked, ["day", "ad_id"], "full_outer").na.fill(0, ["impressions", "clicks", "users"])
+    return both.select("day", "ad_id", "impressions", "clicks", "users", F.try_divide(F.col("clicks").cast("double"), F.col("impressions")).alias("rate"))
+
+
+def ad_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who click again on each day after their first click, per day of the first click.
+
+    Clicks are reduced to one row per user and day before users are put in
+    order, so a busy user costs a row per day.
+    """
+    days = dated_clicks(load(spark, data_dir, "ad_clicks")).where("day is not null").select("user", "day").distinct()
+    cohort = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user")))
+    back = cohort.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    # Everyone is there on the first day, so no later day has more users.
+    return back.withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("cohort_day")))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
 
 _CLICK_FIELDS_SQL = """
@@ -173,3 +216,29 @@ AD_IMPRESSIONS_CLICKS_SQL = _AD_REQUESTS_SQL + """
 SELECT ad_id, count(*) FILTER (WHERE resource = 'imp') AS imp, count(*) FILTER (WHERE resource = 'click') AS click
 FROM q WHERE ad_id IS NOT NULL AND resource IN ('imp', 'click') GROUP BY ad_id
 """
+
+_DATED_CLICKS_SQL = r"""
+WITH s AS (SELECT line, list_filter(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS f FROM ad_clicks),
+k AS (SELECT f[4] AS "user", CASE WHEN regexp_full_match(f[5], '[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS ad_id,
+             CASE WHEN regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) < 253402300800000
+                  THEN CAST(make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) AS DATE) END AS day FROM s WHERE len(f) >= 5)
+"""
+
+AD_DAILY_REPORT_SQL = _DATED_CLICKS_SQL + """,
+p AS (SELECT day, substr(list_filter(string_split(substr(uri, strpos(uri, '?') + 1), '&'), lambda x: starts_with(x, 'adid='))[2], 6) AS ad
+      FROM ad_requests WHERE starts_with(uri, 'requestURI:/imp?')),
+i AS (SELECT TRY_CAST(day AS DATE) AS day, TRY_CAST(ad AS BIGINT) AS ad_id, count(*) AS impressions FROM p
+      WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL
+        AND regexp_full_match(ad, '[0-9]+') AND TRY_CAST(ad AS BIGINT) IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT day, ad_id, count(*) AS clicks, count(DISTINCT "user") AS users FROM k WHERE day IS NOT NULL AND ad_id IS NOT NULL GROUP BY 1, 2)
+SELECT day, ad_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks, coalesce(users, 0) AS users,
+       coalesce(clicks, 0) / impressions AS rate
+FROM i FULL JOIN c USING (day, ad_id)
+"""
+
+AD_USER_RETENTION_SQL = _DATED_CLICKS_SQL + """,
+d AS (SELECT DISTINCT "user", day FROM k WHERE day IS NOT NULL),
+f AS (SELECT "user", min(day) AS cohort_day FROM d GROUP BY 1),
+r AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS users FROM d JOIN f USING ("user") GROUP BY 1, 2)
+SELECT r.*, r.users / z.users AS share FROM r JOIN r z ON r.cohort_day = z.cohort_day AND z.days_after = 0
+"""

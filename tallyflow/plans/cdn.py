@@ -105,6 +105,17 @@ def cdn_hourly_requests(spark: SparkSession, data_dir: str, first_year: int = 20
     return hourly_requests(access_lines(spark, data_dir, log_path), first_year, last_year)
 
 
+def cdn_traffic_daily(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2030) -> DataFrame:
+    """Requests and bytes per CDN host and day; the same line of a log file counts once however often it was shipped."""
+    lines = load(spark, data_dir, "access_log").dropDuplicates(["file", "line_no"])
+    size, url = cdn_field("f", 7), F.get(F.split(cdn_field("f", 5), " "), F.lit(1))
+    s = split_lines(lines).select(
+        utc_date(cdn_time(cdn_field("f", 3))).alias("day"), F.lower(F.regexp_extract(url, "://([^/]*)/", 1)).alias("host"),
+        F.when(size.rlike(r"\A[0-9]{1,15}\z"), size.try_cast("long")).alias("bytes"))
+    s = s.where(F.year("day").between(first_year, last_year) & (F.col("host") != "") & F.col("bytes").isNotNull())
+    return s.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+
+
 def approx_cdn_unique_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients of the whole log (HyperLogLog++), one row."""
     return clients(access_lines(spark, data_dir)).agg(
@@ -156,3 +167,12 @@ SELECT file, line_no, CASE WHEN line <> '' THEN f[1] END AS ip,
        f[6] AS request, CASE WHEN regexp_full_match(f[7], '[0-9]+') THEN TRY_CAST(f[7] AS INTEGER) END AS status
 FROM s
 """
+
+CDN_TRAFFIC_DAILY_SQL = """
+WITH s AS (SELECT list_transform(regexp_extract_all(line, '"[^"]*"|[^ "]+'), lambda x: trim(x, '"')) AS f
+           FROM (SELECT DISTINCT file, line_no, line FROM access_log)),
+t AS (SELECT try_strptime(regexp_replace(f[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S') AS ts, lower(regexp_extract(string_split(f[6], ' ')[2], '://([^/]*)/', 1)) AS host, f[8] AS bytes
+      FROM s WHERE regexp_full_match(regexp_replace(f[4], '^\\[', ''), '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT CAST(ts AS DATE) AS day, host, count(*) AS requests, CAST(sum(CAST(bytes AS BIGINT)) AS BIGINT) AS bytes FROM t
+WHERE ts IS NOT NULL AND year(ts) BETWEEN 2000 AND 2030 AND host <> '' AND regexp_full_match(bytes, '[0-9]{1,15}') GROUP BY 1, 2
+"""

@@ -3,18 +3,14 @@
 The offsets table holds (group, topic, partition, next_offset).  Each
 non-empty batch is processed first and its next offsets are upserted
 afterwards, so delivery is at least once: a stop between the two replays
-that batch.  Against Kafka the batches come from a Structured Streaming
-query started at the stored offsets; against a message log stored as
-files, each batch reads the next ``max_offsets`` offsets of every
-partition.  Offsets-table versions are written as new folders, never
-modified in place.
+that batch.  The batches come from a Structured Streaming query started at
+the stored offsets, over Kafka or over messages stored as files.
+Offsets-table versions are written as new folders, never modified in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +19,7 @@ from pyspark.sql import types as T
 from tallyflow.session import work_dir
 from tallyflow.streaming import sinks
 from tallyflow.streaming.sources import TOPIC_SCHEMA, read_topic
+from tallyflow.streaming.segments import ordered_source, write_in_order
 from tallyflow.streaming.state import versions
 
 OFFSETS = T.StructType([
@@ -52,78 +49,60 @@ def commit_offsets(spark: SparkSession, store: str, current: DataFrame, updates:
 def consume(spark: SparkSession, source: Mapping[str, str], topic: str, group: str, store: str,
             process: Callable[[DataFrame, int], None], initial: Mapping[int, int] | None = None,
             max_offsets: int = 1000, max_batches: int | None = None, checkpoint: str | None = None,
-            partitions: Sequence[int] | None = None) -> DataFrame:
+            partitions: Sequence[int] = ()) -> DataFrame:
     """Process ``topic`` from the stored offsets of ``group`` and return the offsets table at the end.
 
     On a fresh start (no committed offsets) ``initial`` seeds the table;
     partitions without a stored offset start from their earliest offset.
-    ``max_batches`` stops after that many non-empty batches, as a stop of
-    the consumer would; calling again resumes from the stored offsets.
-    Kafka must be told all ``partitions`` of the topic; files need not.
+    A batch of stored messages spans ``max_offsets`` offsets per partition, one
+    from Kafka has that many messages in all.  ``max_batches`` stops after that
+    many batches of stored messages, as a stop of the consumer would; calling
+    again resumes from the stored offsets.  Kafka must be told all ``partitions``
+    of the topic; files need not.
     """
     stored = load_offsets(spark, store)
     if stored is None:
         rows = [(group, topic, int(p), int(o)) for p, o in (initial or {}).items()]
         stored = commit_offsets(spark, store, spark.createDataFrame(rows, OFFSETS), spark.createDataFrame([], OFFSETS))
+    own = stored.where((F.col("group") == group) & (F.col("topic") == topic))
     if "kafka.bootstrap.servers" in source:
-        return _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint, partitions)
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    for k, v in source.items():
-        if k != "path":
-            reader = reader.option(k, v)
-    log = reader.parquet(source["path"]).where(F.col("topic") == topic)
-    done = 0
-    batch_id = len(versions(spark, store))
-    stored_rows = {int(r["partition"]): int(r["next_offset"])
-                   for r in stored.where((F.col("group") == group) & (F.col("topic") == topic)).collect()}
-    earliest = {int(r["partition"]): int(r["first"])
-                for r in log.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
-    while max_batches is None or done < max_batches:
-        starts = {p: stored_rows.get(p, first) for p, first in earliest.items()}
-        # One range predicate per partition (their number is small), so the scan can skip row groups.
-        cond = None
-        for p, start in starts.items():
-            c = (F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < start + max_offsets)
-            cond = c if cond is None else cond | c
-        if cond is None:
-            break
-        batch = log.where(cond).checkpoint(eager=True)
-        if batch.limit(1).count() == 0:
-            # Nothing within reach: go on behind the gaps, or stop where no partition has more.
-            ahead = [(F.col("partition") == p) & (F.col("offset") >= start) for p, start in starts.items()]
-            behind = log.where(reduce(or_, ahead)).groupBy("partition").agg(F.min("offset").alias("first")).collect()
-            if not behind:
-                break
-            stored_rows.update({int(r["partition"]): int(r["first"]) for r in behind})
-            continue
-        process(batch, batch_id)
-        nexts = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
-            F.lit(group).alias("group"), F.lit(topic).alias("topic"), F.col("partition").cast("int"), "next_offset")
-        stored = commit_offsets(spark, store, stored, nexts)
-        stored_rows.update({int(r["partition"]): int(r["next_offset"]) for r in nexts.collect()})
-        for p, start in starts.items():
-            stored_rows.setdefault(p, start)
-        done += 1
-        batch_id += 1
-    return stored
-
-
-def _consume_kafka(spark, source, topic, group, store, stored, process, max_offsets, checkpoint, partitions) -> DataFrame:
-    start = {(r["topic"], int(r["partition"])): int(r["next_offset"])
-             for r in stored.where((F.col("group") == group) & (F.col("topic") == topic)).collect()}
-    stream = read_topic(spark, [topic], source, start or "earliest", max_offsets, {topic: partitions or ()})
-    state = {"stored": stored}
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        start = {(topic, r["partition"]): r["next_offset"] for r in own.collect()}
+        stream = read_topic(spark, [topic], source, start or "earliest", max_offsets, {topic: partitions})
+        checkpoint = checkpoint or f"{store}-checkpoint"
+    else:
+        folder = work_dir(spark, "consumer")
+        if not _next_messages(spark, source, topic, own, max_offsets, max_batches, f"{folder}/segments"):
+            return stored
+        stream = read_topic(spark, [topic], ordered_source(f"{folder}/segments"), max_per_trigger=1)
+        checkpoint = f"{folder}/checkpoint"
+
+    def each(batch: DataFrame, _: int) -> None:
+        if batch.isEmpty():
             return
-        process(batch, batch_id)
+        process(batch, len(versions(spark, store)))
         nexts = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
             F.lit(group).alias("group"), "topic", F.col("partition").cast("int"), "next_offset")
-        state["stored"] = commit_offsets(spark, store, state["stored"], nexts)
-
-    sinks.run_to_end(stream, checkpoint or f"{store}-checkpoint", each)
-    return state["stored"]
+        commit_offsets(spark, store, load_offsets(spark, store), nexts)
+
+    sinks.run_to_end(stream, checkpoint, each)
+    return load_offsets(spark, store)
+
+
+def _next_messages(spark: SparkSession, source: Mapping[str, str], topic: str, offsets: DataFrame, max_offsets: int, max_batches: int | None, path: str) -> bool:
+    """Store the messages from the offsets on as files of one batch each; whether there are any."""
+    log = spark.read.schema(TOPIC_SCHEMA).options(**{k: v for k, v in source.items() if k != "path"}).parquet(source["path"]).where(F.col("topic") == topic)
+    # One row per partition.
+    starts = log.groupBy("partition").agg(F.min("offset").alias("_first")).join(offsets.select("partition", "next_offset"), "partition", "left")
+    starts = F.broadcast(starts.select("partition", F.coalesce("next_offset", "_first").alias("_start")))
+    left = log.join(starts, "partition").where(F.col("offset") >= F.col("_start"))
+    left = left.select(*TOPIC_SCHEMA.fieldNames(), F.floor((F.col("offset") - F.col("_start")) / max_offsets).alias("segment"))
+    if max_batches is not None:
+        last = left.select("segment").distinct().orderBy("segment").limit(max_batches).agg(F.max("segment")).first()[0]
+        left = left.where(F.col("segment") <= F.lit(last))
+    if left.isEmpty():
+        return False
+    write_in_order(left, path)
+    return True
 
 
 # Stored starting offsets of the telemetry topic for group g1, by partition.

@@ -109,6 +109,16 @@ def reciprocal_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fwd.join(back, ["a", "b"])
 
 
+def influence_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.002) -> DataFrame:
+    """PageRank score of every member of the follow graph."""
+    return G.influence(load(spark, data_dir, "follows"), damping, tolerance)
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """Up to ``most`` people for everyone to follow: those that most of the people they follow also follow."""
+    return G.suggestions(load(spark, data_dir, "follows"), most)
+
+
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity_id, ids, tags): records linked through shared ids merged into one profile.
 
@@ -295,3 +305,11 @@ WITH e AS (SELECT src, dst, min(weight) AS w FROM follows WHERE src <> dst GROUP
 SELECT x.src AS a, x.dst AS b, x.w AS weight_ab, y.w AS weight_ba FROM e x JOIN e y ON x.src = y.dst AND x.dst = y.src
 WHERE x.src < x.dst
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS suggested, count(*) AS score FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2),
+n AS (SELECT c.* FROM c ANTI JOIN e ON c.id = e.src AND c.suggested = e.dst),
+r AS (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, suggested) AS INTEGER) AS place, suggested, score FROM n)
+SELECT * FROM r WHERE place <= 10
+"""

@@ -23,12 +23,14 @@ from tallyflow.functions.text import tokens
 from tallyflow.operators.relational import broadcast_if_small, range_join
 from tallyflow.operators.text import word_count
 from tallyflow.plans.ads import click_fields, rank_ads
+from tallyflow.plans.common import load
 from tallyflow.plans.weblog import HTTP_LOG_SCHEMA, city_ranges
 from tallyflow.session import work_dir
 from tallyflow.sources import jdbc
 from tallyflow.streaming import sinks
-from tallyflow.streaming.sources import decode, message_log, read_file_stream, read_line_stream, read_topic, stored_stream
-from tallyflow.streaming.state import path_exists, running_counts_batch
+from tallyflow.streaming.sources import TOPIC_SCHEMA, decode, message_log, read_file_stream, read_line_stream, read_topic, stored_stream
+from tallyflow.streaming.segments import add_segments, ordered_source
+from tallyflow.streaming.state import path_exists, running_counts
 
 ALL_TOPICS = ("bus_telemetry", "marked_log", "word_lines", "numbers")
 WINDOW = "20 seconds"
@@ -44,7 +46,7 @@ class Run:
         self.out = f"{self.base}/out"
 
 
-def _output(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+def stored_output(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """Rows written by a batch-folder sink, without the batch id (empty when nothing was written)."""
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
@@ -56,8 +58,8 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def _topic(spark: SparkSession, data_dir: str, source: Mapping[str, str] | None, topics=ALL_TOPICS, start="earliest",
-           max_per_trigger: int | None = None) -> DataFrame:
-    return read_topic(spark, list(topics), source or message_log(data_dir), start, max_per_trigger)
+           max_per_trigger: int | None = None, partitions: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    return read_topic(spark, list(topics) if topics else None, source or message_log(data_dir), start, max_per_trigger, partitions)
 
 
 def _lines(spark: SparkSession, data_dir: str, source=None, topic: str = "word_lines") -> DataFrame:
@@ -78,7 +80,7 @@ def topic_decode(spark: SparkSession, data_dir: str, source=None, base: str | No
     run = Run(spark, "topic_decode", base)
     stream = decode(_topic(spark, data_dir, source)).select(*DECODED.fieldNames())
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out))
-    return _output(spark, run.out, DECODED)
+    return stored_output(spark, run.out, DECODED)
 
 
 # Start offsets of the telemetry topic, inclusive, by partition.
@@ -86,23 +88,27 @@ TELEMETRY_START = {0: 1000, 1: 0, 2: 200}
 
 
 def topic_from_offsets(spark: SparkSession, data_dir: str, topic: str = "bus_telemetry",
-                       start: Mapping[int, int] = TELEMETRY_START, source=None, base: str | None = None) -> DataFrame:
-    """Messages of one topic from given inclusive offsets per partition (unlisted: earliest)."""
+                       start: Mapping[int, int] = TELEMETRY_START, source=None, base: str | None = None,
+                       partitions: Sequence[int] = ()) -> DataFrame:
+    """Messages of one topic from given inclusive offsets per partition (unlisted: earliest).
+
+    Kafka must be told all ``partitions`` of the topic; stored messages need not.
+    """
     run = Run(spark, "topic_from_offsets", base)
-    s = _topic(spark, data_dir, source, [topic], {(topic, p): o for p, o in start.items()})
+    s = _topic(spark, data_dir, source, [topic], {(topic, int(p)): o for p, o in start.items()}, partitions={topic: partitions})
     stream = s.select("partition", "offset", F.col("value").cast("string").alias("value"))
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out))
     schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                            T.StructField("value", T.StringType())])
-    return _output(spark, run.out, schema)
+    return stored_output(spark, run.out, schema)
 
 
 BATCH_COUNTS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("count", T.LongType())])
 
 
 def topic_batch_counts(spark: SparkSession, data_dir: str, source=None, base: str | None = None,
-                       max_per_trigger: int | None = None) -> DataFrame:
-    """(batch_id, count) for every non-empty micro-batch of the whole log."""
+                       max_per_trigger: int | None = None, topics: Sequence[str] | None = ALL_TOPICS) -> DataFrame:
+    """(batch_id, count) for every non-empty micro-batch of these topics, or of all stored messages."""
     run = Run(spark, "topic_batch_counts", base)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -110,8 +116,24 @@ def topic_batch_counts(spark: SparkSession, data_dir: str, source=None, base: st
         counted.select(F.lit(batch_id).cast("long").alias("batch_id"), "count").write.mode("overwrite").parquet(
             f"{run.out}/batch={batch_id}")
 
-    sinks.run_to_end(_topic(spark, data_dir, source, max_per_trigger=max_per_trigger), run.checkpoint, process)
-    return _output(spark, run.out, BATCH_COUNTS)
+    sinks.run_to_end(_topic(spark, data_dir, source, topics, max_per_trigger=max_per_trigger), run.checkpoint, process)
+    return stored_output(spark, run.out, BATCH_COUNTS)
+
+
+def topic_batch_counts_bounded(spark: SparkSession, data_dir: str, max_messages: int = 2000, source: Mapping[str, str] | None = None,
+                               base: str | None = None) -> DataFrame:
+    """(batch_id, count) of the whole log when a trigger reads ``max_messages`` messages at most, over all partitions.
+
+    Kafka takes this as its own limit.  Stored messages are first cut into files
+    of that many, kept under ``base``; a later run adds what has come since.
+    """
+    if source and "kafka.bootstrap.servers" in source:
+        return topic_batch_counts(spark, data_dir, source, base, max_messages)
+    source = {**(source or message_log(data_dir))}
+    base = Run(spark, "bounded_counts", base).base
+    log = spark.read.schema(TOPIC_SCHEMA).options(**{k: v for k, v in source.items() if k != "path"}).parquet(source["path"])
+    add_segments(log, f"{base}/segments", max_messages)
+    return topic_batch_counts(spark, data_dir, ordered_source(f"{base}/segments"), base, 1, None)
 
 
 RANGES = T.StructType([
@@ -138,7 +160,7 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str, source=None, base: s
             f"{run.out}/batch={batch_id}")
 
     sinks.run_to_end(_topic(spark, data_dir, source, max_per_trigger=max_per_trigger), run.checkpoint, process)
-    return _output(spark, run.out, RANGES)
+    return stored_output(spark, run.out, RANGES)
 
 
 # --- publishing to topics ------------------------------------------------------------------
@@ -189,8 +211,6 @@ def publish_lines(df: DataFrame, topic: str, sink: Mapping[str, str], line: str
 
 def access_log_publish(spark: SparkSession, data_dir: str, topic: str = "cdn_lines", sink: Mapping[str, str] | None = None) -> DataFrame:
     """Publish every distinct CDN log line, keyed by its zero-based line number; returns the messages."""
-    from tallyflow.plans.common import load
-
     sink = sink or {"path": work_dir(spark, "published")}
     lines = load(spark, data_dir, "access_log").dropDuplicates(["file", "line_no"])
     messages = publish_lines(lines, topic, sink, "line", "line_no")
@@ -216,7 +236,7 @@ def marked_log_reformat(spark: SparkSession, data_dir: str, source=None, sink: M
 
     sinks.run_to_end(stream, run.checkpoint, process)
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
-    return _output(spark, f"{sink['path']}/topic={out_topic}", schema).select(F.col("value").cast("string").alias("value"))
+    return stored_output(spark, f"{sink['path']}/topic={out_topic}", schema).select(F.col("value").cast("string").alias("value"))
 
 
 TELEMETRY = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
@@ -233,7 +253,7 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, source=None, base: str
     run = Run(spark, "telemetry_ingest", base)
     stream = telemetry_fields(_topic(spark, data_dir, source, ["bus_telemetry"]))
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out))
-    return _output(spark, run.out, TELEMETRY)
+    return stored_output(spark, run.out, TELEMETRY)
 
 
 def telemetry_positions_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "positions",
@@ -285,7 +305,7 @@ def number_modulo_histogram(spark: SparkSession, data_dir: str, m: int = 10, sou
             f"{run.out}/batch={batch_id}")
 
     sinks.run_to_end(_numbers(spark, data_dir, source), run.checkpoint, process)
-    return _output(spark, run.out, HISTOGRAM)
+    return stored_output(spark, run.out, HISTOGRAM)
 
 
 def _window_cols() -> list:
@@ -301,7 +321,7 @@ def run_update_aggregation(spark: SparkSession, stream: DataFrame, keys: Sequenc
     (column, delay) the state of closed windows is dropped.
     """
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out, with_batch_id=True), mode="update")
-    log = _output(spark, run.out, _with_batch(schema))
+    log = stored_output(spark, run.out, _with_batch(schema))
     return sinks.latest_per_key(log, list(keys))
 
 
@@ -334,7 +354,7 @@ def number_window_rows(spark: SparkSession, data_dir: str, size: str = WINDOW, s
     stream = s.select(F.window("timestamp", size, slide).alias("window"), "partition", "offset", "value").select(
         *_window_cols(), "partition", "offset", "value")
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out))
-    return _output(spark, run.out, WINDOW_ROWS)
+    return stored_output(spark, run.out, WINDOW_ROWS)
 
 
 def number_window_concat(spark: SparkSession, data_dir: str, size: str = WINDOW, slide: str = SLIDE, sep: str = " ",
@@ -388,7 +408,7 @@ def stream_word_count_per_batch(spark: SparkSession, data_dir: str, source=None,
             "overwrite").parquet(f"{run.out}/batch={batch_id}")
 
     sinks.run_to_end(stream, run.checkpoint, process)
-    return _output(spark, run.out, PER_BATCH)
+    return stored_output(spark, run.out, PER_BATCH)
 
 
 def running_word_totals(spark: SparkSession, data_dir: str, source=None, base: str | None = None) -> DataFrame:
@@ -437,12 +457,11 @@ def running_totals_text_export(spark: SparkSession, data_dir: str, prefix: str |
 
 
 def running_word_count_per_record(spark: SparkSession, data_dir: str, source=None, base: str | None = None) -> DataFrame:
-    """(word, count so far) for every word occurrence; per-word counts live in versioned state tables."""
+    """(word, count so far) for every word occurrence; the counts live in the stream's checkpointed state."""
     run = Run(spark, "running_count_per_record", base)
-    state = f"{run.base}/state"
     words = _words(spark, data_dir, source).select(F.explode(tokens("value")).alias("word"))
-    sinks.run_to_end(words, run.checkpoint, lambda b, i: running_counts_batch(b, i, "word", state, run.out))
-    return _output(spark, run.out, WORD_COUNTS)
+    sinks.run_to_end(running_counts(words, "word"), run.checkpoint, sinks.batch_folder_writer(run.out))
+    return stored_output(spark, run.out, WORD_COUNTS)
 
 
 def text_folder_stream(spark: SparkSession, folder: str, base: str | None = None,
@@ -451,7 +470,7 @@ def text_folder_stream(spark: SparkSession, folder: str, base: str | None = None
     run = Run(spark, "text_folder_stream", base)
     stream = read_line_stream(spark, "text", folder, max_files_per_trigger)
     sinks.run_to_end(stream, run.checkpoint, sinks.batch_folder_writer(run.out))
-    return _output(spark, run.out, T.StructType([T.StructField("value", T.StringType())]))
+    return stored_output(spark, run.out, T.StructType([T.StructField("value", T.StringType())]))
 
 
 # --- click and request streams -----------------------------------------------------------
@@ -481,7 +500,7 @@ def ad_clicks_blocklist_stream(spark: SparkSession, data_dir: str, blocklist=DEF
     bl = spark.createDataFrame(list(blocklist), "user string, flag boolean")
     kept = drop_blocked(stream if stream is not None else click_stream(spark, data_dir), bl)
     sinks.run_to_end(kept, run.checkpoint, sinks.batch_folder_writer(run.out))
-    return _output(spark, run.out, T.StructType([T.StructField("line", T.StringType())]))
+    return stored_output(spark, run.out, T.StructType([T.StructField("line", T.StringType())]))
 
 
 def ad_top_ads_by_province_stream(spark: SparkSession, data_dir: str, n: int = 3, base: str | None = None,
@@ -514,6 +533,15 @@ def requests_by_city_stream(spark: SparkSession, log_dir: str, ranges: DataFrame
     return run_update_aggregation(spark, counts, ["city"], run, schema)
 
 
+def running_requests_by_city(spark: SparkSession, data_dir: str, log_dir: str | None = None, base: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running request counts per city, with the stored address ranges: of text log files arriving in ``log_dir``, or of the stored log."""
+    ranges = load(spark, data_dir, "ip_ranges")
+    if log_dir:
+        return requests_by_city_stream(spark, log_dir, ranges, base, max_files_per_trigger)
+    return requests_by_city_stream(spark, stored_stream(data_dir, "web_requests"), ranges, base, max_files_per_trigger, "parquet")
+
+
 # Reference SQL (DuckDB dialect) for the final results of the stream jobs.
 
 TOPIC_DECODE_SQL = """
@@ -585,3 +613,9 @@ AD_CLICKS_BLOCKLIST_STREAM_SQL = """
 WITH s AS (SELECT line, regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f FROM ad_clicks)
 SELECT line FROM s WHERE len(f) >= 5 AND f[4] NOT IN ('u0', 'u2', 'u10000000')
 """
+
+TOPIC_BATCH_COUNTS_BOUNDED_SQL = """
+WITH n AS (SELECT count(*) AS n FROM topic_messages),
+b AS (SELECT n, unnest(range((n + 1999) // 2000)) AS batch_id FROM n)
+SELECT batch_id, least(2000, n - batch_id * 2000) AS count FROM b
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.relational import date_segments as segments
-from tallyflow.operators.relational import value_range_by, yoy_growth
+from tallyflow.operators.relational import union, value_range_by, yoy_growth
 from tallyflow.plans.common import load, output_dir
 from tallyflow.sources import catalog
 from tallyflow.sources.files import (
@@ -48,15 +48,24 @@ def date_segments(spark: SparkSession, data_dir: str, path: str | None = None) -
 def file_format_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write date_spans as Parquet, JSON lines and header-less CSV, and read each copy back.
 
-    Returns the CSV copy; the Parquet and JSON copies are read back with the
-    same declared schema and must hold the same rows.
+    Returns the CSV copy.  All three are read back with the declared schema, and
+    the job fails unless each holds the rows of the table.
     """
     base = output_dir(spark, out_dir, "export")
     spans = load(spark, data_dir, "date_spans").select(*[F.col(f.name).cast("string") for f in SPAN_SCHEMA.fields])
     write_parquet(spans, f"{base}/parquet")
     write_json(spans, f"{base}/json")
     write_csv(spans, f"{base}/csv")
-    return read_csv_copy(spark, f"{base}/csv", SPAN_SCHEMA)
+    copies = export_copies(spark, base)
+    tagged = spans.select(F.lit("table").alias("copy"), "*")
+    for name, copy in copies.items():
+        tagged = union(tagged, copy.select(F.lit(name).alias("copy"), "*"), distinct=False)
+    # A count and a sum of hashes tell whether two sets of rows are the same; a NULL hashes unlike an empty text.
+    texts = [F.struct(F.col(c).isNull(), c) for c in SPAN_SCHEMA.fieldNames()]
+    sums = tagged.groupBy("copy").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*texts).cast("decimal(38,0)")).alias("h")).collect()
+    if sums and (len(sums) != 4 or len({(r["n"], r["h"]) for r in sums}) != 1):
+        raise ValueError(f"copies differ from the table: {sums}")
+    return copies["csv"]
 
 
 def export_copies(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -148,11 +157,6 @@ def span_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return union(spans.select(F.col("startdate").alias("endpoint")), spans.select(F.col("enddate").alias("endpoint")))
 
 
-def read_stored(spark: SparkSession, fmt: str, path: str) -> DataFrame:
-    """Stored files of a format as a frame."""
-    return read_parquet(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path)
-
-
 # Reference SQL (DuckDB dialect).
 
 SALARY_RANGE_BY_JOB_SQL = """

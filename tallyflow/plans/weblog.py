@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.net import ipv4_number
 from tallyflow.functions.parsing import http_time, utc_hour_text
 from tallyflow.operators.relational import range_join, top_n_per_group
+from tallyflow.operators.sessions import sessions
 from tallyflow.plans.common import load, output_dir, write_with_quarantine
 
 HTTP_LOG_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("timestamp", "ip", "domain", "url", "agent", "file")])
@@ -99,6 +100,17 @@ def top_client_ips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
                       "ip", "count")
 
 
+def web_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30, log_path: str | None = None) -> DataFrame:
+    """Visits of every client (address and user agent), which end after ``pause_minutes`` without a request.
+
+    ``log_path`` may name a pipe-separated text copy of the log.
+    """
+    log = read_pipe_files(spark, log_path, HTTP_LOG_SCHEMA) if log_path else load(spark, data_dir, "web_requests")
+    valid = log.select("ip", "agent", "domain", "url", http_time("timestamp").alias("time"), ipv4_number("ip").alias("number")).where("time is not null and number is not null")
+    page = F.when(F.col("domain").isNotNull() & F.col("url").isNotNull(), F.struct("domain", "url"))
+    return sessions(valid, ["ip", "agent"], "time", 60 * pause_minutes, page)
+
+
 def domain_top_urls(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most requested URLs of every domain, with rank and count."""
     log = load(spark, data_dir, "web_requests").where(F.col("domain").isNotNull() & F.col("url").isNotNull())
@@ -145,3 +157,12 @@ TOP_CLIENT_IPS_SQL = _VALID_IP_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ip) AS INTEGER) AS rank, ip, count(*) AS count
 FROM r WHERE ip_num IS NOT NULL GROUP BY ip ORDER BY count(*) DESC, ip LIMIT 10
 """
+
+WEB_SESSIONS_SQL = _VALID_IP_SQL + """,
+v AS (SELECT *, lag(ts) OVER c AS before FROM r WHERE ip_num IS NOT NULL AND ts IS NOT NULL WINDOW c AS (PARTITION BY ip, agent ORDER BY ts)),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR epoch_us(ts) - epoch_us(before) > 1800000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ip, agent ORDER BY ts) AS visit FROM v)
+SELECT ip, agent, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       count(DISTINCT CASE WHEN domain IS NOT NULL AND url IS NOT NULL THEN {'d': domain, 'u': url} END) AS pages
+FROM n GROUP BY ip, agent, visit
+"""

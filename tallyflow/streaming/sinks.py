@@ -78,14 +78,6 @@ def jdbc_batch_writer(url: str, table: str, with_batch_id: bool = True, **option
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """All batches written by :func:`batch_folder_writer`, with their ``batch_id``."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", out_dir).load(out_dir)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = "batch_id") -> DataFrame:
     """For an update-mode output log, the newest row of each key (the key's final value).
 
@@ -95,3 +87,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = "batch_id"
     values = [c for c in df.columns if c not in keys and c != version]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(version)).alias("_v"))
     return best.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def total_per_key(df: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame:
+    """For a log of what each batch added, the sum over all batches per key."""
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])

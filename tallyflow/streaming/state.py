@@ -1,23 +1,22 @@
-"""Versioned state tables for per-key running counts inside ``foreachBatch``.
-
-Batch ``n`` reads the newest state version below ``n``, writes its output
-and then state version ``n``.  A replayed batch therefore recomputes exactly
-what it wrote before and overwrites it, so outputs are exactly-once even
-though the sink is called at least once.  Because the per-batch counts are
-aggregated before they meet the state, a word holding a third of all rows
-costs one row per partition, and its per-occurrence output is generated in
-fixed-size chunks spread over many tasks.
-"""
+"""Running counts in a stream's own state, and small tables kept in versions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+#: Occurrences of one key that a task emits at a time.
 CHUNK = 100_000
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -26,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's file system."""
     try:
-        fs, p = _fs(spark, path)
+        fs, p = file_system(spark, path)
     except Exception:
         import os
 
@@ -34,9 +33,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Committed version numbers under ``state_dir`` (folders ``version=<n>`` with a _SUCCESS marker)."""
-    fs, p = _fs(spark, state_dir)
+def versions(spark: SparkSession, folder: str) -> list[int]:
+    """Complete version numbers of a table kept in folders ``version=<n>`` with a _SUCCESS marker."""
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     out = []
@@ -47,28 +46,25 @@ def versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(out)
 
 
-def read_state(spark: SparkSession, state_dir: str, before: int, schema: str) -> DataFrame:
-    """The newest committed state version below ``before`` (empty before the first batch)."""
-    older = [v for v in versions(spark, state_dir) if v < before]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{state_dir}/version={older[-1]}")
-
-
-def running_counts_batch(batch: DataFrame, batch_id: int, key: str, state_dir: str, out_dir: str,
-                         chunk: int = CHUNK) -> None:
-    """Emit (key, count) for every occurrence with the key's count so far, and advance the state."""
-    spark = batch.sparkSession
-    counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    prev = read_state(spark, state_dir, batch_id, f"{key} string, total long")
-    merged = counts.join(prev, key, "left").select(key, F.coalesce("total", F.lit(0)).alias("before"), "n")
-    chunks = merged.select(key, "before", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))).alias("c"))
-    chunks = chunks.repartition(key, "c")
-    lo = F.col("before") + F.col("c") * chunk + 1
-    hi = F.least(F.col("before") + F.col("n"), F.col("before") + (F.col("c") + 1) * chunk)
-    rows = chunks.select(key, F.explode(F.sequence(lo, hi)).alias("count"))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-    new_state = prev.join(counts, key, "full_outer").select(
-        key, (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")
-    )
-    new_state.write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
+def running_counts(stream: DataFrame, key: str, chunk: int = CHUNK) -> DataFrame:
+    """(key, count) for every row of a stream: how many rows had this text so far, this one included.
+
+    Each task first counts its own rows, so a text that fills a third of the
+    stream brings one row per task to its state, which holds one number per
+    text.  What it then emits is dealt out again in chunks.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(batch.column(0))
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], [key, "n"])
+
+    def advanced(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        total = before + int(sum(part["n"].sum() for part in parts))
+        state.update((total,))
+        yield pd.DataFrame({key: [group[0]], "first": [before + 1], "last": [total]})
+
+    parts = stream.select(key).mapInArrow(counted, f"{key} string, n long")
+    spans = parts.groupBy(key).applyInPandasWithState(advanced, f"{key} string, first long, last long", "total long", "append", GroupStateTimeout.NoTimeout)
+    chunks = spans.select(key, "last", F.explode(F.sequence("first", "last", F.lit(chunk).cast("long"))).alias("at")).repartition(key, "at")
+    return chunks.select(key, F.explode(F.sequence("at", F.least(F.col("at") + (chunk - 1), "last"))).alias("count"))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tallyflow.operators.graph import stored_out_edges
 from tallyflow.operators.relational import range_join, top_n_per_group
 from tallyflow.plans import cdn, graphs, weblog
 from tallyflow.session import read_table
@@ -74,3 +75,18 @@ def test_cdn_lines_are_parsed_once_with_empty_and_quoted_fields(spark, tables):
     for job in (cdn.cdn_hourly_requests, cdn.cdn_status_hourly, cdn.video_unique_ips):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract_all") == 1
+
+
+def test_stored_edges_are_not_shuffled_again(spark, small_dir):
+    edges = read_table(spark, small_dir, "follows").select("src", "dst")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit in (1_000_000, 2):
+            with stored_out_edges(edges, limit) as out_edges:
+                joined = out_edges(spark.range(60).select(F.col("id").alias("src")))
+                assert joined.count() == edges.where("src < 60").count()
+                text = plan(joined)
+            # One exchange for the rows that come along, none over the scan of the edges.
+            assert "SortMergeJoin" in text and text.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import graph as G
 from tallyflow.operators.pairs import shared_groups
-from tallyflow.operators.relational import global_positions, range_join
+from tallyflow.operators.relational import global_positions, hot_keys, range_join, spread_join
+from tallyflow.operators.sessions import sessions
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -146,3 +147,61 @@ def test_nearest_neighbours_equal_brute_force(spark, train, probes, k):
         for rank, i in enumerate(order[:k], start=1):
             want[(1000 + j, rank)] = i
     assert got == want
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["x", None]), st.integers(0, 40), st.sampled_from(["p", "q", None])), min_size=1, max_size=80))
+def test_sessions_equal_a_walk_through_time(spark, events):
+    # Times are multiples of ten minutes, so many pauses last exactly thirty.
+    df = spark.createDataFrame([(c, a, t * 600, p) for c, a, t, p in events], "client string, agent string, s long, page string").withColumn("at", F.timestamp_seconds("s"))
+    got = sorted(((r.client, r.agent, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.requests, r.pages)
+                  for r in sessions(df, ["client", "agent"], "at", 1800, F.col("page")).collect()), key=str)
+    want = []
+    for client in {e[:2] for e in events}:
+        visit = []
+        for t, p in sorted((t * 600, p or "") for c, a, t, p in events if (c, a) == client):
+            if visit and t - visit[-1][0] > 1800:
+                want.append((client, visit))
+                visit = []
+            visit.append((t, p))
+        want.append((client, visit))
+    assert got == sorted(((*c, v[0][0], v[-1][0], len(v), len({p for _, p in v if p})) for c, v in want), key=str)
+
+
+@settings(SETTINGS, max_examples=4)
+@given(edges=st.lists(st.tuples(st.integers(1, 12), st.integers(1, 12)), min_size=1, max_size=40))
+def test_influence_is_near_the_exact_scores(spark, edges):
+    got = {r.id: r.score for r in G.influence(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    ids, links = {x for e in edges for x in e}, {e for e in edges if e[0] != e[1]}
+    out = {v: sum(a == v for a, _ in links) for v in ids}
+    score = dict.fromkeys(ids, 1 / len(ids))
+    for _ in range(200):
+        idle = sum(score[v] for v in ids if not out[v])
+        score = {v: (0.15 + 0.85 * idle) / len(ids) + 0.85 * sum(score[a] / out[a] for a, b in links if b == v) for v in ids}
+    assert set(got) == ids and all(abs(got[v] / score[v] - 1) < 0.003 for v in ids)
+
+
+@SETTINGS
+@given(edges=st.lists(st.tuples(st.integers(1, 14), st.integers(1, 14)), min_size=1, max_size=90), limit=st.sampled_from([2, 1000]))
+def test_suggestions_equal_brute_force(spark, edges, limit):
+    got = sorted(tuple(r) for r in G.suggestions(spark.createDataFrame(edges, "src long, dst long"), 3, limit).collect())
+    follows = {}
+    for a, b in edges:
+        if a != b:
+            follows.setdefault(a, set()).add(b)
+    want = []
+    for a, own in follows.items():
+        scores = {}
+        for c in (c for b in own for c in follows.get(b, ()) if c != a and c not in own):
+            scores[c] = scores.get(c, 0) + 1
+        want += [(a, i, c, n) for i, (n, c) in enumerate(sorted((-n, c) for c, n in scores.items())[:3], 1)]
+    assert got == sorted((a, i, c, -n) for a, i, c, n in want)
+
+
+def test_a_frequent_key_is_joined_in_several_tasks(spark):
+    many = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id")).alias("k"), "id")
+    few = spark.createDataFrame([(1, "a"), (1, "b"), (950, "c"), (2, "d")], "k long, v string")
+    hot = hot_keys(many, "k", 100)
+    assert [tuple(r) for r in hot.collect()] == [(1, 9)]
+    joined = spread_join(many, few, "k", hot)
+    assert joined.count() == 1801 and joined.select("id", "v").distinct().count() == 1801

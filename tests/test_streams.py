@@ -4,9 +4,11 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from tallyflow.plans import consumer, streams
+from tallyflow.plans import consumer, streams, vehicles
 from tallyflow.streaming.sources import TOPIC_SCHEMA, read_file_stream, starting_offsets_json
-from tallyflow.streaming.state import running_counts_batch
+from tallyflow.streaming import sinks
+from tallyflow.streaming.segments import add_segments
+from tallyflow.streaming.state import running_counts
 
 T0 = datetime.datetime(2024, 3, 1, 0, 0, 0)
 
@@ -44,14 +46,15 @@ def test_running_counts_survive_a_restart(spark, tmp_path):
     assert sorted(tuple(r) for r in totals.collect()) == [("A", 1), ("a", 3), ("b", 1), ("b\u00a0c", 1)]
 
 
-def test_replayed_state_batch_rewrites_the_same_rows(spark, tmp_path):
-    batch = spark.createDataFrame([("x",)] * 5 + [("y",)], "word string")
-    state, out = str(tmp_path / "state"), str(tmp_path / "out")
-    running_counts_batch(batch, 0, "word", state, out, chunk=2)
-    running_counts_batch(batch, 1, "word", state, out, chunk=2)
-    running_counts_batch(batch, 1, "word", state, out, chunk=2)
-    rows = sorted(tuple(r) for r in spark.read.parquet(out).select("word", "count").collect())
-    assert rows == sorted([("x", i) for i in range(1, 11)] + [("y", 1), ("y", 2)])
+def test_running_counts_reach_every_number_once_in_small_chunks(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    read = lambda: read_file_stream(spark, folder, "parquet", "word string", recursiveFileLookup="true")
+    for name in "ab":
+        spark.createDataFrame([("x",)] * 25 + [("y",), (None,)], "word string").repartition(3).write.parquet(f"{folder}/{name}")
+        # The second run starts from the state of the first.
+        sinks.run_to_end(running_counts(read(), "word", chunk=4), str(tmp_path / "checkpoint"), sinks.batch_folder_writer(out))
+    rows = sorted((tuple(r) for r in spark.read.parquet(out).select("word", "count").collect()), key=str)
+    assert rows == sorted([("x", i) for i in range(1, 51)] + [("y", 1), ("y", 2), (None, 1), (None, 2)], key=str)
 
 
 def test_per_batch_counts_add_up_to_totals(spark, tmp_path):
@@ -179,3 +182,34 @@ def test_batch_counts_and_offset_ranges_cover_every_message(spark, tmp_path):
     ranges = streams.topic_offset_ranges(spark, "unused", source=log_source(folder), base=str(tmp_path / "r"), max_per_trigger=1)
     spans = sorted((r.partition, r.from_offset, r.until_offset) for r in ranges.collect())
     assert spans == [(p, i * 10, i * 10 + 4) for p in range(2) for i in range(3)]
+
+
+def test_bounded_batches_are_full_whatever_the_gaps_and_stops(spark, tmp_path):
+    folder, base = str(tmp_path / "log"), str(tmp_path / "job")
+    add_file(spark, folder, [("a", 0, 1000 * o, o, "x") for o in range(11)] + [("b", 1, o, o, None) for o in range(6)], "f1")
+    count = lambda: sorted(tuple(r) for r in streams.topic_batch_counts_bounded(spark, "unused", 5, log_source(folder), base).collect())
+    assert count() == [(0, 5), (1, 5), (2, 5), (3, 2)] == count()
+    add_file(spark, folder, [("a", 0, 10**7 + o, o, "x") for o in range(6)] + [("c", 0, 0, 0, "x")], "f2")
+    assert count() == [(0, 5), (1, 5), (2, 5), (3, 2), (4, 5), (5, 2)]
+
+
+def test_segments_keep_the_order_of_offsets(spark, tmp_path):
+    path = str(tmp_path / "segments")
+    add_segments(messages(spark, [("a", p, o, 0, "x") for p in range(2) for o in range(50)]).repartition(7), path, 8)
+    read = spark.read.parquet(path).groupBy("partition", "segment").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    for partition in range(2):
+        spans = [(r.low, r.high) for r in read.where(F.col("partition") == partition).orderBy("segment").collect()]
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:])) and spans[0][0] == 0 and spans[-1][1] == 49
+
+
+def test_latest_position_outlives_late_messages_and_a_restart(spark, tmp_path):
+    folder, base = str(tmp_path / "log"), str(tmp_path / "job")
+    # Made-up telemetry: equal times, late, repeated and unreadable messages.
+    say = lambda sim, place, clock: f"D,{sim},T,P,{place},5,90,100,2024-03-01 {clock}"
+    add_file(spark, folder, [("bus_telemetry", 0, 0, 1, say("s", "9.5_1", "10:00:00")), ("bus_telemetry", 0, 1, 2, say("s", "10_1", "10:00:00")),
+                             ("bus_telemetry", 0, 2, 2, say("s", "10_-2", "10:00:00")), ("bus_telemetry", 0, 3, 3, say("", "1_1", "10:00:00"))], "f1")
+    read = lambda: sorted((r.sim_num, r.time.hour, r.longitude, r.latitude) for r in vehicles.vehicle_latest_positions(spark, "unused", log_source(folder), base).collect())
+    assert read() == [("s", 10, 10.0, 1.0)]
+    add_file(spark, folder, [("bus_telemetry", 1, 0, 9999, say("s", "80_80", "09:59:59")), ("bus_telemetry", 1, 1, 9999, say("s", "81_", "11:00:00")),
+                             ("bus_telemetry", 1, 2, 9999, say("s", "81_1", "24:00:00")), ("bus_telemetry", 1, 3, 9999, say("t", "-1.25_0", "00:00:00"))], "f2")
+    assert read() == [("s", 10, 10.0, 1.0), ("t", 0, -1.25, 0.0)]
