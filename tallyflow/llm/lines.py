@@ -11,20 +11,22 @@ hash of a substring in every window.  Lines that have an unbroken stretch of a
 window in common, about a third of the shortest line of their size class, share
 an anchor wherever the stretch lies.
 
-Pairs that meet are verified by their edit distance on bit vectors.
+Lines that share a key are compared with the earliest line of that key first, so
+a large group of near copies needs few comparisons.  Pairs are verified by their
+edit distance on bit vectors.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -43,32 +45,22 @@ def _segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.nda
     short, longer = length // parts, length % parts
     return short * i + np.maximum(0, i - (parts - longer)), short + (i >= parts - longer)
 
-
-def _sketch(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Eight counts of byte classes per line modulo 16, in 32 bits; an edit changes two of them by one at most."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    counts = np.bincount(owner * 8 + data % 8, minlength=8 * (len(bounds) - 1)).reshape(-1, 8) % 16
-    return (counts << np.arange(0, 32, 4)).sum(axis=1).astype(np.uint32).view(np.int32)
-
-
-def line_keys(column: pa.Array, edits: int, probe: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(key, line number) of all segments of the lines, or of all substrings with which they probe for segments."""
+def line_keys(column: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(key, line number, place) of all segments of the lines, and of all substrings that may be a segment of a near line as long or shorter."""
     data, bounds = text_bytes(column)
     hashes, starts, length = SubstringHashes(data), bounds[:-1], np.diff(bounds)
     number = np.arange(len(length))
-    for shorter in range(edits + 1 if probe else 1):
+    for shorter in range(edits + 1):
         for i in range(edits + 1):
             at, size = _segment(length - shorter, i, edits + 1)
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            for shift in range(low, high + 1) if probe else (0,):
+            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 ok = (at + shift >= 0) & (at + shift + size <= length) & (size > 0)
                 begin = (starts + at + shift)[ok]
                 salt = ((length - shorter)[ok] * (edits + 1) + i).astype(np.uint64)
-                yield mixed(hashes.of(begin, begin + size[ok]) + salt * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), number[ok]
+                yield mixed(hashes.of(begin, begin + size[ok]) + salt * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), number[ok], (at + shift)[ok]
 
-
-def line_anchors(column: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(key, line number) of the anchors of long lines; the last 5 bits of a key are the size class, the power of two below the length.
+def line_anchors(column: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(key, line number, place) of the anchors of long lines, per size class: the power of two below the length.
 
     A line also has the anchors of the class below if a near line may be in it; the
     first class takes in the shorter lines that may be near one of its own.
@@ -82,16 +74,24 @@ def line_anchors(column: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.
             continue
         data, bounds = text_bytes(column.take(pa.array(number)))
         window = max(1, ((1 << size) - edits) // (edits + 1))
-        piece = max(1, window // 2)
-        at = np.arange(len(data) - piece + 1)
-        least, seen, wanted = SubstringHashes(data).of(at, at + piece), 1, window - piece + 1
+        # Short pieces make few anchors, but must still be rare.
+        piece = max(min(window, 20), window // 4)
+        at = np.arange(max(0, len(data) - piece + 1))
+        hashes = SubstringHashes(data).of(at, at + piece)
+        # The place of a piece in the lower bits of its hash goes with it into the minimum.
+        low = np.uint64((1 << 24) - 1)
+        least, seen, wanted = hashes & ~low | at.astype(np.uint64) & low, 1, window - piece + 1
         while seen < wanted:
             step = min(seen, wanted - seen)
             least, seen = np.minimum(least[:-step], least[step:]), seen + step
+        begin = np.arange(len(least))
         owner = np.repeat(np.arange(len(number)), np.diff(bounds))[:len(least)]
-        new = np.arange(len(least)) + window <= bounds[owner + 1]
-        new[1:] &= (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-        yield (mixed(least[new]) >> np.uint64(5) << np.uint64(5) | np.uint64(size)).view(np.int64), number[owner[new]]
+        new = begin + window <= bounds[owner + 1]
+        # A piece that repeats at once, as in a line of one letter, is one anchor.
+        new[1:] &= (least[1:] & ~low != least[:-1] & ~low) | (owner[1:] != owner[:-1])
+        begin, owner = begin[new], owner[new]
+        place = begin + ((least[new] & low).astype(np.int64) - begin) % (1 << 24)
+        yield mixed(hashes[place] + np.uint64(size)).view(np.int64), number[owner], place - bounds[owner]
 
 
 def allowed_edits(longer: int, edits: int) -> int:
@@ -182,53 +182,87 @@ def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     return near
 
 
-def _keys(docs: DataFrame, text: str, min_chars: int, keys: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]], low: int, high: int) -> DataFrame:
-    """Distinct (key, line, sketch) of lines of ``low`` to ``high`` - 1 bytes, dealt out by key; a batch names a line that it repeats once."""
+def unlike(left: pa.Array, right: pa.Array, edits: np.ndarray) -> np.ndarray:
+    """Whether two texts are surely more than ``edits`` edits apart: one edit changes four counts of letter pairs at most."""
+    counts = []
+    for column in (left, right):
+        data, bounds = text_bytes(column)
+        pairs = (data[:-1].astype(np.int64) * 37 + data[1:]) % 512
+        owner = np.repeat(np.arange(len(column)), np.diff(bounds))[:-1]
+        inside = np.ones(len(pairs), bool)
+        inside[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))] - 1] = False
+        counts.append(np.bincount(owner[inside] * 512 + pairs[inside], minlength=512 * len(column)).reshape(-1, 512))
+    return np.abs(counts[0] - counts[1]).sum(axis=1) > 4 * edits
+
+def _keys(docs: DataFrame, text: str, min_chars: int, edits: int) -> DataFrame:
+    """(key, line, size, at) of all lines, dealt out by key; a slice of documents names a line that it repeats once."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0), SLICE_BYTES):
-                lines = pc.list_flatten(pc.split_pattern(batch.column(0).slice(a, b - a), "\n"))
-                lines = pc.unique(lines.filter(pc.greater_equal(pc.utf8_length(lines), min_chars)))
-                size = pc.binary_length(lines)
-                lines = lines.filter(pc.and_(pc.greater_equal(size, low), pc.less(size, high)))
-                ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64)
-                sketch = _sketch(*text_bytes(lines))
-                for key, number in keys(lines):
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[number]), pa.array(sketch[number])], ["key", "line", "sketch"])
-
-    return docs.select(text).mapInArrow(of, "key long, line long, sketch int").repartition("key").distinct()
-
-
-def _meeting(docs: DataFrame, text: str, edits: int, min_chars: int) -> DataFrame:
-    """(line, other): pairs of distinct lines, by hash, that share a segment or an anchor and nearly the same letters."""
-    def met(keys: DataFrame, index: DataFrame, most: Column) -> DataFrame:
-        index = index.select("key", F.col("line").alias("other"), F.col("sketch").alias("_s"))
-        count = lambda c, k: F.shiftrightunsigned(c, 4 * k).bitwiseAND(15)
-        apart = [F.abs(count("sketch", k) - count("_s", k)) for k in range(8)]
-        apart = reduce(lambda a, b: a + b, [F.least(d, 16 - d) for d in apart])
-        return keys.join(index, "key").where((F.col("line") != F.col("other")) & (apart <= 2 * most))
-
-    segments = [_keys(docs, text, min_chars, lambda lines, probe=probe: line_keys(lines, edits, probe), 0, LONG + edits) for probe in (True, False)]
-    anchors = _keys(docs, text, min_chars, lambda lines: line_anchors(lines, edits), LONG - allowed_edits(LONG, edits), 1 << 31)
-    # The longest line with anchors of a size class is a ninth longer than the class.
-    most = F.greatest(F.lit(edits), F.ceil(F.pow(F.lit(2.0), F.col("key").bitwiseAND(31)) * 2 / 9))
-    pairs = met(*segments, F.lit(edits)).select("line", "other").union(met(anchors, anchors, most).where("line < other").select("line", "other"))
-    return pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
+                whole = pc.list_flatten(pc.split_pattern(batch.column(0).slice(a, b - a), "\n"))
+                whole = pc.unique(whole.filter(pc.greater_equal(pc.utf8_length(whole), min_chars)))
+                size = pc.binary_length(whole)
+                for keys, low, high in ((line_keys, 0, LONG + edits), (line_anchors, LONG - allowed_edits(LONG, edits), 1 << 31)):
+                    lines = whole.filter(pc.and_(pc.greater_equal(size, low), pc.less(size, high)))
+                    ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64)
+                    sizes = np.diff(text_bytes(lines)[1])
+                    for key, number, at in keys(lines, edits):
+                        columns = (key, ids[number], sizes[number].astype(np.int32), at.astype(np.int32))
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "size", "at"])
+
+    return docs.select(text).mapInArrow(of, "key long, line long, size int, at int").repartition("key")
+
+def _comparable(members: DataFrame, others: DataFrame, edits: int, keys: list[str]) -> DataFrame:
+    """(line, other): pairs with the same keys, ``other`` being earlier, that may be near.
+
+    With a stretch in common, the parts before it and the parts after it need an
+    edit for each byte that they differ in length.
+    """
+    most = F.greatest(F.col("size"), F.col("_size"))
+    most = F.when(most >= LONG, F.greatest(F.lit(edits), F.floor(most / 10))).otherwise(edits)
+    needed = F.abs(F.col("at") - F.col("_at")) + F.abs(F.col("size") - F.col("at") - F.col("_size") + F.col("_at"))
+    return members.join(others, keys).where((F.col("_place") < F.col("place")) & (needed <= most)).select("line", "other").distinct()
 
 
 def _near(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Those pairs of lines that are within the edits."""
+    """The lines of those pairs that are within the edits."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column("content"), batch.column("_content")
-            near = within_edits(left, right, edits)
-            size = np.maximum(np.diff(text_bytes(left)[1]), np.diff(text_bytes(right)[1]))
-            for i in np.flatnonzero(~near & (size >= LONG)).tolist():
-                near[i] = close(left[i].as_py().encode(), right[i].as_py().encode(), allowed_edits(int(size[i]), edits))
-            yield batch.select(["line", "other"]).filter(pa.array(near))
+        for whole in batches:
+            for a, b in slices(whole.column("content"), SLICE_BYTES):
+                batch = whole.slice(a, b - a)
+                left, right = batch.column("content"), batch.column("_content")
+                size = np.maximum(np.diff(text_bytes(left)[1]), np.diff(text_bytes(right)[1]))
+                near, long = np.zeros(len(batch), bool), size >= LONG
+                near[~long] = within_edits(left.filter(pa.array(~long)), right.filter(pa.array(~long)), edits)
+                most = np.maximum(edits, size // 10)
+                for i in np.flatnonzero(long & ~unlike(left, right, most)).tolist():
+                    near[i] = close(left[i].as_py().encode(), right[i].as_py().encode(), int(most[i]))
+                yield batch.select(["line"]).filter(pa.array(near))
 
     texts = lines.select(F.col("line").alias("other"), F.col("content").alias("_content"))
-    return pairs.join(lines, "line").join(texts, "other").mapInArrow(verify, "line long, other long")
+    return pairs.join(lines, "line").join(texts, "other").mapInArrow(verify, "line long").distinct()
+
+def _repeating(shared: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Lines that are near an earlier one, from rows (key, line, size, at, place) of keys that several lines share.
+
+    Every line is first compared with the earliest line of each of its keys only,
+    then with the earliest of about its own length that has the key in about the
+    same place: of a large group of near copies, nearly all are settled by a few
+    comparisons each.  Lines still open are compared with all earlier lines of
+    their keys.
+    """
+    as_other = lambda df: df.withColumnsRenamed({c: f"_{c}" for c in ("size", "at", "place")}).withColumnRenamed("line", "other")
+    # Cells a sixteenth to a thirty-second of a line wide; the second time they are moved by half.
+    width = F.greatest(F.pow(F.lit(2.0), F.floor(F.log2("size")) - 4), F.lit(1.0))
+    cells = [{f"{c}_cell": F.floor(F.col(c) / width + moved) for c in ("size", "at")} for moved in (0, 0.5)]
+    left, settled = shared, []
+    for cell in ({}, *cells):
+        keys = ["key", *cell]
+        first = shared.withColumns(cell).groupBy(*keys).agg(F.min(F.struct("place", "line", "size", "at")).alias("first")).select(*keys, "first.*")
+        settled.append(_near(_comparable(left.withColumns(cell), as_other(first), edits, keys), lines, edits).checkpoint())
+        left = left.join(settled[-1], "line", "left_anti").checkpoint()
+    settled.append(_near(_comparable(left, as_other(shared), edits, ["key"]), lines, edits))
+    return reduce(DataFrame.union, settled)
 
 
 def _contents(docs: DataFrame, text: str, places: DataFrame) -> DataFrame:
@@ -245,7 +279,6 @@ def _contents(docs: DataFrame, text: str, places: DataFrame) -> DataFrame:
     # All columns go along, as in the last join, so that Spark deals the documents out once for all joins.
     return docs.join(by_row, "_row").mapInArrow(read, "line long, content string")
 
-
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = 2, min_chars: int = 32) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and the number of them as ``removed_lines``.
 
@@ -263,11 +296,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     parts = rows.select(F.col(doc_id).alias("_id"), "_row", F.posexplode(F.split(text, "\n")).alias("_at", "_line"))
     parts = parts.where((F.length("_line") >= min_chars) | F.col("_line").rlike(LETTER))
     places = parts.groupBy(F.xxhash64("_line").alias("line")).agg(F.min(F.struct("_id", "_row", "_at")).alias("place"))
-    pairs = _meeting(docs, text, max_edits, min_chars).checkpoint()
-    wanted = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
-    near = _near(pairs, _contents(rows, text, places.join(wanted, "line", "left_semi")), max_edits)
-    later = (near.join(places, "line").join(places.select(F.col("line").alias("other"), F.col("place").alias("_place")), "other")
-             .select(F.when(F.col("place") > F.col("_place"), F.col("line")).otherwise(F.col("other")).alias("line")).distinct())
+    keys = _keys(docs, text, min_chars, max_edits)
+    several = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
+    shared = keys.join(several, "key", "left_semi").distinct().join(places, "line").checkpoint()
+    lines = _contents(rows, text, shared.select("line", "place").distinct()).checkpoint()
+    later = _repeating(shared, lines, max_edits)
     kept = places.join(later, "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place._at").alias("_kept"))
 
     @arrow_udf("struct<text:string,removed:long>")
