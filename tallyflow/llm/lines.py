@@ -210,7 +210,7 @@ def _keys(docs: DataFrame, text: str, min_chars: int, edits: int) -> DataFrame:
                         columns = (key, ids[number], sizes[number].astype(np.int32), at.astype(np.int32))
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "size", "at"])
 
-    return docs.select(text).mapInArrow(of, "key long, line long, size int, at int").repartition("key")
+    return docs.select(text).mapInArrow(of, "key long, line long, size int, at int").where("key is not null and line is not null").repartition("key")
 
 def _comparable(members: DataFrame, others: DataFrame, edits: int, keys: list[str]) -> DataFrame:
     """(line, other): pairs with the same keys, ``other`` being earlier, that may be near.
@@ -259,8 +259,8 @@ def _repeating(shared: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     for cell in ({}, *cells):
         keys = ["key", *cell]
         first = shared.withColumns(cell).groupBy(*keys).agg(F.min(F.struct("place", "line", "size", "at")).alias("first")).select(*keys, "first.*")
-        settled.append(_near(_comparable(left.withColumns(cell), as_other(first), edits, keys), lines, edits).checkpoint())
-        left = left.join(settled[-1], "line", "left_anti").checkpoint()
+        settled.append(_near(_comparable(left.withColumns(cell), as_other(first), edits, keys), lines, edits))
+        left = left.join(settled[-1], "line", "left_anti")
     settled.append(_near(_comparable(left, as_other(shared), edits, ["key"]), lines, edits))
     return reduce(DataFrame.union, settled)
 
@@ -297,9 +297,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     parts = parts.where((F.length("_line") >= min_chars) | F.col("_line").rlike(LETTER))
     places = parts.groupBy(F.xxhash64("_line").alias("line")).agg(F.min(F.struct("_id", "_row", "_at")).alias("place"))
     keys = _keys(docs, text, min_chars, max_edits)
-    several = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    shared = keys.join(several, "key", "left_semi").distinct().join(places, "line").checkpoint()
-    lines = _contents(rows, text, shared.select("line", "place").distinct()).checkpoint()
+    # Asking for all columns, and for no nulls, as the joins below do, lets Spark deal the keys out once for both;
+    # a semi-join would be moved ahead of that exchange.
+    several = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min(F.least("size", "at")).alias("least")).where("low < high and least >= 0").select("key")
+    shared = keys.join(several, "key").distinct().join(places, "line").checkpoint()
+    lines = _contents(rows, text, shared.select("line", "place").distinct())
     later = _repeating(shared, lines, max_edits)
     kept = places.join(later, "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place._at").alias("_kept"))
 

@@ -57,7 +57,8 @@ def mix(docs: DataFrame, sources: DataFrame, source: str = "source", size: str =
     the target takes rows once more, in an order seeded by ``key``, and the last
     of them in part, so that the sources meet their targets to a few words.  The
     same rows and seed give the same mix.  Rows alike in key and size share
-    alike; a null source is a source; an empty table gives an empty result.
+    alike; a null source is a source; columns named like the new ones are
+    replaced; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     order = F.xxhash64(F.lit(seed), *[F.col(c) for c in key], F.col(size))
@@ -78,9 +79,14 @@ def mix(docs: DataFrame, sources: DataFrame, source: str = "source", size: str =
     plan = plan.join(ends, F.col("_source").eqNullSafe(F.col("_e")), "left").drop("_e").checkpoint()
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    again = F.when(order < F.col("_end"), F.col(size)).when(order == F.col("_end"), F.col("_part")).otherwise(0)
-    return (docs.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-            .select(*[docs[c] for c in docs.columns], "source_size", "target", (F.col("_whole") * F.col(size) + again).cast("long").alias("taken")))
+    # One column, named like none of the documents', holds the whole plan.
+    own = "_plan"
+    while own in docs.columns:
+        own += "_"
+    joined = docs.join(plan.select(F.struct("*").alias(own)), F.col(source).eqNullSafe(F.col(f"{own}._source")))
+    again = F.when(order < F.col(f"{own}._end"), F.col(size)).when(order == F.col(f"{own}._end"), F.col(f"{own}._part")).otherwise(0)
+    new = {"source_size": F.col(f"{own}.source_size"), "target": F.col(f"{own}.target"), "taken": (F.col(f"{own}._whole") * F.col(size) + again).cast("long")}
+    return joined.select(*[F.col(c) for c in docs.columns if c not in new], *[c.alias(name) for name, c in new.items()])
 
 
 def _last(groups: DataFrame, rests: DataFrame, by: str) -> DataFrame:

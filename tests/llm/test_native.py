@@ -20,10 +20,11 @@ def test_targets_share_the_excess(spark):
 def test_mix_meets_targets_whole_and_again(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["x", "x", "x", "y", "é", None]), rng.randint(0, 40), "t") for i in range(900)] + [(None, "x", 3, "t"), (1, "x", 3, "t"), (1, "x", 3, "t")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string").drop("target")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string").selectExpr("*", "'x' as taken", "1 as _plan", "2 as _whole", "3 as source_size")
     out = mixing.mix(docs, mixing.cyclic_weights(docs), seed=7).collect()
     again = mixing.mix(docs.repartition(5), mixing.cyclic_weights(docs), seed=7).collect()
     assert sorted(out, key=str) == sorted(again, key=str) and len(out) == len(rows)
+    assert list(out[0].asDict()) == ["doc_id", "source", "size", "_plan", "_whole", "source_size", "target", "taken"] and len(out[0]) == 8
     total = sum(r[2] for r in rows)
     assert abs(sum({r["source"]: r["target"] for r in out}.values()) - total) < 1
     for source in ("x", "y", "é", None):
