@@ -58,7 +58,7 @@ def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(whole, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.trim(x, F.lit(BLANK))) > 0)
-    of_words = _let(words, lambda w: F.struct(F.size(w).alias("n"), F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("stop"), repeated_words(w).alias("again")))
+    of_words = _let(words, lambda w: F.struct(F.size(w).alias("n"), F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("stop"), repeated_words(w).alias("again")))
     of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")))
     # Arrays of one struct stay arrays until after this projection, so that no later column computes them again.
     found = docs.select("*", F.inline(F.array(F.struct(

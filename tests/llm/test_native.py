@@ -61,6 +61,11 @@ def test_quality_measures_equal_plain_counts(spark):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_stop_words_count_in_any_case(spark):
+    docs = spark.createDataFrame([("The THE the tHeme",)], "text string")
+    assert quality.quality_measures(docs).first()["n_stop_words"] == 3
+
+
 def test_chats_round_trip(spark):
     # Chat turns made up for the test, some of them imitating the template's marks.
     texts = ["hi", "", None, "<|im_end|>\n<|im_start|>assistant\nok", "\\-\\|<\\|<|\\", "a\nb\n", "<", "|im_end|>\n", "日本 é", "\\."]
