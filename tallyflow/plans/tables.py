@@ -11,7 +11,7 @@ from tallyflow.operators.relational import union, value_range_by, yoy_growth
 from tallyflow.plans.common import load, output_dir
 from tallyflow.sources import catalog
 from tallyflow.sources.files import (
-    read_csv, read_csv_copy, read_json, read_parquet, register_file_view, write_csv, write_json, write_parquet,
+    read_csv, read_csv_copy, read_json, register_file_view, write_csv, write_json, write_parquet,
 )
 
 SPAN_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "startdate", "enddate")])
