@@ -50,7 +50,7 @@ def _grow(rows: list[tuple[tuple[int, ...], float, float]], depth: int, rate: fl
             left_g, left_h = left_g + sums[v][0], left_h + sums[v][1]
             gain = left_g ** 2 / (left_h + 1) + (g - left_g) ** 2 / (h - left_h + 1) - g ** 2 / (h + 1)
             if min(left_h, h - left_h) >= LEAST_WEIGHT:
-                best = max(best, (gain, f, v))
+                best = max(best, (round(gain, 9), f, v))  # so that equal splits tie
     _, f, limit = best
     if f < 0:
         return Node(value=rate * g / (h + 1))

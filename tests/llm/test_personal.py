@@ -49,6 +49,27 @@ def test_look_alikes_are_added(spark):
     assert [(s["start"], s["end"]) for s in out[999]["added"]] == [(7, 26)]
 
 
+def test_secrets_are_found_under_any_name(spark):
+    # Made-up access tokens, beside long words, numbers and paths that are none.
+    rng = random.Random(5)
+    value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    rows = [(i, f'é token = "{value()}" then') for i in range(200)]
+    rows += [(i, f"Donaudampfschifffahrt number {rng.randint(10**16, 10**17)} in docs/guides/first-steps") for i in range(200, 500)]
+    rows += [(900, f'session = "{value()}"'), (901, f'API_KEY: "{value()}"'), (902, 'title = "Donaudampfschifffahrt"')]
+    out = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["added"]] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == [("secret", 11, 51)] for i in range(200))
+    assert out[900] == [("secret", 11, 51)] and out[901] == [("secret", 10, 50)]
+    assert not any(out[i] for i in [*range(200, 500), 902])
+
+
+def test_failed_check_digits_alone_add_nothing(spark):
+    # Made-up numbers of sixteen digits without any context; about a tenth pass as cards.
+    rng = random.Random(8)
+    rows = [(i, f"so {rng.randint(4 * 10**15, 5 * 10**15)} it was") for i in range(2000)]
+    out = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 100 < sum(len(r["base"]) for r in out) < 300 and not any(r["added"] for r in out)
+
+
 def test_redaction(spark):
     df = spark.sql("select 'é a@b.c x' as t, array(named_struct('start', 2, 'rank', 0, 'end', 7, 'kind', 'email'), named_struct('start', 3, 'rank', 4, 'end', 8, 'kind', 'address')) as s")
     assert df.select(redact(F.col("t"), F.col("s"))).first()[0] == "é [email]x"
