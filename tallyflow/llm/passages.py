@@ -1,6 +1,6 @@
 """Remove passages that documents share, found by suffix arrays over shards of candidate text.
 
-Every 50-byte string has an anchor: the least hash among its 16-byte strings.
+Every 50-byte string has an anchor: the first in a hashed order among its 18-byte strings.
 Equal strings have equal anchors, so only text whose anchor occurs in two
 documents can repeat.  That text is dealt out by anchor to shards; each shard
 sorts the suffixes of its distinct pieces, takes the common prefixes of
@@ -28,19 +28,36 @@ from tallyflow.llm.arrays import SubstringHashes, mixed, slices, text_bytes
 
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
-SEED = 16
+SEED, PART = 18, 4
 MOST_WINDOWS = 64
 SALTS = 16
 PIECES = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
 
 
+def seed_order(data: np.ndarray) -> np.ndarray:
+    """A 64-bit place in a fixed order for every ``SEED``-byte string.
+
+    Strings whose least ``PART``-byte part, by hash, lies in their middle come
+    first, then those with it at an end.  Such strings keep a distance from each
+    other, so that fewer anchors cover a text than in a purely random order.
+    """
+    hashes, n, parts = SubstringHashes(data), len(data) - SEED + 1, SEED - PART + 1
+    at = np.arange(n + parts - 1)
+    part = hashes.of(at, at + PART)
+    least = part[:n].copy()
+    for k in range(1, parts):
+        np.minimum(least, part[k:k + n], out=least)
+    middle, ends = part[parts // 2:parts // 2 + n] == least, (part[:n] == least) | (part[parts - 1:] == least)
+    rank = np.where(middle, 0, np.where(ends, 1, 2)).astype(np.uint64)
+    return rank << np.uint64(62) | hashes.of(at[:n], at[:n] + SEED) >> np.uint64(2)
+
+
 def anchors(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, text number, start, count) of each run of neighbouring ``width``-byte strings with the same anchor."""
     n = len(data) - width + 1
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
-    at = np.arange(len(data) - SEED + 1)
-    least, span = SubstringHashes(data).of(at, at + SEED), 1
+    least, span = seed_order(data), 1
     while 2 * span <= width - SEED + 1:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[:n], least[width - SEED + 1 - span:][:n])
@@ -53,7 +70,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarra
     breaks = np.flatnonzero(~inside | change)
     ends = np.append(breaks, n)[np.searchsorted(breaks, starts, "right")]
     owner = np.searchsorted(bounds, starts, "right") - 1
-    return least[starts].view(np.int64), owner, starts - bounds[owner], ends - starts
+    # 48 bits tell anchors apart and take less room than 64; a chance match only costs a comparison.
+    return (mixed(least[starts]) >> np.uint64(16)).view(np.int64), owner, starts - bounds[owner], ends - starts
 
 
 def pieces_of(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, rows: np.ndarray, known: pa.ListArray, width: int) -> pa.RecordBatch:
