@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from tallyflow.llm.lines import allowed_edits, close, drop_repeated_lines, within_edits
+from tallyflow.llm.lines import allowed_edits, close, drop_repeated_lines, line_keys, within_edits
 
 
 def distance(a, b):
@@ -32,6 +32,27 @@ def test_banded_distance_equals_the_full_table():
         assert got.tolist() == [close(a.encode(), b.encode(), edits) for a, b in zip(left, right)]
 
 
+def test_near_lines_share_one_of_few_keys():
+    # Lines made up for the test: two letters only, and copies with a few edits.
+    rng = random.Random(3)
+    left = ["".join(rng.choices("ab", k=rng.randint(3, 140))) for _ in range(1000)]
+    for edits in (1, 2, 3):
+        right = [edited(rng, x, rng.randint(1, edits)) for x in left]
+        found = []
+        for side in (left, right):
+            keys = [set() for _ in side]
+            for key, number, at in line_keys(pa.array(side), edits):
+                for k, n, a in zip(key.tolist(), number.tolist(), at.tolist()):
+                    keys[n].add((k, a))
+            found.append(keys)
+        for a, b, first, second in zip(left, right, *found):
+            if distance(a, b) <= edits:
+                behind = len(a.encode()) - len(b.encode())
+                assert any(k == l and abs(x - y) + abs(behind - x + y) <= edits for k, x in first for l, y in second)
+        if edits == 2:
+            assert sum(map(len, found[0])) < 6 * len(left)
+
+
 def test_lines_equal_brute_force(spark):
     # Lines made up for the test: random letters, copies and copies with a few edits.
     rng = random.Random(8)
