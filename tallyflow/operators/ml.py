@@ -43,6 +43,23 @@ def with_distance(df: DataFrame, features: Sequence[str], point: Sequence[float]
     return complete_rows(df, features).withColumn(name, euclidean(features, point))
 
 
+def _cells(columns: Sequence[str], size: float) -> list[Column]:
+    return [F.floor(F.col(c) / F.lit(size)).cast("long").alias(f"c{i}") for i, c in enumerate(columns)]
+
+
+def first_cell_size(rows: DataFrame, columns: Sequence[str], widest: float, k: int) -> float:
+    """Width of grid cells in which a row is one of 2 * ``k`` at most, averaged over all rows rather than all cells."""
+    if not widest > 0:
+        return 1.0
+    size = max(widest * min(1.0, 4.0 * k / max(rows.count(), 1)) ** (1.0 / len(columns)), 1e-9)
+    while size > widest * 1e-9:
+        filled = rows.groupBy(*_cells(columns, size)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        if (filled.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0) <= 2 * k:
+            break
+        size /= 2
+    return size
+
+
 def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[str], k: int,
                        id_col: str = "Id", label_col: str = "Species", cell_size: float | None = None) -> DataFrame:
     """(probe_id, train_id, label, distance, nn_rank) for the ``k`` nearest training rows of each probe.
@@ -59,26 +76,26 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
     rows at identical coordinates are cut to the ``k`` smallest ids there,
     since no other can ever be chosen (this is a per-group limit applied
     before the shuffle, so a coordinate shared by a third of all rows is
-    cheap).  Without ``cell_size`` the first cell size is set so that a cell
-    holds a few times ``k`` rows on average, shrinking as the data grows.
+    cheap).  Without ``cell_size`` the first cells are so small that a training
+    row shares its own with about ``k`` others, so that probes amid dense rows
+    meet few of them; those in sparse places are left to the wider cells.
     """
     d = len(features)
+    ensure_checkpoint_dir(train.sparkSession)
     tr = complete_rows(train, features).select(F.col(id_col).alias("train_id"), F.col(label_col).alias("label"),
                                                *[F.col(f).alias(f"t{i}") for i, f in enumerate(features)])
     same_point = Window.partitionBy(*[f"t{i}" for i in range(d)]).orderBy("train_id")
-    tr = tr.withColumn("_r", F.row_number().over(same_point)).where(F.col("_r") <= k).drop("_r")
+    tr = tr.withColumn("_r", F.row_number().over(same_point)).where(F.col("_r") <= k).drop("_r").checkpoint(eager=True)
     pr = complete_rows(probes, features).select(F.col(id_col).alias("probe_id"),
                                                 *[F.col(f).alias(f"p{i}") for i, f in enumerate(features)]).distinct()
     # Once a cell is as wide as the joint extent of training rows and probes,
     # every training row lies in a neighbouring cell of every probe.
-    both = tr.select(F.lit(1).alias("is_train"), *[F.col(f"t{i}").alias(f"x{i}") for i in range(d)]).unionByName(
-        pr.select(F.lit(0).alias("is_train"), *[F.col(f"p{i}").alias(f"x{i}") for i in range(d)]))
-    extent = both.agg(F.sum("is_train").alias("n"), *[(F.max(f"x{i}") - F.min(f"x{i}")).alias(f"e{i}") for i in range(d)]).first()
+    both = tr.select(*[F.col(f"t{i}").alias(f"x{i}") for i in range(d)]).unionByName(
+        pr.select(*[F.col(f"p{i}").alias(f"x{i}") for i in range(d)]))
+    extent = both.agg(*[(F.max(f"x{i}") - F.min(f"x{i}")).alias(f"e{i}") for i in range(d)]).first()
     widest = max([float(extent[f"e{i}"] or 0.0) for i in range(d)] + [0.0])
     if cell_size is None:
-        n = max(int(extent["n"] or 0), 1)
-        cell_size = max(widest * min(1.0, (4.0 * k / n)) ** (1.0 / d), 1e-9) if widest > 0 else 1.0
-    ensure_checkpoint_dir(train.sparkSession)
+        cell_size = first_cell_size(tr, [f"t{i}" for i in range(d)], widest, k)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offsets_col = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
     settled_parts: list[DataFrame] = []
@@ -86,7 +103,7 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, features: Sequence[s
     size = float(cell_size)
     while True:
         last = size > widest
-        tcell = tr.select("*", *[F.floor(F.col(f"t{i}") / F.lit(size)).cast("long").alias(f"c{i}") for i in range(d)])
+        tcell = tr.select("*", *_cells([f"t{i}" for i in range(d)], size))
         pcell = pending.select("*", F.explode(offsets_col).alias("off")).select(
             "*", *[(F.floor(F.col(f"p{i}") / F.lit(size)).cast("long") + F.col("off")[i]).alias(f"c{i}") for i in range(d)]
         ).drop("off")

@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from tallyflow.operators.ml import first_cell_size, nearest_neighbours
 from tallyflow.plans import flowers
 
 FEATURES = list(flowers.FEATURES)
@@ -61,3 +62,12 @@ def test_knn_vote_matches_brute_force(spark, data_root):
         want[pid] = label
     got = {r.probe_id: (r.label, r.votes) for r in flowers.flower_knn_vote(spark, data_dir).collect()}
     assert got == want
+
+
+def test_one_far_row_does_not_widen_the_first_cells(spark):
+    rows = spark.range(2000).selectExpr("id as Id", "id % 50 / 50D as x", "id div 50 / 50D as y", "'a' as Species")
+    far = rows.unionByName(spark.createDataFrame([(5000, 1e3, 0.0, "b")], "Id long, x double, y double, Species string"))
+    assert first_cell_size(far, ["x", "y"], 1e3, 3) < 0.1
+    probes = spark.createDataFrame([(1, 0.501, 0.3), (2, 900.0, 0.0)], "Id long, x double, y double")
+    got = {r["probe_id"]: r["train_id"] for r in nearest_neighbours(far, probes, ["x", "y"], 3).where("nn_rank = 1").collect()}
+    assert got == {1: 15 * 50 + 25, 2: 5000}
