@@ -213,3 +213,19 @@ def test_latest_position_outlives_late_messages_and_a_restart(spark, tmp_path):
     add_file(spark, folder, [("bus_telemetry", 1, 0, 9999, say("s", "80_80", "09:59:59")), ("bus_telemetry", 1, 1, 9999, say("s", "81_", "11:00:00")),
                              ("bus_telemetry", 1, 2, 9999, say("s", "81_1", "24:00:00")), ("bus_telemetry", 1, 3, 9999, say("t", "-1.25_0", "00:00:00"))], "f2")
     assert read() == [("s", 10, 10.0, 1.0), ("t", 0, -1.25, 0.0)]
+
+
+def test_counting_a_batch_takes_one_stage(spark, tmp_path, monkeypatch):
+    batches = []
+    monkeypatch.setattr(streams.sinks, "run_to_end", lambda stream, checkpoint, process: batches.append(process))
+    path = str(tmp_path / "log")
+    messages(spark, [("a", p, o, 0, "x") for p in range(2) for o in range(5)]).write.parquet(path)
+    streams.topic_batch_counts(spark, "", {"path": path}, str(tmp_path / "job"))
+    batch, group = spark.read.parquet(path), "counting a batch"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        batches[0](batch, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group)) == 1
