@@ -94,3 +94,10 @@ def test_long_lines_with_a_replaced_word_go(spark):
     rows = [(i, " ".join(x)) for i, x in enumerate(lines + copies)]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r["doc_id"] for r in got if r["removed_lines"]) == list(range(100, 200))
+
+
+def test_the_plan_names_the_texts_of_the_lines_a_few_times_only(spark):
+    # Spark's driver keeps every join of a plan in memory.
+    rows = [(i, f"a line of text that documents have in common, number {i % 3}") for i in range(6)]
+    plan = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") < 40
