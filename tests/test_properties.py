@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyflow.operators import graph as G
+from tallyflow.operators import pairs
 from tallyflow.operators.pairs import shared_groups
 from tallyflow.operators.relational import global_positions, hot_keys, range_join, spread_join
 from tallyflow.operators.sessions import sessions
@@ -34,6 +35,21 @@ def test_shared_groups_equal_brute_force(spark, rows, block):
     assert got == {k: sorted(v) for k, v in want.items()}
 
 
+def test_pairs_of_one_large_group_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TASK_PAIRS", 100)
+    df = spark.range(100).selectExpr("1L as g", "id as m")
+    made = pairs.member_pairs(df, "g", "m", block_size=16).withColumn("task", F.spark_partition_id())
+    assert made.count() == 4950
+    assert made.select("task").distinct().count() >= 15
+
+
+def test_pairs_go_on_over_batches(spark):
+    # 25,000 groups hold the same two members, more than an Arrow batch has rows.
+    df = spark.range(25_000).selectExpr("id as g", "explode(array(1L, 2L, id % 3)) as m")
+    got = {(r.a, r.b): list(r.common) for r in shared_groups(df, "g", "m").collect()}
+    assert got == {(1, 2): list(range(25_000)), (0, 1): list(range(0, 25_000, 3)), (0, 2): list(range(0, 25_000, 3))}
+
+
 ranges_st = st.lists(st.tuples(st.integers(0, 500), st.integers(0, 80)), min_size=1, max_size=25)
 points_st = st.lists(st.integers(0, 600), min_size=0, max_size=60)
 
