@@ -175,7 +175,8 @@ def stored_out_edges(edges: DataFrame, limit: int = 1_000_000) -> Iterator[Calla
     stored = bucket_table(dealt(edges, F.pmod(F.xxhash64("dst"), parts).cast("int")).repartition(buckets, *keys), name, keys, buckets)
 
     def out(rows: DataFrame) -> DataFrame:
-        return dealt(rows, F.explode(F.sequence(F.lit(0), parts - 1))).join(stored, keys).drop("_part")
+        # The rows become the hash table, so that the edges need not be sorted again in every round.
+        return dealt(rows, F.explode(F.sequence(F.lit(0), parts - 1))).hint("shuffle_hash").join(stored, keys).drop("_part")
 
     try:
         yield out
@@ -290,7 +291,7 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.002)
             gained = given.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("gained"))
             new = damping * (F.coalesce("gained", F.lit(0.0)) + idle / n)
             growth = F.when(F.col("step") > 0, new / F.col("step")).when(new > 0, F.lit(float("inf")))
-            state = _cut(state.join(gained, "id", "left").select("id", "out", (F.col("score") + new).alias("score"), new.alias("step"), growth.alias("growth")))
+            state = _cut(state.join(gained.hint("shuffle_hash"), "id", "left").select("id", "out", (F.col("score") + new).alias("score"), new.alias("step"), growth.alias("growth")))
             seen = state.agg(F.min("growth").alias("low"), F.max("growth").alias("high"), F.max(F.col("step") / F.col("score")).alias("share"), F.sum("step").alias("total"),
                              F.sum(F.when(F.col("out").isNull(), F.col("step"))).alias("idle")).first()
             idle = seen["idle"] or 0.0
