@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
 import pyarrow as pa
 
-from tallyflow.llm.lines import allowed_edits, close, drop_repeated_lines, line_keys, within_edits
+from tallyflow.llm.arrays import slices
+from tallyflow.llm.lines import SLICE_BYTES, allowed_edits, close, drop_repeated_lines, line_anchors, line_keys, within_edits
 
 
 def distance(a, b):
@@ -53,6 +55,17 @@ def test_near_lines_share_one_of_few_keys():
             assert sum(map(len, found[0])) < 6 * len(left)
 
 
+def test_anchors_take_little_memory():
+    # Lines made up for the test: random letters.
+    rng = random.Random(2)
+    column = pa.array(["".join(rng.choices("abcdefgh ", k=400)) for _ in range(3000)])
+    tracemalloc.start()
+    found = sum(len(key) for a, b in slices(column, SLICE_BYTES) for key, _, _ in line_anchors(column.slice(a, b - a), 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 3000 and peak < 30e6
+
+
 def test_lines_equal_brute_force(spark):
     # Lines made up for the test: random letters, copies and copies with a few edits.
     rng = random.Random(8)
