@@ -1,10 +1,11 @@
 import random
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from tallyflow.llm.arrays import slices
-from tallyflow.llm.lines import SLICE_BYTES, allowed_edits, close, drop_repeated_lines, line_anchors, line_keys, within_edits
+from tallyflow.llm.lines import SLICE_BYTES, allowed_edits, close, drop_repeated_lines, line_anchors, line_keys, within_edits, within_limits
 
 
 def distance(a, b):
@@ -34,6 +35,18 @@ def test_banded_distance_equals_the_full_table():
         assert got.tolist() == [close(a.encode(), b.encode(), edits) for a, b in zip(left, right)]
 
 
+def test_pairs_compared_together_equal_the_full_table():
+    # Lines made up for the test: few letters, of very different lengths, and copies with a few edits.
+    rng = random.Random(7)
+    left = ["".join(rng.choices("abcé", k=rng.choice([0, 1, 9, 40, 90, 150]))) for _ in range(700)]
+    right = [edited(rng, x, rng.randint(0, 12)) if i % 5 else rng.choice(left) for i, x in enumerate(left)]
+    limits = np.array([rng.choice([0, 1, 3, 8, 15]) for _ in left])
+    got = within_limits(pa.array(left), pa.array(right), limits).tolist()
+    assert got == [distance(a, b) <= n for a, b, n in zip(left, right, limits)]
+    assert 100 < sum(got) < 600
+    assert within_limits(pa.array([], pa.string()), pa.array([], pa.string()), limits[:0]).tolist() == []
+
+
 def test_near_lines_share_one_of_few_keys():
     # Lines made up for the test: two letters only, and copies with a few edits.
     rng = random.Random(3)
